@@ -7,21 +7,20 @@ depend on inference and column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenurelens import schemas
 from tenurelens.functions import dates
+from tenurelens.sources import paths
 
 
-def export_path(source_dir: str, table: str) -> str:
-    """Location of a raw export inside ``source_dir``: ``<table>.parquet`` or ``<table>.csv``."""
+def export_path(spark: SparkSession, source_dir: str, table: str) -> str:
+    """Location of a raw export inside ``source_dir``: ``<table>.parquet``
+    (a file or a folder of files), ``<table>.csv``, or a folder ``<table>``."""
     base = source_dir.rstrip("/")
-    for ext in (".parquet", ".csv"):
-        candidate = f"{base}/{table}{ext}"
-        if "://" in base or os.path.exists(candidate):
+    for candidate in (f"{base}/{table}.parquet", f"{base}/{table}.csv", f"{base}/{table}"):
+        if paths.exists(spark, candidate):
             return candidate
     return f"{base}/{table}.parquet"
 
@@ -47,7 +46,7 @@ def load_typed_csv(spark: SparkSession, path: str, schema, multi_line: bool = Fa
 def read_export(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """One raw export with its declared column types, every line kept."""
     schema = schemas.RAW_SCHEMAS[table]
-    path = export_path(source_dir, table)
+    path = export_path(spark, source_dir, table)
     if path.endswith(".csv"):
         return load_typed_csv(spark, path, schema)
     df = spark.read.parquet(path)
@@ -66,7 +65,7 @@ def ingest_inferred(spark: SparkSession, source_dir: str, table: str) -> DataFra
     Other columns keep their values with the types the source carries (CSV
     columns are inferred).
     """
-    path = export_path(source_dir, table)
+    path = export_path(spark, source_dir, table)
     if path.endswith(".csv"):
         df = (
             spark.read.option("header", True)
