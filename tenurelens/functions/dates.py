@@ -41,19 +41,29 @@ def _strict(text: Column, parsed: Column, what: str) -> Column:
     return F.when(bad, F.raise_error(message).cast("date")).otherwise(parsed)
 
 
+def century_pivot(parsed: Column, pivot: int = WAREHOUSE_PIVOT) -> Column:
+    """Move a date read from a two-digit year (as 20xx) back a century when
+    the year is at or above the pivot."""
+    return F.when(F.year(parsed) >= 2000 + pivot, F.add_months(parsed, -1200)).otherwise(parsed)
+
+
+def finish_parsed(text: Column, parsed: Column, kind: str, pivot: int = WAREHOUSE_PIVOT, strict: bool = True) -> Column:
+    """Complete a plain parse of ``text``: pivot two-digit years of short
+    text, and under ``strict`` raise on text that was present but unparsable."""
+    value = century_pivot(parsed, pivot) if kind == "short" else parsed
+    return _strict(text, value, kind.replace("_", "-")) if strict else value
+
+
 def parse_short_date(c, pivot: int = WAREHOUSE_PIVOT, strict: bool = True) -> Column:
     """``day-Mon-yy`` text to a date; two-digit years >= ``pivot`` are 19xx."""
     text = _col(c)
-    parsed = F.try_to_date(_present(text), SHORT_PATTERN)
-    parsed = F.when(F.year(parsed) >= 2000 + pivot, F.add_months(parsed, -1200)).otherwise(parsed)
-    return _strict(text, parsed, "short") if strict else parsed
+    return finish_parsed(text, F.try_to_date(_present(text), SHORT_PATTERN), "short", pivot, strict)
 
 
 def parse_day_first_date(c, strict: bool = True) -> Column:
     """``day-month-yyyy`` text to a date."""
     text = _col(c)
-    parsed = F.try_to_date(_present(text), DAY_FIRST_PATTERN)
-    return _strict(text, parsed, "day-first") if strict else parsed
+    return finish_parsed(text, F.try_to_date(_present(text), DAY_FIRST_PATTERN), "day_first", strict=strict)
 
 
 def as_date(c, kind: str, pivot: int = WAREHOUSE_PIVOT, strict: bool = True) -> Column:

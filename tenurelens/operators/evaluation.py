@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenurelens.operators.ordering import expand_counts, prefix_sums
+from tenurelens.session import checkpointed
 
 
 def _count_where(cond: Column) -> Column:
@@ -43,6 +44,9 @@ def stratified_split(
     cols = [label, *key_cols]
     keys = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
     keys = keys.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols]))
+    # Sizing, range cuts and ranking each read the keys: store them once in
+    # the checkpoint folder rather than recomputing the input three times.
+    keys = checkpointed(keys)
 
     class_sizes = {r[label]: int(r["n"]) for r in keys.groupBy(label).agg(F.sum("_m").alias("n")).collect()}
     n = sum(class_sizes.values())
@@ -152,7 +156,9 @@ def classification_report(scored: DataFrame, actual: str = "actual", predicted:
 
 
 def score_histogram(scored: DataFrame, score: str, actual: str) -> DataFrame:
-    """Positives and negatives per distinct non-NULL score."""
+    """Positives and negatives per distinct non-NULL score. The table is as
+    large as the number of distinct scores; callers that read it several
+    times store it in the checkpoint folder."""
     return (
         scored.where(F.col(score).isNotNull())
         .groupBy(F.col(score).alias("score"))
@@ -164,7 +170,7 @@ def roc_auc(scored: DataFrame, score: str = "turnover_probability", actual: str
     """Exact area under the ROC curve: the share of (positive, negative) pairs
     in which the positive scores higher, ties counting one half. NULL when a
     class is absent."""
-    hist = prefix_sums(score_histogram(scored, score, actual), "score", ["neg"])
+    hist = prefix_sums(checkpointed(score_histogram(scored, score, actual)), "score", ["neg"])
     sums = hist.agg(
         F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") * 0.5)).alias("_wins"),
         F.sum("pos").alias("_p"),
@@ -181,7 +187,7 @@ def roc_curve(scored: DataFrame, score: str = "turnover_probability", actual: st
     """ROC points (threshold, fpr, tpr), one per distinct score in descending
     order, dropping interior points whose step in equals their step out, with
     a first point at threshold +Infinity."""
-    hist = score_histogram(scored, score, actual).withColumn("one", F.lit(1))
+    hist = checkpointed(score_histogram(scored, score, actual).withColumn("one", F.lit(1)))
     ordered = prefix_sums(hist, "score", ["pos", "neg", "one"], descending=True)
     totals = hist.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("K"))
     pts = ordered.select(

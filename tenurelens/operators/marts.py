@@ -77,6 +77,24 @@ def _side(df: DataFrame, fields) -> DataFrame:
     return df.where(F.col("employee_id").isNotNull()).select("employee_id", *fields)
 
 
+def left_join_on_employee(left: DataFrame, sides) -> DataFrame:
+    """Left outer equi-joins of ``left`` with each (side, fields) on ``employee_id``.
+
+    Lines without an employee id can match nothing, so they skip the shuffle
+    join and come back with NULL side columns; however many such lines there
+    are, they never pile into the one task that would own the NULL key.
+    """
+    key = F.col("employee_id")
+    keyed = left.where(key.isNotNull())
+    for side, fields in sides:
+        keyed = keyed.join(_side(side, fields), "employee_id", "left")
+    unkeyed = left.where(key.isNull())
+    for side, fields in sides:
+        types = dict(side.select(*fields).dtypes)
+        unkeyed = unkeyed.withColumns({f: F.lit(None).cast(types[f]) for f in fields})
+    return keyed.unionByName(unkeyed)
+
+
 def fill_profile_defaults(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
@@ -90,9 +108,9 @@ def mrt_employee_360(
     employee_metrics: DataFrame, engagement_metrics: DataFrame, training_summary: DataFrame
 ) -> DataFrame:
     """One wide row per employee line: profile, latest survey and training summary."""
-    joined = employee_metrics.join(
-        _side(engagement_metrics, ENGAGEMENT_FIELDS), "employee_id", "left"
-    ).join(_side(training_summary, TRAINING_FIELDS), "employee_id", "left")
+    joined = left_join_on_employee(
+        employee_metrics, [(engagement_metrics, ENGAGEMENT_FIELDS), (training_summary, TRAINING_FIELDS)]
+    )
     return fill_profile_defaults(joined).select(*EMPLOYEE_360_COLUMNS)
 
 
@@ -145,7 +163,7 @@ def mrt_turnover_analysis(employee_metrics: DataFrame, engagement_metrics: DataF
     """Every employee line with exit details and its latest survey; survey
     columns stay NULL for employees who never answered."""
     base = exit_details(employee_metrics.select(*TURNOVER_PROFILE_COLUMNS, "termination_description", "termination_type"))
-    joined = base.join(_side(engagement_metrics, EXIT_ENGAGEMENT_FIELDS), "employee_id", "left")
+    joined = left_join_on_employee(base, [(engagement_metrics, EXIT_ENGAGEMENT_FIELDS)])
     return joined.select(*TURNOVER_PROFILE_COLUMNS, "exit_type", "exit_reason", *EXIT_ENGAGEMENT_FIELDS)
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,6 +105,16 @@ def fit_logit(df: DataFrame, features, name: str = "", max_iter: int = 100, tol:
     """
     features = tuple(features)
     rows = complete_rows(df, features).select(LABEL, *[F.col(f).cast("double").alias(f) for f in features])
+    # The fit passes over these rows once per iteration; keep the narrow
+    # projection in memory (lost blocks are recomputed from lineage).
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit_rows(rows, features, name, max_iter, tol)
+    finally:
+        rows.unpersist()
+
+
+def _fit_rows(rows: DataFrame, features: tuple, name: str, max_iter: int, tol: float) -> LogitFit:
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("pos")).first()
     n, pos = int(stats["n"]), int(stats["pos"] or 0)
     if n == 0 or pos in (0, n):
@@ -129,7 +140,10 @@ def fit_logit(df: DataFrame, features, name: str = "", max_iter: int = 100, tol:
     finite = all(math.isfinite(v) for v in coefficients + std_errors)
     if not converged or not finite:
         raise ModelFitError(f"{name or 'model'}: no finite maximum-likelihood estimate was found")
-    # For 0/1 labels the saturated log-likelihood is 0, so ll = -deviance / 2.
+    # For 0/1 labels the saturated log-likelihood is 0, so ll = -deviance / 2;
+    # the intercept-only model predicts the base rate, so its ll is closed-form.
+    rate = pos / n
+    null_ll = pos * math.log(rate) + (n - pos) * math.log(1 - rate)
     return LogitFit(
         name=name,
         features=features,
@@ -137,7 +151,7 @@ def fit_logit(df: DataFrame, features, name: str = "", max_iter: int = 100, tol:
         std_errors=std_errors,
         n_obs=n,
         log_likelihood=-float(summary.deviance) / 2.0,
-        null_log_likelihood=-float(summary.nullDeviance) / 2.0,
+        null_log_likelihood=null_ll,
         iterations=iterations,
         converged=converged,
         model=model,

@@ -25,7 +25,7 @@ def prefix_sums(
     partition_cols=(),
     descending: bool = False,
     tie_cols=(),
-    n_ranges: int = 64,
+    n_ranges: int | None = None,
 ) -> DataFrame:
     """Add ``<c>_before`` for every ``c`` in ``sum_cols``: the sum of ``c``
     over the rows that come earlier in the order (``order_col`` then
@@ -33,7 +33,11 @@ def prefix_sums(
 
     ``order_col`` must be numeric and non-NULL. The number of distinct
     ``partition_cols`` values must be small (they index the offsets table).
+    ``n_ranges`` defaults to the session's shuffle partition count (at least
+    64), so the work spreads over as many tasks as a shuffle would.
     """
+    if n_ranges is None:
+        n_ranges = max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     sum_cols = list(sum_cols)
     partition_cols = list(partition_cols)
     probs = [i / n_ranges for i in range(1, n_ranges)]

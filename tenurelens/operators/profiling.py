@@ -21,10 +21,9 @@ def _count_where(cond: Column) -> Column:
 def value_share(df: DataFrame, column: str, places: int = 1) -> DataFrame:
     """Percentage of non-NULL rows per value of ``column``, rounded with
     halves to even, largest share first."""
-    present = df.where(F.col(column).isNotNull())
-    total = present.agg(F.count(F.lit(1))).scalar()
-    counts = present.groupBy(column).agg(F.count(F.lit(1)).alias("_n")).withColumn("_total", total)
-    return counts.select(
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.withColumn("_total", total).select(
         column, rounding.ratio_half_even("_n", "_total", places, 100).alias("percentage")
     ).orderBy(F.col("percentage").desc(), F.col(column))
 

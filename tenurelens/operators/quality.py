@@ -145,31 +145,39 @@ def check_accepted_values(tables: dict[str, DataFrame]) -> DataFrame:
     return _union_all(frames)
 
 
-def not_null_failures(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per not-null rule, the number of NULL lines: one aggregate per table."""
+def _observation(check: str, column: str, value) -> F.Column:
+    return F.struct(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), value.alias("value"))
+
+
+def rule_observations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Everything the 34 rules need, from one scan per table, counted.
+
+    Each line emits one observation per failing not-null column, one per
+    value outside an accepted list, and its key for the unique rules. A
+    single grouped count over (table, check, column, value), combined
+    map-side, then holds NULL counts, line counts per key value and line
+    counts per unaccepted value.
+    """
     frames = []
-    for table, columns in NOT_NULL_RULES.items():
-        counts = tables[table].agg(
-            *[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in columns]
-        )
+    for table in schemas.RAW_TABLES:
+        obs = []
+        for c in NOT_NULL_RULES.get(table, ()):
+            obs.append(F.when(F.col(c).isNull(), _observation("not_null", c, F.lit(None).cast("string"))))
+        if table in UNIQUE_RULES:
+            key = UNIQUE_RULES[table]
+            obs.append(F.when(F.col(key).isNotNull(), _observation("unique", key, F.col(key).cast("string"))))
+        for t, c, values in ACCEPTED_VALUES_RULES:
+            if t == table:
+                outside = F.col(c).isNotNull() & ~F.col(c).isin(*values)
+                obs.append(F.when(outside, _observation("accepted_values", c, F.col(c).cast("string"))))
         frames.append(
-            counts.select(
-                F.inline(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(table).alias("table_name"),
-                                F.lit(c).alias("column_name"),
-                                F.lit("not_null").alias("check_name"),
-                                F.col(c).alias("failures"),
-                            )
-                            for c in columns
-                        ]
-                    )
-                )
-            )
+            tables[table]
+            .select(F.lit(table).alias("table_name"), F.explode(F.array_compact(F.array(*obs))).alias("o"))
+            .select("table_name", "o.*")
         )
-    return _union_all(frames)
+    return _union_all(frames).groupBy("table_name", "check_name", "column_name", "value").agg(
+        F.count(F.lit(1)).alias("n")
+    )
 
 
 RULE_SCHEMA = T.StructType(
@@ -186,42 +194,35 @@ def data_quality_report(spark: SparkSession, tables: dict[str, DataFrame]) -> Da
 
     Not-null failures count NULL lines (empty text is not NULL); unique
     failures count distinct values on more than one line; accepted-value
-    failures count distinct values outside the list.
+    failures count distinct values outside the list. Rules without any
+    failure still get their row, from the rule catalog.
     """
-    unique_failures = (
-        check_unique_keys(tables)
-        .groupBy("table_name")
-        .agg(F.count(F.lit(1)).alias("failures"))
-        .select(
-            "table_name",
-            F.when(F.col("table_name") == EMPLOYEES, F.lit(UNIQUE_RULES[EMPLOYEES]))
-            .otherwise(F.lit(UNIQUE_RULES[APPLICANTS]))
-            .alias("column_name"),
-            F.lit("unique").alias("check_name"),
-            "failures",
-        )
-    )
-    accepted_failures = (
-        check_accepted_values(tables)
-        .groupBy("table_name", "column_name")
-        .agg(F.count(F.lit(1)).alias("failures"))
-        .withColumn("check_name", F.lit("accepted_values"))
+    check = F.col("check_name")
+    failures = rule_observations(tables).groupBy("table_name", "column_name", "check_name").agg(
+        (
+            F.sum(F.when(check == "not_null", F.col("n")).otherwise(F.lit(0)))
+            + F.count(F.when((check == "unique") & (F.col("n") > 1), F.lit(1)))
+            + F.count(F.when(check == "accepted_values", F.lit(1)))
+        ).alias("failures")
     )
-    failures = not_null_failures(tables).unionByName(unique_failures).unionByName(accepted_failures)
     catalog = spark.createDataFrame(rule_catalog(), RULE_SCHEMA)
     keys = ["table_name", "column_name", "check_name"]
     report = catalog.join(failures, keys, "left").select(
-        *keys, F.coalesce(F.col("failures"), F.lit(0).cast("bigint")).alias("failures")
+        *keys, F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures")
     )
     return report.withColumn("passed", F.col("failures") == 0)
 
 
 def check_orphan_employee_ids(tables: dict[str, DataFrame]) -> DataFrame:
     """Employee ids of survey or training lines that match no employee line,
-    with their line counts. Lines are counted per id before the anti-join, so
-    a heavily repeated id costs one row in the join."""
-    employees = tables[EMPLOYEES].select(F.col("emp_id").alias("employee_id")).where(
-        F.col("employee_id").isNotNull()
+    with their line counts. Both sides are reduced to one row per id before
+    the anti-join (counted, or de-duplicated map-side), so a heavily repeated
+    id costs one row in the join."""
+    employees = (
+        tables[EMPLOYEES]
+        .select(F.col("emp_id").alias("employee_id"))
+        .where(F.col("employee_id").isNotNull())
+        .distinct()
     )
     frames = []
     for table in (SURVEYS, TRAINING):

@@ -86,32 +86,54 @@ APPLICANT_COLUMNS = (
 )
 
 
-def _typed_date(df: DataFrame, raw_name: str, kind: str) -> Column:
+def _parsed_text(df: DataFrame, raw_name: str, kind: str) -> Column | None:
+    """The plain parse of a date text column, or None when it is already typed."""
+    dtype = df.schema[raw_name].dataType
+    if isinstance(dtype, (T.DateType, T.TimestampType)):
+        return None
+    pattern = dates.SHORT_PATTERN if kind == "short" else dates.DAY_FIRST_PATTERN
+    return F.try_to_date(F.nullif(F.col(raw_name), F.lit("")), pattern)
+
+
+def _finished_date(df: DataFrame, raw_name: str, kind: str, parsed: str) -> Column:
+    """Century pivot and strictness applied to an already parsed column."""
     dtype = df.schema[raw_name].dataType
     if isinstance(dtype, T.DateType):
         return F.col(raw_name)
     if isinstance(dtype, T.TimestampType):
         return dates.utc_date(raw_name)
-    return dates.as_date(F.col(raw_name), kind)
+    return dates.finish_parsed(F.col(raw_name), F.col(parsed), kind)
 
 
-def conformed(df: DataFrame, table: str, mapping) -> list[Column]:
-    """Raw columns renamed, cast to their declared types, date text parsed."""
+def conformed(df: DataFrame, table: str, mapping) -> tuple[DataFrame, list[Column]]:
+    """Raw columns renamed, cast to their declared types, date text parsed.
+
+    Each date text is parsed once into a helper column; the century pivot
+    and the strictness check read that column instead of parsing again.
+    """
     declared = schemas.RAW_SCHEMAS[table]
     date_kinds = schemas.RAW_DATE_COLUMNS[table]
+    helpers = {}
+    for raw, _ in mapping:
+        if raw in date_kinds:
+            parsed = _parsed_text(df, raw, date_kinds[raw])
+            if parsed is not None:
+                helpers[f"_parsed_{raw}"] = parsed
+    base = df.withColumns(helpers) if helpers else df
     cols = []
     for raw, staged in mapping:
         if raw in date_kinds:
-            cols.append(_typed_date(df, raw, date_kinds[raw]).alias(staged))
+            cols.append(_finished_date(df, raw, date_kinds[raw], f"_parsed_{raw}").alias(staged))
         else:
             cols.append(F.col(raw).cast(declared[raw].dataType).alias(staged))
-    return cols
+    return base, cols
 
 
 def conform_columns(df: DataFrame, table: str, mapping) -> DataFrame:
     """Select and rename raw columns, casting each to its declared type and
     parsing date text. Values are otherwise unchanged."""
-    return df.select(conformed(df, table, mapping))
+    base, cols = conformed(df, table, mapping)
+    return base.select(cols)
 
 
 def stg_employees(raw: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
@@ -185,7 +207,8 @@ def stg_recruitment(raw: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> Dat
     ordinal, offer flag, outcome group and application period."""
     as_of_date = dates.date_literal(as_of)
     phone = rules.standardize_phone(F.col("phone_number")).alias("phone")
-    base = raw.select(*conformed(raw, schemas.APPLICANTS, APPLICANT_COLUMNS), phone)
+    parsed, cols = conformed(raw, schemas.APPLICANTS, APPLICANT_COLUMNS)
+    base = parsed.select(*cols, phone)
     return base.withColumns(
         {
             "age": dates.completed_years(F.col("date_of_birth"), as_of_date),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tenurelens import DEFAULT_AS_OF
 from tenurelens.operators import evaluation, modeling
 from tenurelens.plans.study import TurnoverStudy
-from tenurelens.session import fresh_run_dir
+from tenurelens.session import checkpointed, fresh_run_dir
 from tenurelens.sources import sinks
 
 PREDICTIONS = "ml_turnover_predictions"
@@ -52,11 +52,13 @@ def predict_turnover_run(
     study.use_frame(spark.read.parquet(frame_dir))
     fit = study.production_fit
 
-    holdout = study.holdout_predictions(test_fraction, seed).select(
-        "employee_id",
-        F.col("actual_turnover").alias("actual"),
-        F.col("predicted_turnover").alias("predicted"),
-        "turnover_probability",
+    holdout = checkpointed(
+        study.holdout_predictions(test_fraction, seed).select(
+            "employee_id",
+            F.col("actual_turnover").alias("actual"),
+            F.col("predicted_turnover").alias("predicted"),
+            "turnover_probability",
+        )
     )
     metrics = {
         "holdout_accuracy": evaluation.model_accuracy(holdout),

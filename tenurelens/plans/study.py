@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,17 @@ class TurnoverStudy:
         return self._fits[name]
 
     def candidate_fits(self) -> list[modeling.LogitFit]:
-        return [self.fit(m) for m in modeling.CANDIDATE_MODELS]
+        """The three nested fits; their inputs share one cached projection."""
+        missing = [m for m in modeling.CANDIDATE_MODELS if m[0] not in self._fits]
+        if missing:
+            columns = sorted({f for _, features in missing for f in features})
+            base = self.labelled.select(modeling.LABEL, *columns).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                for name, features in missing:
+                    self._fits[name] = modeling.fit_logit(base, features, name)
+            finally:
+                base.unpersist()
+        return [self._fits[name] for name, _ in modeling.CANDIDATE_MODELS]
 
     def scored(self) -> DataFrame:
         """Every profile line scored in sample by the analysis tenure fit,

@@ -61,3 +61,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/tenurelens/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """``df`` stored in the session's checkpoint folder, with its lineage cut.
+
+    Used for small intermediate tables that a job reads several times, so
+    their inputs are computed once and a lost executor does not send the
+    job back to the raw exports.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
