@@ -71,7 +71,9 @@ def warehouse_refresh(
     warehouse_dir: str | None = None,
     as_of: dt.date | str = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """The nightly build. Returns (dataset, row_count) for every dataset.
+    """The nightly build. Returns (dataset, row_count) for every step's
+    dataset: the load (one row per raw table), each staged, intermediate
+    and mart dataset, the quality report and the predictions.
 
     Order: raw load; staged and intermediate datasets published by name; the
     four marts written; the 34 quality rules evaluated and stored (failures
@@ -81,7 +83,8 @@ def warehouse_refresh(
     """
     target = warehouse_dir or fresh_run_dir(spark, "warehouse")
     raw_dir = f"{target}/raw"
-    counts = [tuple(r) for r in seed_raw_tables(spark, source_dir, raw_dir).collect()]
+    loaded = seed_raw_tables(spark, source_dir, raw_dir).collect()
+    counts = [("seed_raw_tables", len(loaded))]
 
     w = Warehouse(spark, raw_dir, as_of)
     for name in Warehouse.STAGED + Warehouse.INTERMEDIATE:
