@@ -111,3 +111,21 @@ def completed_years(start, end) -> Column:
         return F.year(b) - F.year(a) - F.when(before, 1).otherwise(0)
 
     return F.when(e >= s, forward(s, e)).otherwise(-forward(e, s)).cast("int")
+
+
+def clean_short_dates(df, columns, pivot: int = WAREHOUSE_PIVOT, strict: bool = True):
+    """Replace each listed column of short date text by its date."""
+    return df.withColumns({c: parse_short_date(F.col(c), pivot, strict) for c in columns})
+
+
+def clean_numeric_dates(df, columns, strict: bool = True):
+    """Replace each listed column of day-first date text by its date."""
+    return df.withColumns({c: parse_day_first_date(F.col(c), strict) for c in columns})
+
+
+def coerce_dates(df, formats: dict, pivot: int = LOADER_PIVOT):
+    """Lenient parsing of the listed columns (name -> 'short' or 'day_first')
+    that are present; bad text becomes NULL. Two-digit years use ``pivot``."""
+    return df.withColumns(
+        {c: as_date(F.col(c).cast("string"), kind, pivot, strict=False) for c, kind in formats.items() if c in df.columns}
+    )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tenurelens import DEFAULT_AS_OF
 from tenurelens.functions import dates, rules
+from tenurelens.operators import staging
 
 EMPLOYEE_METRIC_COLUMNS = (
     "employee_id",
@@ -53,20 +54,23 @@ EMPLOYEE_METRIC_COLUMNS = (
 )
 
 
-def int_employee_metrics(stg_employees: DataFrame) -> DataFrame:
-    """Profile columns plus hire year and quarter, a numeric performance
-    score and high/low performer flags (rating >= 4 and <= 2)."""
+def performer_flags(df: DataFrame) -> DataFrame:
+    """Add 0/1 ``is_high_performer`` (rating >= 4) and ``is_low_performer``
+    (rating <= 2); a NULL rating gives 0 for both."""
     rating = F.col("current_rating")
-    return stg_employees.select(
-        *EMPLOYEE_METRIC_COLUMNS,
-        F.year("start_date").alias("hire_year"),
-        F.quarter("start_date").alias("hire_quarter"),
-        rules.performance_ordinal("performance_score").alias("performance_score_numeric"),
-        rules.flag(rating >= 4).alias("is_high_performer"),
-        rules.flag(rating <= 2).alias("is_low_performer"),
+    return df.withColumns(
+        {"is_high_performer": rules.flag(rating >= 4), "is_low_performer": rules.flag(rating <= 2)}
     )
 
 
+def int_employee_metrics(stg_employees: DataFrame) -> DataFrame:
+    """Profile columns plus hire year and quarter, a numeric performance
+    score and high/low performer flags."""
+    profile = staging.calendar_periods(stg_employees.select(*EMPLOYEE_METRIC_COLUMNS), "start_date", "hire")
+    scored = profile.withColumn("performance_score_numeric", rules.performance_ordinal("performance_score"))
+    return performer_flags(scored)
+
+
 SCORES = ("engagement_score", "satisfaction_score", "work_life_balance_score")
 
 

@@ -184,6 +184,11 @@ def score_turnover(df: DataFrame, fit: LogitFit, threshold: float = 0.5) -> Data
     )
 
 
+def current_employees(df: DataFrame) -> DataFrame:
+    """Lines of people who have not left."""
+    return df.where(~F.col("is_turnover"))
+
+
 def risk_level(p="turnover_probability") -> Column:
     """Production bands, right-closed: (0, 0.3] Low, (0.3, 0.7] Medium,
     (0.7, 1] High; exactly 0 or NULL gives NULL."""
@@ -248,6 +253,11 @@ def coefficient_table(spark: SparkSession, fits) -> DataFrame:
     return spark.createDataFrame(rows, COEFFICIENT_SCHEMA)
 
 
+def rank_predictors(odds: DataFrame) -> DataFrame:
+    """Terms ordered by p-value within each model, most significant first."""
+    return odds.orderBy("model_name", "p_rank")
+
+
 def odds_ratios(coefficients: DataFrame) -> DataFrame:
     """exp of each coefficient and interval end, with the term's rank by
     p-value inside its model (ties by term name)."""

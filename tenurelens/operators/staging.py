@@ -136,30 +136,40 @@ def conform_columns(df: DataFrame, table: str, mapping) -> DataFrame:
     return base.select(cols)
 
 
-def stg_employees(raw: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Typed employee lines with age, tenure, tenure bucket and turnover flag.
+def person_age(df: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, birth: str = "date_of_birth") -> DataFrame:
+    """Add ``age``: completed years from the birth date to ``as_of``."""
+    return df.withColumn("age", dates.completed_years(F.col(birth), dates.date_literal(as_of)))
 
-    Tenure runs from the start date to the exit date, or to ``as_of`` for
-    people still employed, and can be negative for future hires. Any exit
-    date, even one after ``as_of``, makes the line a leaver.
-    """
-    as_of_date = dates.date_literal(as_of)
-    base = conform_columns(raw, schemas.EMPLOYEES, EMPLOYEE_COLUMNS)
-    end = F.coalesce(F.col("exit_date"), as_of_date)
-    return base.withColumns(
+
+def employee_tenure(df: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Add ``tenure_years`` (completed years) and ``tenure_days`` from the start
+    date to the exit date, or to ``as_of`` for people still employed. Both
+    are negative for a start after the end."""
+    end = F.coalesce(F.col("exit_date"), dates.date_literal(as_of))
+    return df.withColumns(
         {
-            "age": dates.completed_years(F.col("date_of_birth"), as_of_date),
             "tenure_years": dates.completed_years(F.col("start_date"), end),
             "tenure_days": F.datediff(end, F.col("start_date")),
         }
-    ).withColumns(
-        {
-            "tenure_bucket": rules.tenure_bucket("tenure_years"),
-            "is_turnover": F.col("exit_date").isNotNull(),
-        }
     )
 
 
+def add_tenure_bucket(df: DataFrame) -> DataFrame:
+    return df.withColumn("tenure_bucket", rules.tenure_bucket("tenure_years"))
+
+
+def turnover_flag(df: DataFrame) -> DataFrame:
+    """Add ``is_turnover``: any exit date, even a future one, marks a leaver;
+    the employment status text is not consulted. Never NULL."""
+    return df.withColumn("is_turnover", F.col("exit_date").isNotNull())
+
+
+def stg_employees(raw: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Typed employee lines with age, tenure, tenure bucket and turnover flag."""
+    base = conform_columns(raw, schemas.EMPLOYEES, EMPLOYEE_COLUMNS)
+    return turnover_flag(add_tenure_bucket(employee_tenure(person_age(base, as_of), as_of)))
+
+
 def survey_levels(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
@@ -182,40 +192,49 @@ def stg_engagement(raw: DataFrame) -> DataFrame:
     return wellbeing_score(survey_levels(base))
 
 
+def training_success(df: DataFrame) -> DataFrame:
+    """Add ``is_successful``: 1 for the outcomes 'Completed' and 'Passed'
+    exactly, else 0."""
+    return df.withColumn("is_successful", rules.flag(F.col("outcome").isin(*rules.SUCCESSFUL_OUTCOMES)))
+
+
+def training_cost_per_day(df: DataFrame) -> DataFrame:
+    """Add ``cost_per_day``; NULL when the duration is 0 or either value is NULL."""
+    per_day = F.col("cost").cast("double") / F.col("duration_days").cast("double")
+    return df.withColumn("cost_per_day", F.when(F.col("duration_days") != 0, per_day))
+
+
+def calendar_periods(df: DataFrame, column: str, prefix: str) -> DataFrame:
+    """Add ``<prefix>_year`` and ``<prefix>_quarter`` of a date column."""
+    return df.withColumns({f"{prefix}_year": F.year(column), f"{prefix}_quarter": F.quarter(column)})
+
+
+def add_training_category(df: DataFrame) -> DataFrame:
+    return df.withColumn("training_category", rules.training_category("program_name"))
+
+
 def stg_training(raw: DataFrame) -> DataFrame:
     """Typed training attendances with success flag, unit cost, calendar
-    period and a category read from the program name."""
+    period and a category read from the program name. The training date
+    becomes the instant of midnight UTC."""
     base = conform_columns(raw, schemas.TRAINING, TRAINING_COLUMNS)
-    day = F.col("training_date")
-    return base.withColumns(
-        {
-            "training_date": dates.utc_midnight(day),
-            "is_successful": rules.flag(F.col("outcome").isin(*rules.SUCCESSFUL_OUTCOMES)),
-            "cost_per_day": F.when(
-                F.col("duration_days") != 0,
-                F.col("cost").cast("double") / F.col("duration_days").cast("double"),
-            ),
-            "training_year": F.year(day),
-            "training_quarter": F.quarter(day),
-            "training_category": rules.training_category("program_name"),
-        }
+    enriched = add_training_category(
+        calendar_periods(training_cost_per_day(training_success(base)), "training_date", "training")
     )
+    return enriched.withColumn("training_date", dates.utc_midnight("training_date"))
+
+
+def offer_flag(df: DataFrame) -> DataFrame:
+    """Add ``is_offered``: 1 only for the status 'Offered' ('Accepted' is 0)."""
+    return df.withColumn("is_offered", rules.flag(F.col("status") == "Offered"))
 
 
 def stg_recruitment(raw: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Typed applicant lines with a standard phone number, age, education
     ordinal, offer flag, outcome group and application period."""
-    as_of_date = dates.date_literal(as_of)
     phone = rules.standardize_phone(F.col("phone_number")).alias("phone")
     parsed, cols = conformed(raw, schemas.APPLICANTS, APPLICANT_COLUMNS)
-    base = parsed.select(*cols, phone)
-    return base.withColumns(
-        {
-            "age": dates.completed_years(F.col("date_of_birth"), as_of_date),
-            "education_level_ordinal": rules.education_ordinal("education_level"),
-            "is_offered": rules.flag(F.col("status") == "Offered"),
-            "application_outcome": rules.application_outcome("status"),
-            "application_year": F.year("application_date"),
-            "application_quarter": F.quarter("application_date"),
-        }
-    )
+    base = person_age(parsed.select(*cols, phone), as_of)
+    ranked = base.withColumn("education_level_ordinal", rules.education_ordinal("education_level"))
+    grouped = offer_flag(ranked).withColumn("application_outcome", rules.application_outcome("status"))
+    return calendar_periods(grouped, "application_date", "application")

@@ -256,7 +256,7 @@ def risk_category(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_O
 
 
 def current_risk_mix(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
-    scored = _scored(spark, data_dir, as_of).where(~F.col("is_turnover"))
+    scored = modeling.current_employees(_scored(spark, data_dir, as_of))
     banded = scored.withColumn("risk_cat", modeling.risk_category("turnover_probability"))
     return profiling.value_share(banded, "risk_cat", 1)
 
@@ -300,7 +300,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAUL
 
 
 def risk_by_department(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
-    scored = TurnoverStudy(spark, data_dir, as_of).production_scored().where(~F.col("is_turnover"))
+    scored = modeling.current_employees(TurnoverStudy(spark, data_dir, as_of).production_scored())
     return reports.risk_by_department(scored)
 
 

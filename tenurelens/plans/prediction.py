@@ -70,5 +70,5 @@ def predict_turnover_run(
     save_model_run(fit, metrics, f"{target}/run")
 
     predictions = study.production_scored().select("employee_id", "turnover_probability", "risk_level")
-    sinks.publish_mart(predictions, target, PREDICTIONS)
+    sinks.save_predictions(predictions, target, PREDICTIONS)
     return sinks.read_mart(spark, target, PREDICTIONS)

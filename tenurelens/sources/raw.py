@@ -75,13 +75,4 @@ def ingest_inferred(spark: SparkSession, source_dir: str, table: str) -> DataFra
         )
     else:
         df = spark.read.parquet(path)
-    formats = schemas.RAW_DATE_COLUMNS[table]
-    cols = []
-    for name in df.columns:
-        kind = formats.get(name)
-        if kind is None:
-            cols.append(F.col(name))
-        else:
-            text = F.col(name).cast("string")
-            cols.append(dates.as_date(text, kind, pivot=dates.LOADER_PIVOT, strict=False).alias(name))
-    return df.select(cols)
+    return dates.coerce_dates(df, schemas.RAW_DATE_COLUMNS[table], pivot=dates.LOADER_PIVOT)

@@ -45,3 +45,8 @@ def read_mart(spark: SparkSession, target_dir: str, name: str, types: dict | Non
     if types:
         df = df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
     return df
+
+
+def save_predictions(df: DataFrame, target_dir: str, name: str = "ml_turnover_predictions") -> int:
+    """Replace the predictions table in full. Returns its row count."""
+    return publish_mart(df, target_dir, name)

@@ -3,7 +3,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tenurelens.operators import evaluation
 from tenurelens.operators.ordering import expand_counts, prefix_sums
@@ -124,5 +123,12 @@ def test_confusion_and_report(spark):
 def test_confusion_shows_empty_cells(spark):
     df = spark.createDataFrame([(0, 0)], "actual int, predicted int")
     assert sorted(tuple(r) for r in evaluation.confusion_matrix(df).collect()) == [(0, 0, 1), (0, 1, 0), (1, 0, 0), (1, 1, 0)]
-    assert evaluation.risk_by_tenure is not None
-    assert F is not None
+
+
+def test_risk_by_tenure_groups_null_tenure(spark):
+    df = spark.createDataFrame(
+        [(10, True, 0.8), (10, True, 0.8), (None, False, None), (20, False, 0.4)],
+        "tenure_days int, is_turnover boolean, turnover_probability double",
+    )
+    got = {(r["tenure_days"], r["is_turnover"]): (r["turnover_probability"], r["n"]) for r in evaluation.risk_by_tenure(df).collect()}
+    assert got == {(10, True): (0.8, 2), (None, False): (None, 1), (20, False): (0.4, 1)}
