@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenurelens import DEFAULT_AS_OF, schemas
 from tenurelens.operators import evaluation, marts, modeling, profiling, quality, reports
