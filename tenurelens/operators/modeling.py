@@ -105,26 +105,38 @@ def fit_logit(df: DataFrame, features, name: str = "", max_iter: int = 100, tol:
     """
     features = tuple(features)
     rows = complete_rows(df, features).select(LABEL, *[F.col(f).cast("double").alias(f) for f in features])
-    # The fit passes over these rows once per iteration; keep the narrow
-    # projection in memory (lost blocks are recomputed from lineage).
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    # The likelihood depends on the rows only through the number of rows per
+    # distinct (label, features) combination, so the fit runs on those counts
+    # as frequency weights: same estimates, errors and deviance, but each
+    # iteration passes over the distinct combinations (for tenure alone, two
+    # per distinct tenure in days) rather than over every line. The counts
+    # are combined map-side and kept in memory for the iterations; lost
+    # blocks are recomputed from lineage.
+    counts = rows.groupBy(LABEL, *features).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _fit_rows(rows, features, name, max_iter, tol)
+        return _fit_counts(counts, features, name, max_iter, tol)
     finally:
-        rows.unpersist()
+        counts.unpersist()
 
 
-def _fit_rows(rows: DataFrame, features: tuple, name: str, max_iter: int, tol: float) -> LogitFit:
-    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("pos")).first()
-    n, pos = int(stats["n"]), int(stats["pos"] or 0)
+WEIGHT = "_rows"
+
+
+def _fit_counts(counts: DataFrame, features: tuple, name: str, max_iter: int, tol: float) -> LogitFit:
+    stats = counts.agg(
+        F.sum(WEIGHT).alias("n"), F.sum(F.col(WEIGHT) * F.col(LABEL)).alias("pos")
+    ).first()
+    n, pos = int(stats["n"] or 0), int(stats["pos"] or 0)
     if n == 0 or pos in (0, n):
         raise ModelFitError(f"{name or 'model'}: the label has a single class over {n} rows")
-    assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(rows)
+    assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(counts)
     glm = GeneralizedLinearRegression(
         family="binomial",
         link="logit",
         featuresCol="_features",
         labelCol=LABEL,
+        weightCol=WEIGHT,
         fitIntercept=True,
         regParam=0.0,
         maxIter=max_iter,
