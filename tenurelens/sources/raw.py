@@ -30,12 +30,15 @@ def load_typed_csv(spark: SparkSession, path: str, schema, multi_line: bool = Fa
 
     Doubled quotes inside quoted fields are the standard escape; the header
     is matched to the schema by name, not position; malformed lines fail the
-    read rather than turning into NULLs.
+    read rather than turning into NULLs; leading and trailing blanks are
+    kept, because the checks treat padded values as distinct.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("multiLine", multi_line)
@@ -71,6 +74,8 @@ def ingest_inferred(spark: SparkSession, source_dir: str, table: str) -> DataFra
             spark.read.option("header", True)
             .option("inferSchema", True)
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
     else:

@@ -28,7 +28,13 @@ def read_export_stream(spark: SparkSession, path: str, table: str, max_files_per
         path, folder = paths.single_file_glob(path)
         reader = reader.option("basePath", folder)
     if path.endswith(".csv") or path.endswith(".cs[v]"):
-        return reader.option("header", True).option("escape", '"').csv(path)
+        return (
+            reader.option("header", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
     return reader.parquet(path)
 
 

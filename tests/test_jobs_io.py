@@ -45,3 +45,26 @@ def test_publish_mart_overwrites(spark, scratch):
     with pytest.raises(Exception):
         sinks.write_new_table(df, scratch, "t")
     assert sinks.read_mart(spark, scratch, "t").count() == 5
+
+
+def test_csv_exports_read_like_parquet(spark, sf0001, scratch):
+    from tenurelens.sources import raw
+
+    for t in schemas.RAW_TABLES:
+        src = raw.read_export(spark, sf0001, t)
+        (
+            src.coalesce(1)
+            .write.option("header", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(os.path.join(scratch, f"{t}.csv"))
+        )
+    for t in schemas.RAW_TABLES:
+        typed = raw.read_export(spark, scratch, t)
+        assert typed.schema == schemas.RAW_SCHEMAS[t]
+        a = sorted(map(tuple, typed.fillna("").collect()), key=repr)
+        b = sorted(map(tuple, raw.read_export(spark, sf0001, t).fillna("").collect()), key=repr)
+        assert a == b
+    inferred = raw.ingest_inferred(spark, scratch, schemas.EMPLOYEES)
+    assert dict(inferred.dtypes)["start_date"] == "date"
