@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenurelens.operators import modeling
+from tenurelens.operators.marts import left_join_on_employee
 from tenurelens.operators.profiling import turnover_rate_by
 
 
@@ -144,3 +145,76 @@ def salary_quartiles_by_title(applicants: DataFrame, accuracy: int = 10000) -> D
         F.col("_q")[1].alias("median"),
         F.col("_q")[2].alias("q75"),
     )
+
+
+# Bands of completed trainings for the training-and-turnover report, as
+# (label, lowest count, highest count); the last band is open-ended.
+TRAINING_BANDS = (("none", 0, 0), ("1-5", 1, 5), ("6-10", 6, 10), ("11-20", 11, 20), ("21+", 21, None))
+
+
+def training_band(count_col: str = "successful_trainings"):
+    c = F.col(count_col)
+    expr = None
+    for label, low, high in TRAINING_BANDS:
+        cond = c >= low if high is None else c.between(low, high)
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    return expr
+
+
+def turnover_by_training_band(profile: DataFrame, training: DataFrame) -> DataFrame:
+    """Headcount, leavers and turnover % (2 places, halves to even) per band
+    of completed trainings, employees without training in 'none'.
+
+    Successful trainings are counted per employee id first (combined
+    map-side), then joined to the profile lines like the profile's own
+    training columns; lines without an employee id fall in 'none'.
+    """
+    completed = (
+        training.where(F.col("employee_id").isNotNull())
+        .groupBy("employee_id")
+        .agg(F.sum(F.col("is_successful").cast("bigint")).alias("successful_trainings"))
+    )
+    joined = left_join_on_employee(profile.select("employee_id", "is_turnover"), [(completed, ("successful_trainings",))])
+    banded = joined.withColumn("training_band", training_band()).fillna({"training_band": "none"})
+    return turnover_rate_by(banded, "training_band", places=2, leavers_name="leavers")
+
+
+ENGAGEMENT_SCORES = ("engagement_score", "satisfaction_score", "work_life_balance_score")
+PERFORMANCE_MEASURES = ("performance_score_numeric", "current_rating")
+
+
+def engagement_performance_correlation(profile: DataFrame) -> DataFrame:
+    """Pearson correlation of each latest-survey score with each performance
+    measure, over employee lines that answered a survey (unsurveyed lines
+    carry the 0 default and are left out), with the number of pairs."""
+    surveyed = profile.where(F.col("engagement_level") != "Unknown")
+    aggs = []
+    for s in ENGAGEMENT_SCORES:
+        for m in PERFORMANCE_MEASURES:
+            both = F.col(s).isNotNull() & F.col(m).isNotNull()
+            aggs += [F.corr(s, m).alias(f"{s}__{m}__r"), F.count(F.when(both, F.lit(1))).alias(f"{s}__{m}__n")]
+    stats = surveyed.agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(s).alias("survey_score"),
+            F.lit(m).alias("performance_measure"),
+            F.col(f"{s}__{m}__n").alias("n"),
+            F.col(f"{s}__{m}__r").alias("correlation"),
+        )
+        for s in ENGAGEMENT_SCORES
+        for m in PERFORMANCE_MEASURES
+    ]
+    return stats.select(F.inline(F.array(*rows)))
+
+
+def engagement_trend_by_quarter(surveys: DataFrame) -> DataFrame:
+    """Answers and mean scores per calendar quarter of the survey date, over
+    every answer (not only each employee's latest); undated answers form
+    the NULL quarter."""
+    return surveys.groupBy(F.year("survey_date").alias("survey_year"), F.quarter("survey_date").alias("survey_quarter")).agg(
+        F.count(F.lit(1)).alias("answers"),
+        F.avg("engagement_score").alias("avg_engagement_score"),
+        F.avg("satisfaction_score").alias("avg_satisfaction_score"),
+        F.avg("work_life_balance_score").alias("avg_work_life_balance_score"),
+        F.avg("overall_wellbeing_score").alias("avg_wellbeing_score"),
+    )

@@ -194,6 +194,19 @@ def headcount_flow_by_quarter(spark: SparkSession, data_dir: str, as_of: AsOf =
     return reports.headcount_flow_by_quarter(Warehouse(spark, data_dir, as_of).stg_employees)
 
 
+def turnover_by_training_band(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    w = Warehouse(spark, data_dir, as_of)
+    return reports.turnover_by_training_band(w.int_employee_metrics, w.stg_training)
+
+
+def engagement_performance_correlation(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    return reports.engagement_performance_correlation(_profile(spark, data_dir, as_of))
+
+
+def engagement_trend_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.engagement_trend_by_quarter(Warehouse(spark, data_dir).stg_engagement)
+
+
 # Models.
 
 

@@ -374,6 +374,40 @@ SELECT CAST(y AS INTEGER) AS year, CAST(q AS INTEGER) AS quarter, CAST(sum(h) AS
 FROM ev GROUP BY y, q
 """
 
+TURNOVER_BY_TRAINING_BAND_SQL = f"""
+WITH m AS ({INT_EMPLOYEE_METRICS_SQL}),
+s AS ({STG_TRAINING_SQL}),
+c AS (SELECT employee_id, sum(is_successful) AS k FROM s WHERE employee_id IS NOT NULL GROUP BY employee_id),
+p AS (
+  SELECT m.is_turnover,
+         CASE WHEN c.k IS NULL OR c.k = 0 THEN 'none' WHEN c.k <= 5 THEN '1-5' WHEN c.k <= 10 THEN '6-10'
+              WHEN c.k <= 20 THEN '11-20' ELSE '21+' END AS training_band
+  FROM m LEFT JOIN c ON m.employee_id = c.employee_id
+)
+SELECT training_band, CAST(count(*) AS BIGINT) AS headcount,
+       CAST(count(*) FILTER (WHERE is_turnover) AS BIGINT) AS leavers,
+       {_half_even('100 * count(*) FILTER (WHERE is_turnover)', 'count(*)', 100)} AS turnover_rate
+FROM p GROUP BY training_band
+"""
+
+ENGAGEMENT_PERFORMANCE_CORRELATION_SQL = f"""
+WITH p AS ({MRT_EMPLOYEE_360_SQL}), s AS (SELECT * FROM p WHERE engagement_level <> 'Unknown')
+""" + " UNION ALL ".join(
+    f"SELECT '{a}' AS survey_score, '{b}' AS performance_measure, "
+    f"CAST(count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS BIGINT) AS n, corr({a}, {b}) AS correlation FROM s"
+    for a in ("engagement_score", "satisfaction_score", "work_life_balance_score")
+    for b in ("performance_score_numeric", "current_rating")
+)
+
+ENGAGEMENT_TREND_BY_QUARTER_SQL = f"""
+WITH s AS ({STG_ENGAGEMENT_SQL})
+SELECT CAST(year(survey_date) AS INTEGER) AS survey_year, CAST(quarter(survey_date) AS INTEGER) AS survey_quarter,
+       CAST(count(*) AS BIGINT) AS answers, avg(engagement_score) AS avg_engagement_score,
+       avg(satisfaction_score) AS avg_satisfaction_score, avg(work_life_balance_score) AS avg_work_life_balance_score,
+       avg(overall_wellbeing_score) AS avg_wellbeing_score
+FROM s GROUP BY ALL
+"""
+
 _NOT_NULL = {
     "raw_employee_data": ("emp_id", ["emp_id", "first_name", "last_name", "start_date"]),
     "raw_employee_engagement_survey_data": (
@@ -480,4 +514,7 @@ BY_QUERY = {
     "training_by_category_quarter": TRAINING_BY_CATEGORY_QUARTER_SQL,
     "funnel_by_period": FUNNEL_BY_PERIOD_SQL,
     "headcount_flow_by_quarter": HEADCOUNT_FLOW_BY_QUARTER_SQL,
+    "turnover_by_training_band": TURNOVER_BY_TRAINING_BAND_SQL,
+    "engagement_performance_correlation": ENGAGEMENT_PERFORMANCE_CORRELATION_SQL,
+    "engagement_trend_by_quarter": ENGAGEMENT_TREND_BY_QUARTER_SQL,
 }
