@@ -31,3 +31,11 @@ def single_file_glob(path: str) -> tuple[str, str]:
     """
     parent, name = path.rstrip("/").rsplit("/", 1)
     return f"{parent}/{name[:-1]}[{name[-1]}]", parent
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside a folder (empty if it is missing)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(p)]

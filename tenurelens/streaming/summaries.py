@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tenurelens import schemas
 from tenurelens.operators import marts, metrics, staging
 from tenurelens.sources import paths
-from tenurelens.streaming.upsert import current_rows, run_to_completion
+from tenurelens.streaming.upsert import compact, run_to_completion
 
 
 def read_export_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def stream_latest_survey(
 ) -> DataFrame:
     stream = read_export_stream(spark, source, schemas.SURVEYS, max_files_per_trigger)
     run_to_completion(latest_survey_updates(stream), result_dir, checkpoint_dir)
-    return current_rows(spark, result_dir, ["employee_id"], LATEST_SURVEY_VALUES)
+    return compact(spark, result_dir, ["employee_id"], LATEST_SURVEY_VALUES)
 
 
 TRAINING_TOTAL_VALUES = (
@@ -80,7 +80,7 @@ def stream_training_summary(
 ) -> DataFrame:
     stream = read_export_stream(spark, source, schemas.TRAINING, max_files_per_trigger)
     run_to_completion(training_total_updates(stream), result_dir, checkpoint_dir)
-    return current_rows(spark, result_dir, ["employee_id"], TRAINING_TOTAL_VALUES)
+    return compact(spark, result_dir, ["employee_id"], TRAINING_TOTAL_VALUES)
 
 
 FUNNEL_COUNT_VALUES = ("total_applicants", "in_review_count", "interviewing_count", "offered_count", "rejected_count")
@@ -99,4 +99,4 @@ def stream_funnel_counts(
 ) -> DataFrame:
     stream = read_export_stream(spark, source, schemas.APPLICANTS, max_files_per_trigger)
     run_to_completion(funnel_count_updates(stream), result_dir, checkpoint_dir)
-    return current_rows(spark, result_dir, list(marts.FUNNEL_KEYS), FUNNEL_COUNT_VALUES)
+    return compact(spark, result_dir, list(marts.FUNNEL_KEYS), FUNNEL_COUNT_VALUES)

@@ -1,11 +1,16 @@
-"""Upsert sink for streaming aggregates.
+"""Upsert sink for streaming aggregates (merge on read, compacted per run).
 
 A streaming aggregation in ``update`` mode emits, per micro-batch, the keys
 whose aggregate changed together with their new value. :func:`upsert_batch`
 appends those rows to a change log, one directory per batch id; rewriting a
 batch after a restart replaces that directory, so replays are idempotent.
-:func:`current_rows` is the result table: the newest logged row of every
-key, found with a grouped ``max`` (combined map-side before the shuffle).
+:func:`current_rows` merges the log: the newest logged row of every key,
+found with a grouped ``max`` (combined map-side before the shuffle).
+:func:`compact` stores that merge as the result table, one row per key, in
+a snapshot named after the last batch it includes. Snapshots are never
+rewritten, so a reader of an older snapshot is not disturbed by a newer run;
+a run ends with a compaction, so readers of the result table never need the
+log.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenurelens.sources import paths
+
 BATCH = "batch_id"
 
 
@@ -21,15 +28,23 @@ def upsert_batch(result_dir: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(BATCH, F.lit(int(batch_id)).cast("long")).write.mode("overwrite").parquet(
-            f"{result_dir.rstrip('/')}/{BATCH}={int(batch_id)}"
+            f"{change_log_dir(result_dir)}/{BATCH}={int(batch_id)}"
         )
 
     return write
 
 
+SNAPSHOTS = "snapshots"
+
+
+def change_log_dir(result_dir: str) -> str:
+    return f"{result_dir.rstrip('/')}/changes"
+
+
 def current_rows(spark: SparkSession, result_dir: str, keys, values) -> DataFrame:
     """The latest value of every key in the change log."""
-    log = spark.read.option("basePath", result_dir).parquet(f"{result_dir.rstrip('/')}/{BATCH}=*")
+    log_dir = change_log_dir(result_dir)
+    log = spark.read.option("basePath", log_dir).parquet(f"{log_dir}/{BATCH}=*")
     latest = log.groupBy(*keys).agg(
         F.max(F.struct(F.col(BATCH), *[F.col(v) for v in values])).alias("_latest")
     )
@@ -49,3 +64,19 @@ def run_to_completion(stream_df: DataFrame, result_dir: str, checkpoint_dir: str
     query = writer.start()
     query.awaitTermination()
     return query
+
+
+def compact(spark: SparkSession, result_dir: str, keys, values) -> DataFrame:
+    """The result table after the latest logged batch, one row per key.
+
+    Written once per batch id into ``snapshots/batch_id=<last batch>``; an
+    existing complete snapshot is reused as it is.
+    """
+    prefix = f"{BATCH}="
+    batches = [int(n[len(prefix):]) for n in paths.child_names(spark, change_log_dir(result_dir)) if n.startswith(prefix)]
+    if not batches:
+        raise ValueError(f"no batches have been written to {result_dir}")
+    path = f"{result_dir.rstrip('/')}/{SNAPSHOTS}/{BATCH}={max(batches)}"
+    if not paths.exists(spark, f"{path}/_SUCCESS"):
+        current_rows(spark, result_dir, keys, values).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
