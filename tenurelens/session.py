@@ -21,6 +21,31 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings for a large run, sized from the input volume and the cores.
+
+    * Input splits of ``target_partition_bytes`` keep each scan task's
+      decoded rows well inside executor memory.
+    * The initial shuffle partition count gives about one partition per
+      ``target_partition_bytes`` of input (at least two waves of tasks);
+      adaptive execution then coalesces small partitions and splits skewed
+      ones, so the number only needs to be large enough.
+    * Streaming state (one row per employee or funnel group) lives in
+      RocksDB, off the JVM heap.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs expect to an existing session."""
     for key, value in RECOMMENDED_CONF.items():

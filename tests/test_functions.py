@@ -161,3 +161,12 @@ def test_rule_tables(spark):
         (0, 0, "Unsuccessful", "High", 0, "1-3 years"),
         (0, 0, "In Progress", "Low", 0, "3+ years"),
     ]
+
+
+def test_cluster_conf_sizes_partitions():
+    from tenurelens.session import cluster_conf
+
+    conf = cluster_conf(100 << 40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert cluster_conf(1 << 20, 8)["spark.sql.shuffle.partitions"] == "16"
+    assert conf["spark.sql.adaptive.enabled"] == "true"
