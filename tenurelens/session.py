@@ -26,14 +26,15 @@ def cluster_conf(input_bytes: int, total_cores: int, target_partition_bytes: int
 
     * Input splits of ``target_partition_bytes`` keep each scan task's
       decoded rows well inside executor memory.
-    * The initial shuffle partition count gives about one partition per
-      ``target_partition_bytes`` of input (at least two waves of tasks);
-      adaptive execution then coalesces small partitions and splits skewed
-      ones, so the number only needs to be large enough.
+    * The initial shuffle partition count gives one partition per GiB of
+      input, at least two per core and at most 32768: the jobs' shuffles
+      carry map-side partial aggregates, far smaller than the input, and
+      more reduce partitions would mostly grow shuffle bookkeeping. Adaptive
+      execution then coalesces small partitions and splits skewed ones.
     * Streaming state (one row per employee or funnel group) lives in
       RocksDB, off the JVM heap.
     """
-    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    partitions = max(2 * total_cores, min(32768, -(-input_bytes // (1 << 30))))
     return {
         **RECOMMENDED_CONF,
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),

@@ -167,6 +167,7 @@ def test_cluster_conf_sizes_partitions():
     from tenurelens.session import cluster_conf
 
     conf = cluster_conf(100 << 40, 8000)
-    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert int(conf["spark.sql.shuffle.partitions"]) == 32768
+    assert cluster_conf(1 << 40, 100)["spark.sql.shuffle.partitions"] == "1024"
     assert cluster_conf(1 << 20, 8)["spark.sql.shuffle.partitions"] == "16"
     assert conf["spark.sql.adaptive.enabled"] == "true"
