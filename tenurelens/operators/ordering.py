@@ -14,10 +14,30 @@ by many tasks rather than one.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+MAX_RANGES = 4096
+
+
+def _with_range(df: DataFrame, order_col: str, bounds, descending: bool) -> DataFrame:
+    """Add ``_range``: the index of the interval between cut points that holds
+    the row's ``order_col``; equal values share a range, and the index rises
+    with the order (falls with the value when ``descending``)."""
+    if not bounds:
+        return df.withColumn("_range", F.lit(0))
+    splits = [-math.inf] + [float(b) for b in bounds] + [math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="_order_value", outputCol="_bucket")
+    keyed = df.withColumn("_order_value", F.col(order_col).cast("double"))
+    bucket = F.col("_bucket").cast("int")
+    rng = (F.lit(len(splits) - 2) - bucket) if descending else bucket
+    return bucketizer.transform(keyed).withColumn("_range", rng).drop("_order_value", "_bucket")
+
+
 def prefix_sums(
     df: DataFrame,
     order_col: str,
@@ -33,25 +53,18 @@ def prefix_sums(
 
     ``order_col`` must be numeric and non-NULL. The number of distinct
     ``partition_cols`` values must be small (they index the offsets table).
-    ``n_ranges`` defaults to the session's shuffle partition count (at least
-    64), so the work spreads over as many tasks as a shuffle would.
+    ``n_ranges`` defaults to the session's shuffle partition count, between
+    64 and 4096, so the work spreads over about as many tasks as a shuffle
+    would; each row finds its range by binary search over the cut points.
     """
     if n_ranges is None:
-        n_ranges = max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+        shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        n_ranges = min(MAX_RANGES, max(64, shuffle))
     sum_cols = list(sum_cols)
     partition_cols = list(partition_cols)
     probs = [i / n_ranges for i in range(1, n_ranges)]
     bounds = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * n_ranges)))) if probs else []
-    key = F.col(order_col)
-    if bounds:
-        arr = F.array(*[F.lit(b).cast(df.schema[order_col].dataType) for b in bounds])
-        if descending:
-            rng = F.size(F.filter(arr, lambda b: b > key))
-        else:
-            rng = F.size(F.filter(arr, lambda b: b < key))
-    else:
-        rng = F.lit(0)
-    ranged = df.withColumn("_range", rng.cast("int"))
+    ranged = _with_range(df, order_col, bounds, descending)
 
     totals = ranged.groupBy(*partition_cols, "_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     before = Window.partitionBy(*partition_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -61,6 +74,7 @@ def prefix_sums(
         *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sum_cols],
     )
 
+    key = F.col(order_col)
     order = [key.desc() if descending else key.asc()] + [F.col(c).asc_nulls_first() for c in tie_cols]
     inner = Window.partitionBy(*partition_cols, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumns({f"_l_{c}": F.coalesce(F.sum(c).over(inner), F.lit(0)) for c in sum_cols})
