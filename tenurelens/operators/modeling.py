@@ -121,15 +121,21 @@ def fit_logit(df: DataFrame, features, name: str = "", max_iter: int = 100, tol:
 
 
 WEIGHT = "_rows"
+ROWS_PER_FIT_PARTITION = 1_000_000
 
 
 def _fit_counts(counts: DataFrame, features: tuple, name: str, max_iter: int, tol: float) -> LogitFit:
     stats = counts.agg(
-        F.sum(WEIGHT).alias("n"), F.sum(F.col(WEIGHT) * F.col(LABEL)).alias("pos")
+        F.sum(WEIGHT).alias("n"), F.sum(F.col(WEIGHT) * F.col(LABEL)).alias("pos"), F.count(F.lit(1)).alias("k")
     ).first()
     n, pos = int(stats["n"] or 0), int(stats["pos"] or 0)
     if n == 0 or pos in (0, n):
         raise ModelFitError(f"{name or 'model'}: the label has a single class over {n} rows")
+    # Every solver iteration is one pass over the counts: spread them over
+    # about one partition per million distinct rows, no more.
+    wanted = max(1, math.ceil(int(stats["k"]) / ROWS_PER_FIT_PARTITION))
+    if wanted < counts.rdd.getNumPartitions():
+        counts = counts.coalesce(wanted)
     assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(counts)
     glm = GeneralizedLinearRegression(
         family="binomial",

@@ -52,8 +52,9 @@ def read_export(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     path = export_path(spark, source_dir, table)
     if path.endswith(".csv"):
         return load_typed_csv(spark, path, schema)
-    df = spark.read.parquet(path)
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    # With the declared schema given, Spark skips the job that would read the
+    # files' footers to infer one.
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_exports(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
