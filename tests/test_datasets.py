@@ -175,3 +175,23 @@ def test_profile_has_one_row_per_employee_line_and_is_stable(spark, sf001):
     cohorts = w.mrt_cohort_analysis
     totals = cohorts.groupBy("analysis_level").agg(F.sum("total_employees").alias("n")).collect()
     assert {r["n"] for r in totals} == {employees}
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    from tenurelens.plans.datasets import Warehouse
+
+    def snapshot():
+        w = Warehouse(spark, sf0001)
+        summary = w.int_training_summary.select("employee_id", "most_recent_training_date", "days_since_last_training")
+        periods = w.stg_training.select("training_year", "training_quarter").groupBy("training_year", "training_quarter").count()
+        return sorted(map(tuple, summary.collect()), key=repr), sorted(map(tuple, periods.collect()), key=repr)
+
+    before = snapshot()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert snapshot() == before
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert snapshot() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
