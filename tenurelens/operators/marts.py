@@ -313,7 +313,64 @@ def order_cohorts(df: DataFrame) -> DataFrame:
 
 
 def mrt_cohort_analysis(profile: DataFrame) -> DataFrame:
-    """Hiring cohorts at two levels, stacked and ordered."""
+    """Hiring cohorts at two levels, stacked and ordered.
+
+    The profile is aggregated once. Each detailed cohort then emits two
+    rows: itself, and its contribution (counts and headcount-weighted
+    rounded means) to the yearly summary of its hire year and employee type.
+    A second, small aggregation adds the contributions up; a detailed row is
+    alone in its group and keeps its own values. Deriving the yearly level
+    from a second read of the detailed one would compute the profile twice,
+    since the two reads need different columns.
+    """
     detail = cohort_detail(profile)
-    stacked = detail.select(*COHORT_COLUMNS).unionByName(cohort_yearly(detail).select(*COHORT_COLUMNS))
+    hundredths = {c: F.expr(_hundredths(c)) for c in ("avg_tenure_years", "avg_performance_score")}
+    none_double = F.lit(None).cast("double")
+    none_long = F.lit(None).cast("bigint")
+    own = F.struct(
+        F.lit("detailed").alias("analysis_level"),
+        *[F.col(k).alias(k) for k in COHORT_KEYS],
+        *[F.col(c).alias(c) for c in ("total_employees", "turnover_count", "active_count")],
+        *[F.col(c).alias(c) for c in ("turnover_rate", "avg_tenure_years", "avg_performance_score", "avg_engagement_score")],
+        none_long.alias("_tenure_w"),
+        none_long.alias("_perf_w"),
+    )
+    to_year = F.struct(
+        F.lit("yearly_summary").alias("analysis_level"),
+        F.col("hire_year").alias("hire_year"),
+        F.lit(None).cast("int").alias("hire_quarter"),
+        F.col("employee_type").alias("employee_type"),
+        F.lit("All Departments").alias("department_type"),
+        F.lit("All Business Units").alias("business_unit"),
+        F.lit("All Pay Zones").alias("pay_zone"),
+        *[F.col(c).alias(c) for c in ("total_employees", "turnover_count", "active_count")],
+        *[none_double.alias(c) for c in ("turnover_rate", "avg_tenure_years", "avg_performance_score", "avg_engagement_score")],
+        (hundredths["avg_tenure_years"] * F.col("total_employees")).alias("_tenure_w"),
+        (hundredths["avg_performance_score"] * F.col("total_employees")).alias("_perf_w"),
+    )
+    rows = detail.select(F.explode(F.array(own, to_year)).alias("r")).select("r.*")
+    grouped = rows.groupBy("analysis_level", *COHORT_KEYS).agg(
+        *[F.sum(c).alias(c) for c in ("total_employees", "turnover_count", "active_count")],
+        *[F.max(c).alias(f"_own_{c}") for c in ("turnover_rate", "avg_tenure_years", "avg_performance_score", "avg_engagement_score")],
+        F.sum("_tenure_w").alias("_tenure_w"),
+        F.sum("_perf_w").alias("_perf_w"),
+    )
+    detailed = F.col("analysis_level") == "detailed"
+    stacked = grouped.select(
+        "analysis_level",
+        *COHORT_KEYS,
+        "total_employees",
+        "turnover_count",
+        "active_count",
+        F.when(detailed, F.col("_own_turnover_rate"))
+        .otherwise(rounding.ratio_half_up("turnover_count", "total_employees", 2, 100))
+        .alias("turnover_rate"),
+        F.when(detailed, F.col("_own_avg_tenure_years"))
+        .otherwise(rounding.ratio_half_up("_tenure_w", "total_employees", 0) / F.lit(100.0))
+        .alias("avg_tenure_years"),
+        F.when(detailed, F.col("_own_avg_performance_score"))
+        .otherwise(rounding.ratio_half_up("_perf_w", "total_employees", 0) / F.lit(100.0))
+        .alias("avg_performance_score"),
+        F.col("_own_avg_engagement_score").alias("avg_engagement_score"),
+    )
     return order_cohorts(stacked)
