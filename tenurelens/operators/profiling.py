@@ -1,14 +1,13 @@
 """Workforce profiling: shares, summary statistics, turnover rates by
 segment, column completeness and a quick preview.
 
-Totals that a per-group row needs (for a percentage) come from a scalar
-subquery over the same input, which Spark runs as its own small aggregate
-and inlines as a literal: no join and no single-partition window.
+Every statistic is one aggregation over its input; a percentage's total is
+summed over the already aggregated rows, so the input is read once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenurelens.functions import rounding
@@ -22,7 +21,10 @@ def value_share(df: DataFrame, column: str, places: int = 1) -> DataFrame:
     """Percentage of non-NULL rows per value of ``column``, rounded with
     halves to even, largest share first."""
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
+    # The total is summed over the aggregated rows, one per distinct value
+    # (a handful for the flags and bands this is used on), so the input is
+    # read once and the unpartitioned window sees only those rows.
+    total = F.sum("_n").over(Window.partitionBy())
     return counts.withColumn("_total", total).select(
         column, rounding.ratio_half_even("_n", "_total", places, 100).alias("percentage")
     ).orderBy(F.col("percentage").desc(), F.col(column))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tenurelens import DEFAULT_AS_OF
 from tenurelens.operators import evaluation, modeling, profiling
 from tenurelens.plans.study import TurnoverStudy
+from tenurelens.session import checkpointed
 
 REPORT_SCHEMA = "section string, item string, metric string, value double"
 
@@ -36,6 +37,8 @@ def _long(df: DataFrame, section: str, item_col: str | None, metrics) -> DataFra
 
 def eda_turnover_report(spark: SparkSession, source_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     study = TurnoverStudy(spark, source_dir, as_of)
+    # Every section reads the profile: store it once in the checkpoint folder.
+    study.use_profile(checkpointed(study.profile))
     profile = study.profile
     fits = study.candidate_fits()
     scored = study.scored()

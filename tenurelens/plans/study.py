@@ -71,6 +71,12 @@ class TurnoverStudy:
         """Profile lines with an employee id, labelled."""
         return self.labelled.where(F.col("employee_id").isNotNull())
 
+    def use_profile(self, profile: DataFrame) -> None:
+        """Use a stored copy of the profile (same columns) from now on."""
+        self.warehouse.__dict__["mrt_employee_360"] = profile
+        self.__dict__.pop("labelled", None)
+        self.__dict__.pop("frame", None)
+
     def use_frame(self, frame: DataFrame) -> None:
         """Use a stored copy of :attr:`frame` (same columns) from now on."""
         self.__dict__["frame"] = frame
