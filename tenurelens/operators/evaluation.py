@@ -209,8 +209,8 @@ def roc_curve(scored: DataFrame, score: str = "turnover_probability", actual: st
     n_total = totals.select("N").scalar()
     kept = linked.where(keep).select(
         F.col("score").cast("double").alias("threshold"),
-        (F.col("fp") / n_total).cast("double").alias("fpr"),
-        (F.col("tp") / p_total).cast("double").alias("tpr"),
+        F.try_divide(F.col("fp").cast("double"), n_total).alias("fpr"),
+        F.try_divide(F.col("tp").cast("double"), p_total).alias("tpr"),
     )
     start = totals.select(
         F.lit(float("inf")).alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")

@@ -58,7 +58,10 @@ def test_auc_and_curve_match_brute_force_with_ties(spark):
 
 
 def test_auc_is_null_with_one_class(spark):
-    assert evaluation.roc_auc(_scored(spark, [(0.2, 1), (0.4, 1)])).first()["roc_auc"] is None
+    one_class = _scored(spark, [(0.2, 1), (0.4, 1)])
+    assert evaluation.roc_auc(one_class).first()["roc_auc"] is None
+    curve = sorted(tuple(r) for r in evaluation.roc_curve(one_class).collect())
+    assert [r[1] for r in curve] == [None, None, 0.0] and [r[2] for r in curve] == [1.0, 0.5, 0.0]
 
 
 def test_prefix_sums_match_python(spark):
