@@ -269,7 +269,9 @@ def cohort_detail(profile: DataFrame) -> DataFrame:
 
 
 def cohort_yearly(detail: DataFrame) -> DataFrame:
-    """Per hire year and employee type, over the detailed cohorts: summed
+    """The yearly summary computed from a stored detailed cohort table.
+
+    Per hire year and employee type, over the detailed cohorts: summed
     counts, a recomputed turnover %, and headcount-weighted means of the
     detailed cohorts' rounded means, rounded again. A cohort whose mean is
     NULL adds nothing to the numerator but still counts in the denominator.

@@ -229,7 +229,7 @@ def coefficient_table(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_
 def odds_ratios(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     study = TurnoverStudy(spark, data_dir, as_of)
     fits = [study.fit(modeling.TENURE_ONLY), study.fit(modeling.FULL_MODEL)]
-    return modeling.odds_ratios(modeling.coefficient_table(spark, fits))
+    return modeling.rank_predictors(modeling.odds_ratios(modeling.coefficient_table(spark, fits)))
 
 
 def tenure_effect(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:

@@ -195,3 +195,27 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
         assert snapshot() == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_yearly_rows_match_the_two_step_computation(spark, sf001):
+    from tenurelens.plans.datasets import Warehouse
+    from tests.compare import assert_same_rows
+
+    profile = Warehouse(spark, sf001).mrt_employee_360
+    stacked = marts.mrt_cohort_analysis(profile)
+    yearly = stacked.where(F.col("analysis_level") == "yearly_summary").collect()
+    two_step = marts.cohort_yearly(marts.cohort_detail(profile)).select(*marts.COHORT_COLUMNS).collect()
+    assert_same_rows(yearly, two_step, "yearly")
+    detail = stacked.where(F.col("analysis_level") == "detailed").collect()
+    assert_same_rows(detail, marts.cohort_detail(profile).select(*marts.COHORT_COLUMNS).collect(), "detailed")
+
+
+def test_column_list_date_cleaners(spark):
+    from tenurelens.functions import dates
+
+    df = spark.createDataFrame([("5-Sep-19", "07-10-1969", "31-Feb-20")], "a string, b string, c string")
+    short = dates.clean_short_dates(df, ["a"]).first()
+    assert short["a"] == dt.date(2019, 9, 5) and short["b"] == "07-10-1969"
+    assert dates.clean_numeric_dates(df, ["b"]).first()["b"] == dt.date(1969, 10, 7)
+    lenient = dates.coerce_dates(df, {"a": "short", "c": "short", "missing": "short"}).first()
+    assert lenient["a"] == dt.date(2019, 9, 5) and lenient["c"] is None
