@@ -10,6 +10,7 @@ uses only lines that identify an employee.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -43,15 +44,20 @@ class TurnoverStudy:
             self._fits[name] = modeling.fit_logit(self.labelled, features, name)
         return self._fits[name]
 
-    def candidate_fits(self) -> list[modeling.LogitFit]:
-        """The three nested fits; their inputs share one cached projection."""
+    def candidate_fits(self, parallelism: int = 3) -> list[modeling.LogitFit]:
+        """The three nested fits. Their inputs share one cached projection,
+        and they are submitted concurrently, as Spark ML's model selection
+        does: each fit is a chain of small jobs, so together they keep the
+        cluster busier than one after another."""
         missing = [m for m in modeling.CANDIDATE_MODELS if m[0] not in self._fits]
         if missing:
             columns = sorted({f for _, features in missing for f in features})
             base = self.labelled.select(modeling.LABEL, *columns).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                for name, features in missing:
-                    self._fits[name] = modeling.fit_logit(base, features, name)
+                with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                    futures = {name: pool.submit(modeling.fit_logit, base, features, name) for name, features in missing}
+                    for name, future in futures.items():
+                        self._fits[name] = future.result()
             finally:
                 base.unpersist()
         return [self._fits[name] for name, _ in modeling.CANDIDATE_MODELS]
