@@ -13,6 +13,7 @@ AUC measures how well tenure separates leavers, not forecasting skill.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +27,13 @@ from tenurelens.sources import sinks
 PREDICTIONS = "ml_turnover_predictions"
 
 
-def save_model_run(fit: modeling.LogitFit, tables: dict[str, DataFrame], target_dir: str) -> None:
-    """Keep a reloadable fitted model and its metric tables."""
+def save_model_run(fit: modeling.LogitFit, tables: dict[str, DataFrame], target_dir: str, parallelism: int = 4) -> None:
+    """Keep a reloadable fitted model and its metric tables. The tables are
+    small and independent, so their writes are submitted concurrently."""
     fit.model.write().overwrite().save(f"{target_dir}/model")
-    for name, df in tables.items():
-        sinks.publish_mart(df, target_dir, name)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for future in [pool.submit(sinks.publish_mart, df, target_dir, name) for name, df in tables.items()]:
+            future.result()
 
 
 def predict_turnover_run(
