@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +71,7 @@ def warehouse_refresh(
     source_dir: str,
     warehouse_dir: str | None = None,
     as_of: dt.date | str = DEFAULT_AS_OF,
+    parallelism: int = 4,
 ) -> DataFrame:
     """The nightly build. Returns (dataset, row_count) for every step's
     dataset: the load (one row per raw table), each staged, intermediate
@@ -87,11 +89,15 @@ def warehouse_refresh(
     counts = [("seed_raw_tables", len(loaded))]
 
     w = Warehouse(spark, raw_dir, as_of)
-    for name in Warehouse.STAGED + Warehouse.INTERMEDIATE:
-        df = sinks.publish_view(w.dataset(name), name)
-        counts.append((name, df.count()))
-    for name in Warehouse.MARTS:
-        counts.append((name, sinks.publish_mart(w.dataset(name), target, name)))
+    views = {name: sinks.publish_view(w.dataset(name), name) for name in Warehouse.STAGED + Warehouse.INTERMEDIATE}
+    marts = {name: w.dataset(name) for name in Warehouse.MARTS}
+    # The datasets are independent: count the views and write the marts as
+    # concurrent jobs, then report them in the build's order.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        view_counts = {name: pool.submit(df.count) for name, df in views.items()}
+        mart_counts = {name: pool.submit(sinks.publish_mart, df, target, name) for name, df in marts.items()}
+        counts += [(name, f.result()) for name, f in view_counts.items()]
+        counts += [(name, f.result()) for name, f in mart_counts.items()]
 
     report = quality.data_quality_report(spark, raw.read_exports(spark, raw_dir))
     counts.append(("data_quality_report", sinks.publish_mart(report, target, "data_quality_report")))
