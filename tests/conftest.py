@@ -17,6 +17,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
+        .config("spark.sql.warehouse.dir", os.path.join(work, "warehouse"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

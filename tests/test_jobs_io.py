@@ -68,3 +68,13 @@ def test_csv_exports_read_like_parquet(spark, sf0001, scratch):
         assert a == b
     inferred = raw.ingest_inferred(spark, scratch, schemas.EMPLOYEES)
     assert dict(inferred.dtypes)["start_date"] == "date"
+
+
+def test_catalog_tables_round_trip(spark):
+    assert sinks.publish_catalog_table(spark.range(4), "tenurelens_round_trip") == 4
+    assert sinks.publish_catalog_table(spark.range(2), "tenurelens_round_trip") == 2
+    back = sinks.read_catalog_table(spark, "tenurelens_round_trip", {"id": "int"})
+    assert back.count() == 2 and dict(back.dtypes)["id"] == "int"
+    with pytest.raises(Exception):
+        sinks.publish_catalog_table(spark.range(1), "tenurelens_round_trip", mode="errorifexists")
+    spark.sql("DROP TABLE tenurelens_round_trip")
