@@ -66,9 +66,10 @@ def build_session(master: str | None = None, app_name: str = "tenurelens", **con
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
-    It is the folder named by ``spark.checkpoint.dir``. Only when the session
-    names none (a local or test session) is a fresh local folder created and
-    registered as the checkpoint directory.
+    It is the folder named by ``spark.checkpoint.dir``. Only a local session
+    that names none (a laptop or test session) gets a fresh local folder,
+    registered as its checkpoint directory; a cluster session without one is
+    an error, because a machine-local folder is not visible to executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -78,6 +79,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="tenurelens-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
