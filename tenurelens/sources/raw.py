@@ -8,7 +8,6 @@ depend on inference and column pruning and filter pushdown reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenurelens import schemas
 from tenurelens.functions import dates
