@@ -189,7 +189,8 @@ def roc_curve(scored: DataFrame, score: str = "turnover_probability", actual: st
     a first point at threshold +Infinity."""
     hist = checkpointed(score_histogram(scored, score, actual).withColumn("one", F.lit(1)))
     ordered = prefix_sums(hist, "score", ["pos", "neg", "one"], descending=True)
-    totals = hist.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("K"))
+    totals = hist.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("K")).first()
+    p_total, n_total, k_total = (F.lit(int(totals[c] or 0)).cast("double") for c in ("P", "N", "K"))
     pts = ordered.select(
         "score", "pos", "neg", F.col("one_before").alias("idx"),
         (F.col("pos_before") + F.col("pos")).alias("tp"),
@@ -197,7 +198,6 @@ def roc_curve(scored: DataFrame, score: str = "turnover_probability", actual: st
     )
     nxt = pts.select((F.col("idx") - 1).alias("idx"), F.col("pos").alias("next_pos"), F.col("neg").alias("next_neg"))
     linked = pts.join(nxt, "idx", "left")
-    k_total = totals.select("K").scalar()
     keep = (
         (F.col("idx") == 0)
         | F.col("next_pos").isNull()
@@ -205,16 +205,12 @@ def roc_curve(scored: DataFrame, score: str = "turnover_probability", actual: st
         | (F.col("pos") != F.col("next_pos"))
         | (F.col("neg") != F.col("next_neg"))
     )
-    p_total = totals.select("P").scalar()
-    n_total = totals.select("N").scalar()
     kept = linked.where(keep).select(
         F.col("score").cast("double").alias("threshold"),
         F.try_divide(F.col("fp").cast("double"), n_total).alias("fpr"),
         F.try_divide(F.col("tp").cast("double"), p_total).alias("tpr"),
     )
-    start = totals.select(
-        F.lit(float("inf")).alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")
-    )
+    start = scored.sparkSession.createDataFrame([(float("inf"), 0.0, 0.0)], "threshold double, fpr double, tpr double")
     return start.unionByName(kept)
 
 
