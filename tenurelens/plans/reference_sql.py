@@ -408,6 +408,56 @@ SELECT CAST(year(survey_date) AS INTEGER) AS survey_year, CAST(quarter(survey_da
 FROM s GROUP BY ALL
 """
 
+# A streaming summary, once every line has arrived, equals its batch summary.
+STREAM_LATEST_SURVEY_SQL = f"""
+WITH e AS ({INT_ENGAGEMENT_METRICS_SQL})
+SELECT employee_id, survey_date, engagement_score, satisfaction_score, work_life_balance_score,
+       engagement_risk_score, engagement_risk_level
+FROM e
+"""
+
+STREAM_TRAINING_SUMMARY_SQL = f"""
+WITH t AS ({INT_TRAINING_SUMMARY_SQL})
+SELECT employee_id, total_trainings, total_training_days, total_training_cost, successful_trainings,
+       most_recent_training_date
+FROM t
+"""
+
+STREAM_FUNNEL_COUNTS_SQL = f"""
+WITH f AS ({MRT_RECRUITMENT_FUNNEL_SQL})
+SELECT job_title, education_level, application_year, application_quarter, total_applicants, in_review_count,
+       interviewing_count, offered_count, rejected_count
+FROM f
+"""
+
+# Columns of the employee profile with their types, in order.
+PROFILE_COLUMN_TYPES = (
+    ("employee_id", "bigint"), ("first_name", "string"), ("last_name", "string"), ("email", "string"),
+    ("job_title", "string"), ("business_unit", "string"), ("department_type", "string"), ("division", "string"),
+    ("state", "string"), ("supervisor_name", "string"), ("employee_status", "string"), ("employee_type", "string"),
+    ("pay_zone", "string"), ("classification_type", "string"), ("termination_type", "string"),
+    ("termination_description", "string"), ("performance_score", "string"), ("current_rating", "int"),
+    ("gender", "string"), ("race_ethnicity", "string"), ("marital_status", "string"), ("age", "int"),
+    ("start_date", "date"), ("tenure_days", "int"), ("tenure_years", "int"), ("tenure_bucket", "string"),
+    ("is_turnover", "boolean"), ("hire_year", "int"), ("hire_quarter", "int"), ("performance_score_numeric", "int"),
+    ("is_high_performer", "int"), ("is_low_performer", "int"), ("engagement_score", "int"),
+    ("satisfaction_score", "int"), ("work_life_balance_score", "int"), ("overall_wellbeing_score", "double"),
+    ("engagement_level", "string"), ("satisfaction_level", "string"), ("work_life_balance_level", "string"),
+    ("engagement_risk_score", "int"), ("engagement_risk_level", "string"), ("total_trainings", "bigint"),
+    ("total_training_days", "bigint"), ("total_training_cost", "decimal(28,2)"), ("training_success_rate", "double"),
+    ("technical_trainings", "bigint"), ("leadership_trainings", "bigint"), ("days_since_last_training", "int"),
+)
+
+COLUMN_COMPLETENESS_SQL = (
+    f"WITH p AS ({MRT_EMPLOYEE_360_SQL}), c AS (SELECT "
+    + ", ".join(f"count({c}) AS {c}" for c, _ in PROFILE_COLUMN_TYPES)
+    + " FROM p), u AS (UNPIVOT c ON COLUMNS(*) INTO NAME column_name VALUE non_null), "
+    + "t(column_name, data_type) AS (VALUES "
+    + ", ".join(f"('{c}', '{t}')" for c, t in PROFILE_COLUMN_TYPES)
+    + ") SELECT t.column_name, t.data_type, CAST(u.non_null AS BIGINT) AS non_null "
+    + "FROM t JOIN u ON t.column_name = u.column_name"
+)
+
 _NOT_NULL = {
     "raw_employee_data": ("emp_id", ["emp_id", "first_name", "last_name", "start_date"]),
     "raw_employee_engagement_survey_data": (
@@ -517,4 +567,8 @@ BY_QUERY = {
     "turnover_by_training_band": TURNOVER_BY_TRAINING_BAND_SQL,
     "engagement_performance_correlation": ENGAGEMENT_PERFORMANCE_CORRELATION_SQL,
     "engagement_trend_by_quarter": ENGAGEMENT_TREND_BY_QUARTER_SQL,
+    "stream_latest_survey": STREAM_LATEST_SURVEY_SQL,
+    "stream_training_summary": STREAM_TRAINING_SUMMARY_SQL,
+    "stream_funnel_counts": STREAM_FUNNEL_COUNTS_SQL,
+    "column_completeness": COLUMN_COMPLETENESS_SQL,
 }
