@@ -458,6 +458,55 @@ COLUMN_COMPLETENESS_SQL = (
     + "FROM t JOIN u ON t.column_name = u.column_name"
 )
 
+_RAW = ("raw_employee_data", "raw_employee_engagement_survey_data", "raw_training_and_development_data", "raw_recruitment_data")
+
+# Both loaders write every line of every export (into a fresh folder).
+SEED_RAW_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in _RAW
+)
+INGEST_NEW_TABLES_SQL = SEED_RAW_TABLES_SQL
+
+
+def _count(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS dataset, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+
+
+WAREHOUSE_REFRESH_SQL = " UNION ALL ".join(
+    ["SELECT 'seed_raw_tables' AS dataset, CAST(4 AS BIGINT) AS row_count"]
+    + [
+        _count(n, q)
+        for n, q in (
+            ("stg_employees", STG_EMPLOYEES_SQL),
+            ("stg_engagement", STG_ENGAGEMENT_SQL),
+            ("stg_training", STG_TRAINING_SQL),
+            ("stg_recruitment", STG_RECRUITMENT_SQL),
+            ("int_employee_metrics", INT_EMPLOYEE_METRICS_SQL),
+            ("int_engagement_metrics", INT_ENGAGEMENT_METRICS_SQL),
+            ("int_training_summary", INT_TRAINING_SUMMARY_SQL),
+            ("mrt_employee_360", STG_EMPLOYEES_SQL),
+            ("mrt_turnover_analysis", STG_EMPLOYEES_SQL),
+            ("mrt_recruitment_funnel", MRT_RECRUITMENT_FUNNEL_SQL),
+            ("mrt_cohort_analysis", MRT_COHORT_ANALYSIS_SQL),
+        )
+    ]
+    + [
+        "SELECT 'data_quality_report', CAST(34 AS BIGINT)",
+        "SELECT 'predict_turnover_run', CAST(count(*) AS BIGINT) FROM raw_employee_data WHERE emp_id IS NOT NULL",
+    ]
+)
+
+# The preview shows the first 50 profile lines by employee id (missing ids
+# last), then by the shown columns.
+PREVIEW_PROFILE_ROWS_SQL = f"""
+WITH p AS ({STG_EMPLOYEES_SQL})
+SELECT employee_id, first_name, last_name, department_type, tenure_days, tenure_years, is_turnover
+FROM p
+ORDER BY employee_id ASC NULLS LAST, first_name ASC NULLS FIRST, last_name ASC NULLS FIRST,
+         department_type ASC NULLS FIRST, tenure_days ASC NULLS FIRST, tenure_years ASC NULLS FIRST,
+         is_turnover ASC NULLS FIRST
+LIMIT 50
+"""
+
 _NOT_NULL = {
     "raw_employee_data": ("emp_id", ["emp_id", "first_name", "last_name", "start_date"]),
     "raw_employee_engagement_survey_data": (
@@ -571,4 +620,8 @@ BY_QUERY = {
     "stream_training_summary": STREAM_TRAINING_SUMMARY_SQL,
     "stream_funnel_counts": STREAM_FUNNEL_COUNTS_SQL,
     "column_completeness": COLUMN_COMPLETENESS_SQL,
+    "seed_raw_tables": SEED_RAW_TABLES_SQL,
+    "ingest_new_tables": INGEST_NEW_TABLES_SQL,
+    "warehouse_refresh": WAREHOUSE_REFRESH_SQL,
+    "preview_profile_rows": PREVIEW_PROFILE_ROWS_SQL,
 }
