@@ -507,6 +507,156 @@ ORDER BY employee_id ASC NULLS LAST, first_name ASC NULLS FIRST, last_name ASC N
 LIMIT 50
 """
 
+def _tenure_fit(where: str = "") -> str:
+    """CTEs ``s`` (staged employees), ``d`` (rows per tenure and outcome) and
+    ``fit`` (intercept b0, slope b1): the unpenalised logistic regression of
+    turnover on tenure_days, by 40 Newton steps from zero."""
+    cond = "tenure_days IS NOT NULL" + (f" AND {where}" if where else "")
+    return f"""
+WITH RECURSIVE s AS ({STG_EMPLOYEES_SQL}),
+d AS (SELECT CAST(tenure_days AS DOUBLE) AS x, CASE WHEN is_turnover THEN 1.0 ELSE 0.0 END AS y, count(*) AS w
+      FROM s WHERE {cond} GROUP BY ALL),
+newton(it, b0, b1) AS (
+  SELECT 0, 0.0::DOUBLE, 0.0::DOUBLE
+  UNION ALL
+  SELECT it + 1, b0 + (h11 * g0 - h01 * g1) / (h00 * h11 - h01 * h01), b1 + (h00 * g1 - h01 * g0) / (h00 * h11 - h01 * h01)
+  FROM (
+    SELECT it, b0, b1, sum(w * (y - p)) AS g0, sum(w * x * (y - p)) AS g1, sum(w * p * (1 - p)) AS h00,
+           sum(w * x * p * (1 - p)) AS h01, sum(w * x * x * p * (1 - p)) AS h11
+    FROM (SELECT it, b0, b1, x, y, w, 1 / (1 + exp(-(b0 + b1 * x))) AS p FROM newton, d)
+    GROUP BY it, b0, b1
+  ) WHERE it < 40
+),
+fit AS (SELECT b0, b1 FROM newton WHERE it = 40)"""
+
+
+_SCORED = f"""{_tenure_fit()},
+sc AS (
+  SELECT s.*, 1 / (1 + exp(-(fit.b0 + fit.b1 * s.tenure_days))) AS p,
+         CASE WHEN s.is_turnover THEN 1 ELSE 0 END AS actual
+  FROM s, fit
+),
+scored AS (SELECT *, CASE WHEN p > 0.5 THEN 1 ELSE 0 END AS predicted FROM sc)"""
+
+FIT_TENURE_MODEL_SQL = f"""{_tenure_fit()}
+SELECT 'Intercept' AS term, b0 AS coefficient FROM fit UNION ALL SELECT 'tenure_days', b1 FROM fit
+"""
+
+TENURE_EFFECT_SQL = f"""{_tenure_fit()}
+SELECT CAST(d AS INTEGER) AS days, exp(b1 * d) AS odds_multiplier, 100 * (1 - exp(b1 * d)) AS percent_decrease
+FROM fit, (VALUES (1), (30)) v(d)
+"""
+
+SCORE_TURNOVER_SQL = f"""{_SCORED}
+SELECT employee_id, tenure_days, is_turnover, p AS turnover_probability, predicted AS predicted_turnover FROM scored
+"""
+
+_RISK_CAT = "CASE WHEN p >= 0.7 THEN 'High Risk' WHEN p >= 0.3 THEN 'Medium Risk' ELSE 'Low Risk' END"
+
+RISK_CATEGORY_SQL = f"""{_SCORED}
+SELECT employee_id, p AS turnover_probability, {_RISK_CAT} AS risk_cat FROM scored
+"""
+
+CURRENT_RISK_MIX_SQL = f"""{_SCORED},
+g AS (SELECT {_RISK_CAT} AS risk_cat, count(*) AS n FROM scored WHERE NOT is_turnover GROUP BY 1)
+SELECT risk_cat, {_half_even('100 * n', '(SELECT sum(n) FROM g)', 10)} AS percentage FROM g
+"""
+
+HIGH_RISK_CURRENT_EMPLOYEES_SQL = f"""{_SCORED}
+SELECT employee_id, department_type, supervisor_name, tenure_days, p AS turnover_probability
+FROM scored WHERE NOT is_turnover AND p >= 0.7
+"""
+
+CONFUSION_MATRIX_SQL = f"""{_SCORED}
+SELECT a AS actual, b AS predicted, CAST((SELECT count(*) FROM scored WHERE actual = a AND predicted = b) AS BIGINT) AS n
+FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) v(a, b)
+"""
+
+MODEL_ACCURACY_SQL = f"""{_SCORED}
+SELECT CAST(count(*) AS BIGINT) AS n, CAST(count(*) FILTER (WHERE actual = predicted) AS DOUBLE) / count(*) AS accuracy
+FROM scored
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""{_SCORED},
+c AS (
+  SELECT count(*) FILTER (WHERE actual = 0 AND predicted = 0) AS n00, count(*) FILTER (WHERE actual = 0 AND predicted = 1) AS n01,
+         count(*) FILTER (WHERE actual = 1 AND predicted = 0) AS n10, count(*) FILTER (WHERE actual = 1 AND predicted = 1) AS n11
+  FROM scored
+),
+k AS (
+  SELECT '0' AS label, CASE WHEN n00 + n10 > 0 THEN n00 / (n00 + n10) ELSE 0 END AS pr,
+         CASE WHEN n00 + n01 > 0 THEN n00 / (n00 + n01) ELSE 0 END AS re, n00 + n01 AS support FROM c
+  UNION ALL
+  SELECT '1', CASE WHEN n11 + n01 > 0 THEN n11 / (n11 + n01) ELSE 0 END,
+         CASE WHEN n11 + n10 > 0 THEN n11 / (n11 + n10) ELSE 0 END, n11 + n10 FROM c
+),
+f AS (SELECT *, CASE WHEN pr + re > 0 THEN 2 * pr * re / (pr + re) ELSE 0 END AS f1 FROM k)
+SELECT label, CAST(pr AS DOUBLE) AS precision, CAST(re AS DOUBLE) AS recall, CAST(f1 AS DOUBLE) AS f1_score,
+       CAST(support AS BIGINT) AS support FROM f
+UNION ALL
+SELECT 'macro avg', avg(pr), avg(re), avg(f1), CAST(sum(support) AS BIGINT) FROM f
+UNION ALL
+SELECT 'weighted avg', sum(pr * support) / sum(support), sum(re * support) / sum(support),
+       sum(f1 * support) / sum(support), CAST(sum(support) AS BIGINT) FROM f
+"""
+
+_HIST = f"""{_SCORED},
+h AS (SELECT p, count(*) FILTER (WHERE actual = 1) AS pos, count(*) FILTER (WHERE actual = 0) AS neg
+      FROM scored WHERE p IS NOT NULL GROUP BY p)"""
+
+ROC_AUC_SQL = f"""{_HIST},
+r AS (SELECT *, coalesce(sum(neg) OVER (ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM h)
+SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN CAST(sum(pos * (below + 0.5 * neg)) AS DOUBLE) / (sum(pos) * sum(neg)) END AS roc_auc
+FROM r
+"""
+
+ROC_CURVE_SQL = f"""{_HIST},
+r AS (
+  SELECT p, pos, neg, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+         row_number() OVER (ORDER BY p DESC) AS i, count(*) OVER () AS k,
+         lead(pos) OVER (ORDER BY p DESC) AS next_pos, lead(neg) OVER (ORDER BY p DESC) AS next_neg
+  FROM h WINDOW w AS (ORDER BY p DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT CAST('inf' AS DOUBLE) AS threshold, 0.0::DOUBLE AS fpr, 0.0::DOUBLE AS tpr
+UNION ALL
+SELECT p, CAST(fp AS DOUBLE) / (SELECT sum(neg) FROM h), CAST(tp AS DOUBLE) / (SELECT sum(pos) FROM h)
+FROM r WHERE i = 1 OR i = k OR pos <> next_pos OR neg <> next_neg
+"""
+
+RISK_BY_TENURE_SQL = f"""{_SCORED}
+SELECT tenure_days, is_turnover, avg(p) AS turnover_probability, CAST(count(*) AS BIGINT) AS n FROM scored GROUP BY ALL
+"""
+
+DESCRIBE_PREDICTED_PROBABILITY_SQL = f"""{_SCORED}
+SELECT 'turnover_probability' AS column_name, CAST(count(p) AS BIGINT) AS n, avg(p) AS mean, stddev_samp(p) AS std,
+       min(p) AS min, quantile_cont(p, 0.25) AS q25, quantile_cont(p, 0.5) AS q50, quantile_cont(p, 0.75) AS q75,
+       max(p) AS max
+FROM scored
+"""
+
+_RISK_LEVEL = (
+    "CASE WHEN p > 0 AND p <= 0.3 THEN 'Low Risk' WHEN p > 0.3 AND p <= 0.7 THEN 'Medium Risk' "
+    "WHEN p > 0.7 AND p <= 1 THEN 'High Risk' END"
+)
+
+_PRODUCTION = f"""{_tenure_fit("employee_id IS NOT NULL")},
+prod AS (
+  SELECT s.*, 1 / (1 + exp(-(fit.b0 + fit.b1 * s.tenure_days))) AS p FROM s, fit WHERE s.employee_id IS NOT NULL
+)"""
+
+PREDICT_TURNOVER_RUN_SQL = f"""{_PRODUCTION}
+SELECT employee_id, p AS turnover_probability, {_RISK_LEVEL} AS risk_level FROM prod
+"""
+
+RISK_BY_DEPARTMENT_SQL = f"""{_PRODUCTION}
+SELECT department_type, CAST(count(*) AS BIGINT) AS current_headcount,
+       CAST(count(*) FILTER (WHERE p > 0.7 AND p <= 1) AS BIGINT) AS high_risk,
+       CAST(count(*) FILTER (WHERE p > 0.7 AND p <= 1) AS DOUBLE) / count(*) AS high_risk_share,
+       avg(p) AS mean_probability
+FROM prod WHERE NOT is_turnover GROUP BY department_type
+"""
+
 _NOT_NULL = {
     "raw_employee_data": ("emp_id", ["emp_id", "first_name", "last_name", "start_date"]),
     "raw_employee_engagement_survey_data": (
@@ -624,4 +774,19 @@ BY_QUERY = {
     "ingest_new_tables": INGEST_NEW_TABLES_SQL,
     "warehouse_refresh": WAREHOUSE_REFRESH_SQL,
     "preview_profile_rows": PREVIEW_PROFILE_ROWS_SQL,
+    "fit_tenure_model": FIT_TENURE_MODEL_SQL,
+    "tenure_effect": TENURE_EFFECT_SQL,
+    "score_turnover": SCORE_TURNOVER_SQL,
+    "risk_category": RISK_CATEGORY_SQL,
+    "current_risk_mix": CURRENT_RISK_MIX_SQL,
+    "high_risk_current_employees": HIGH_RISK_CURRENT_EMPLOYEES_SQL,
+    "confusion_matrix": CONFUSION_MATRIX_SQL,
+    "model_accuracy": MODEL_ACCURACY_SQL,
+    "classification_report": CLASSIFICATION_REPORT_SQL,
+    "roc_auc": ROC_AUC_SQL,
+    "roc_curve": ROC_CURVE_SQL,
+    "risk_by_tenure": RISK_BY_TENURE_SQL,
+    "describe_predicted_probability": DESCRIBE_PREDICTED_PROBABILITY_SQL,
+    "predict_turnover_run": PREDICT_TURNOVER_RUN_SQL,
+    "risk_by_department": RISK_BY_DEPARTMENT_SQL,
 }

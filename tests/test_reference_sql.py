@@ -7,11 +7,11 @@ import duckdb
 import pytest
 
 from tenurelens import schemas
-from tenurelens.plans import jobs, reference_sql, refresh
+from tenurelens.plans import jobs, prediction, reference_sql, refresh
 from tests.compare import assert_same_rows
 
 JOBS = {
-    name: getattr(refresh, name) if hasattr(refresh, name) and not hasattr(jobs, name) else getattr(jobs, name)
+    name: next(getattr(m, name) for m in (jobs, refresh, prediction) if hasattr(m, name))
     for name in reference_sql.BY_QUERY
 }
 
