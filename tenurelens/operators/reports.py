@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenurelens.functions import rounding
 from tenurelens.operators import modeling
 from tenurelens.operators.marts import left_join_on_employee
 from tenurelens.operators.profiling import turnover_rate_by
@@ -218,3 +219,14 @@ def engagement_trend_by_quarter(surveys: DataFrame) -> DataFrame:
         F.avg("work_life_balance_score").alias("avg_work_life_balance_score"),
         F.avg("overall_wellbeing_score").alias("avg_wellbeing_score"),
     )
+
+
+def turnover_by_tenure_and_type(profile: DataFrame) -> DataFrame:
+    """Headcount, leavers and turnover % (2 places, halves to even) per tenure
+    bucket and employee type (exact text; lines without a type left out)."""
+    grouped = (
+        profile.where(F.col("employee_type").isNotNull())
+        .groupBy("tenure_bucket", "employee_type")
+        .agg(F.count(F.lit(1)).alias("headcount"), _count_where(F.col("is_turnover")).alias("leavers"))
+    )
+    return grouped.withColumn("turnover_rate", rounding.ratio_half_even("leavers", "headcount", 2, 100))

@@ -234,6 +234,11 @@ def turnover_by_training_band(spark: SparkSession, data_dir: str, as_of: AsOf =
     return reports.turnover_by_training_band(w.int_employee_metrics, w.stg_training)
 
 
+def turnover_by_tenure_and_type(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Headcount, leavers and turnover rate per tenure bucket and employee type."""
+    return reports.turnover_by_tenure_and_type(_profile(spark, data_dir, as_of))
+
+
 def engagement_performance_correlation(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Correlation of each latest-survey score with each performance measure."""
     return reports.engagement_performance_correlation(_profile(spark, data_dir, as_of))

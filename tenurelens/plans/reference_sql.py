@@ -390,6 +390,14 @@ SELECT training_band, CAST(count(*) AS BIGINT) AS headcount,
 FROM p GROUP BY training_band
 """
 
+TURNOVER_BY_TENURE_AND_TYPE_SQL = f"""
+WITH p AS ({STG_EMPLOYEES_SQL})
+SELECT tenure_bucket, employee_type, CAST(count(*) AS BIGINT) AS headcount,
+       CAST(count(*) FILTER (WHERE is_turnover) AS BIGINT) AS leavers,
+       {_half_even('100 * count(*) FILTER (WHERE is_turnover)', 'count(*)', 100)} AS turnover_rate
+FROM p WHERE employee_type IS NOT NULL GROUP BY tenure_bucket, employee_type
+"""
+
 ENGAGEMENT_PERFORMANCE_CORRELATION_SQL = f"""
 WITH p AS ({MRT_EMPLOYEE_360_SQL}), s AS (SELECT * FROM p WHERE engagement_level <> 'Unknown')
 """ + " UNION ALL ".join(
@@ -764,6 +772,7 @@ BY_QUERY = {
     "funnel_by_period": FUNNEL_BY_PERIOD_SQL,
     "headcount_flow_by_quarter": HEADCOUNT_FLOW_BY_QUARTER_SQL,
     "turnover_by_training_band": TURNOVER_BY_TRAINING_BAND_SQL,
+    "turnover_by_tenure_and_type": TURNOVER_BY_TENURE_AND_TYPE_SQL,
     "engagement_performance_correlation": ENGAGEMENT_PERFORMANCE_CORRELATION_SQL,
     "engagement_trend_by_quarter": ENGAGEMENT_TREND_BY_QUARTER_SQL,
     "stream_latest_survey": STREAM_LATEST_SURVEY_SQL,
