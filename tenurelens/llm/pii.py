@@ -78,8 +78,8 @@ def labelled_values(text: str) -> Iterator[tuple[str, str, int, int, bool]]:
         label = LABEL.search(text[max(0, m.start() - 48) : m.start()])
         if label:
             start = m.start(1)
-            # A phone or card number may go on past a blank.
-            seed = any(a < start + len(value) - m.start() and b > start - m.start() for _, a, b in base_spans(text[m.start() : start + 80]))
+            # Nothing in fixed patterns reaches back past the label's sign, but numbers may go on past a blank.
+            seed = any(a < len(value) for _, a, b in base_spans(text[start : start + 400]))
             yield label[1].lower(), value, start, start + len(value), seed
 
 
@@ -142,11 +142,10 @@ def find_personal_data(docs: DataFrame, **graph) -> DataFrame:
     if found.count() <= BROADCAST_ROWS:
         found = F.broadcast(found)
     spans = free_name(docs, "spans")
-    clear = "filter(_more, m -> not exists(_base, b -> b.start < m.end and b.end > m.start))"
     return (
         docs.withColumn("_base", F.pandas_udf(_base, SPANS)("text"))
         .join(found, docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_text"]), "left")
-        .withColumn(spans, F.when(F.col("_more").isNull(), F.col("_base")).otherwise(F.concat("_base", F.expr(clear))))
+        .withColumn(spans, F.coalesce(F.concat("_base", "_more"), F.col("_base")))
         .select(*[docs[f"`{c}`"] for c in docs.columns], spans)
     )
 
