@@ -20,9 +20,11 @@ from tokenizers import Tokenizer
 CHUNK = re.compile(r"[^ \t\n\r]+")
 #: Chunks cut further between words and ASCII punctuation, for fewer different ones.
 SPLIT_CHUNK = re.compile(r"[^ \t\n\r!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+")
-#: Where that cut could change tokens: contractions, control characters, the dotted I, special tokens, and
-#: punctuation beside other symbols or combining marks.
-UNSAFE = re.compile(r"['İ\x00-\x08\x0b\x0c\x0e-\x1f\x7f]|<\||[!-/:-@\[-`{-~][^\x00-\x7f\w]|[^\x00-\x7f\w][!-/:-@\[-`{-~]")
+#: Where that cut or lower-casing could change tokens: contractions, control characters, the dotted I, the capital
+#: sigma, special tokens, and punctuation beside other symbols or combining marks.
+UNSAFE = re.compile(r"['İΣ\x00-\x08\x0b\x0c\x0e-\x1f\x7f]|<\||[!-/:-@\[-`{-~][^\x00-\x7f\w]|[^\x00-\x7f\w][!-/:-@\[-`{-~]")
+#: Texts without any of these have no such place; most are cleared by this faster search.
+SUSPECT = re.compile(r"['İΣ<\x00-\x08\x0b\x0c\x0e-\x1f\x7f]|[^\x00-\x7f\w]")
 CACHED_CHUNKS = 1_000_000
 PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -30,8 +32,8 @@ PIECES = "start long, length long, doc_tokens long, sequence_id long, offset lon
 class ChunkTokenizer:
     """Token ids of texts, remembered per blank-separated chunk.
 
-    Right for tokenizers that drop white space and join neither it nor
-    punctuation with the words beside it. The memory is emptied when it holds ``CACHED_CHUNKS`` chunks.
+    Right for tokenizers that ignore case, drop white space and join
+    neither it nor punctuation with the words beside it. The memory is emptied when it holds ``CACHED_CHUNKS`` chunks.
     """
 
     def __init__(self, definition: str):
@@ -41,7 +43,10 @@ class ChunkTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [(CHUNK if UNSAFE.search(text) else SPLIT_CHUNK).findall(text) for text in texts]
+        split = [
+            CHUNK.findall(text) if SUSPECT.search(text) and UNSAFE.search(text) else SPLIT_CHUNK.findall(text.lower())
+            for text in texts
+        ]
         known = self.known
         if len(known) > CACHED_CHUNKS:
             known.clear()
@@ -101,9 +106,10 @@ def fill_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
     windows = max(1, -(-int(sizes.sum()) // capacity))
     while True:
         found = difference(sizes, windows)
-        if np.bincount(found, weights=sizes).max() <= capacity:
+        over = int(np.bincount(found, weights=sizes).max()) - capacity
+        if over <= 0:
             return found
-        windows += 1
+        windows += -(-windows * over // capacity)
 
 
 def cut(tokens: int, capacity: int, longest: int) -> list[tuple[int, int]]:
