@@ -103,7 +103,8 @@ def components(links: DataFrame) -> DataFrame:
     edges = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     state = None
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), turned)))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = edges.groupBy("a").agg(F.min("b").alias("least"))
@@ -111,9 +112,8 @@ def components(links: DataFrame) -> DataFrame:
         edges = checkpointed(edges.where("a > b").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
+            own = F.struct(F.col("b").alias("node"), F.col("b").alias("component"))
+            return edges.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("component")), own))).distinct()
         state = now
 
 

@@ -103,7 +103,7 @@ def trusted_labels(labelled: DataFrame, rounds: int = 3, support: int = 5, confi
     Columns: label, confidence.
     """
     edges = labelled.groupBy("label", "value").agg(F.max(F.col("seed").cast("double")).alias("seed"))
-    edges = checkpointed(edges.withColumn("belief", F.col("seed")))
+    edges = edges.withColumn("belief", F.col("seed"))
     scored = F.when(F.count("*") >= support, F.sum("belief") / (F.count("*") + 1)).otherwise(0.0)
     for _ in range(rounds - 1):
         labels = edges.groupBy("label").agg(scored.alias("confidence"))
