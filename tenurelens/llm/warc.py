@@ -94,7 +94,8 @@ def write_warc(pages: DataFrame, folder: str, segment_bytes: int = 1 << 20, leas
         F.when(F.col("page_id").eqNullSafe(F.col("kept")), None).otherwise(F.col("kept").cast("string")).alias("refers_to"),
     )
     written = rows.mapInPandas(records, "value binary").select(F.col("value").cast("string"))
-    written.write.option("lineSep", GAP.decode()).option("compression", "gzip").text(folder)
+    options = {"lineSep": GAP.decode(), "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+    written.write.options(**options).text(folder)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
