@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tenurelens.llm.langid import UNDETERMINED, fit_language_model, identify_language
 from tenurelens.llm.mixing import mix_sources
-from tenurelens.llm.neardup import link_near_duplicates
+from tenurelens.llm.neardup import beside, link_near_duplicates
 from tenurelens.llm.packing import pack_documents
 from tenurelens.llm.pii import find_personal_data, redact
 from tenurelens.llm.tables import read_table
-from tenurelens.session import fresh_run_dir
+from tenurelens.session import checkpointed, fresh_run_dir
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,11 +30,16 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of near-duplicates, the document with the smallest id stays; repeated rows count as one document."""
-    kept = link_near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_kept_key")).distinct()
-    docs = docs.withColumn("_key", F.xxhash64("text"))
-    same = docs["doc_id"].eqNullSafe(kept["_id"]) & (docs["_key"] == kept["_kept_key"])
-    return docs.join(kept, same).dropDuplicates(["doc_id", "_key"]).drop("_id", "_key", "_kept_key")
+    found = checkpointed(link_near_duplicates(docs))
+    gone = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_gone_key")
+    )
+    gone = beside(gone.distinct())
+    kept = docs.withColumn("_key", F.xxhash64("text"))
+    kept = kept.join(gone, kept["doc_id"].eqNullSafe(gone["_id"]) & (kept["_key"] == gone["_gone_key"]), "left_anti")
+    if not found.groupBy("doc_id", "text_key").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id", "_key"])
+    return kept.select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -107,7 +107,7 @@ def fit_language_model(
         parts = sample.select("lang", "text").repartition(8).mapInPandas(count, "lang string, bucket int, n long")
         summed = parts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
         counts[summed["lang"].map(names), summed["bucket"]] = summed["n"]
-    blocks = counts.reshape(len(found), len(ORDERS), -1)
+    blocks = counts.reshape(len(found), len(ORDERS), (1 << bits) + 1)
     blocks[:, :, -1] = 0
     smooth = np.log(blocks + 0.5) - np.log(blocks.sum(2, keepdims=True) + 0.5 * blocks.shape[2])
     smooth[:, :, -1] = 0

@@ -20,6 +20,13 @@ PERCENT = 75
 BAND = 4
 SMALL = 32
 BLOCK = 512
+BROADCAST_ROWS = 1_000_000
+
+
+def beside(keys: DataFrame) -> DataFrame:
+    """``keys`` (a few numbers a row), broadcast if they are few enough, so that the texts they meet stay in place."""
+    keys = checkpointed(keys)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
 def portions(texts: list[str], most: int = 1 << 20) -> Iterator[slice]:
@@ -183,7 +190,7 @@ def _candidates(members: DataFrame) -> DataFrame:
 
 def _with_text(docs: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:
     """node and text of one document for each of ``nodes``."""
-    wanted = classes.join(nodes.distinct(), "node").select("node", "doc_id", "text_key")
+    wanted = beside(classes.join(nodes.distinct(), "node").select("node", "doc_id", "text_key"))
     texts = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"), "text")
     same = wanted["text_key"] == texts["_key"], wanted["doc_id"].eqNullSafe(texts["_id"])
     return texts.join(wanted, same[0] & same[1]).select("node", "text")

@@ -69,11 +69,11 @@ def labelled_values(text: str) -> Iterator[tuple[str, str, int, int, bool]]:
     """(label, value, start, end, whether it holds personal data) of values that look like identifiers.
 
     A label is the one or two words before ``:``, ``=`` or ``#``; a value
-    has at least four digits.
+    has at least four digits or an ``@``.
     """
     for m in VALUE.finditer(text):
         value = m[1].rstrip(".!?)]}*%$&#")
-        if len(value) < 5 or sum(c in "0123456789" for c in value) < 4:
+        if len(value) < 5 or ("@" not in value and sum(c in "0123456789" for c in value) < 4):
             continue
         label = LABEL.search(text[max(0, m.start() - 48) : m.start()])
         if label:

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,13 @@ VERSION = b"WARC/1.1\r\n"
 GAP = b"\r\n\r\n"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 BROADCAST_DIGESTS = 100_000
+#: Parsed records: ``block`` is a segment's block, or the payload of a record that has no segments.
+RECORD = (
+    "record_id string, record_type string, url string, refers_to string, payload_digest string, "
+    "number int, total long, block binary"
+)
+NAMES = [field.split(" ")[0] for field in RECORD.split(", ")]
+ARROW_TYPES = [pa.string()] * 5 + [pa.int32(), pa.int64(), pa.binary()]
 
 
 def chunked(payload: bytes, size: int = 1 << 16) -> bytes:
@@ -41,6 +49,12 @@ def unchunked(body: bytes) -> bytes:
         at += 2
 
 
+def payload_of(block: bytes) -> bytes:
+    """The body of an HTTP response, without transfer framing."""
+    head, _, body = block.partition(GAP)
+    return unchunked(body) if b"transfer-encoding: chunked" in head.lower() else body
+
+
 def record(kind: str, fields: dict[str, object], block: bytes) -> bytes:
     head = {"WARC-Type": kind, **fields, "Content-Length": len(block)}
     lines = "".join(f"{k}: {re.sub(r'[\x00-\x1f]', ' ', str(v))}\r\n" for k, v in head.items() if v is not None)
@@ -66,9 +80,10 @@ def write_warc(pages: DataFrame, folder: str, segment_bytes: int = 1 << 20, leas
         repeated = F.broadcast(repeated)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for page_id, url, payload, digest, refers_to in batch.itertuples(index=False):
+            written: list[bytes] = []
+            for page_id, url, payload, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 name = f"<urn:page:{page_id}:{digest}>"
                 common = {"WARC-Record-ID": name, "WARC-Date": date, "WARC-Target-URI": url, "WARC-Payload-Digest": f"sha1:{digest}"}
                 http = {"Content-Type": "application/http; msgtype=response"}
@@ -78,7 +93,7 @@ def write_warc(pages: DataFrame, folder: str, segment_bytes: int = 1 << 20, leas
                         "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
                     }, HTTP + b"\r\n")]
                 else:
-                    block = HTTP + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(bytes(payload))
+                    block = HTTP + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload)
                     parts = [block[i : i + segment_bytes] for i in range(0, len(block), segment_bytes)]
                     split = len(parts) > 1
                     found = [record("response", {**common, **http, "WARC-Segment-Number": 1 if split else None}, parts[0])]
@@ -87,13 +102,14 @@ def write_warc(pages: DataFrame, folder: str, segment_bytes: int = 1 << 20, leas
                             "WARC-Record-ID": f"{name[:-1]}:{k}>", "WARC-Date": date, "WARC-Segment-Origin-ID": name,
                             "WARC-Segment-Number": k, "WARC-Segment-Total-Length": len(block) if k == len(parts) else None,
                         }, part))
-                yield pd.DataFrame({"value": found})
+                written += found
+            yield pa.RecordBatch.from_arrays([pa.array(written, pa.binary())], names=["value"])
 
     rows = pages.join(repeated, "digest", "left").select(
         F.col("page_id").cast("string"), "url", "payload", "digest",
         F.when(F.col("page_id").eqNullSafe(F.col("kept")), None).otherwise(F.col("kept").cast("string")).alias("refers_to"),
     )
-    written = rows.mapInPandas(records, "value binary").select(F.col("value").cast("string"))
+    written = rows.mapInArrow(records, "value binary").select(F.col("value").cast("string"))
     options = {"lineSep": GAP.decode(), "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
     written.write.options(**options).text(folder)
 
@@ -108,47 +124,46 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     come out twice. Missing or short segments and broken framing are errors.
     """
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for raw in batch["value"]:
-                head, _, rest = bytes(raw).removeprefix(VERSION).partition(GAP)
+            for raw in batch.column(0).to_pylist():
+                head, _, rest = raw.removeprefix(VERSION).partition(GAP)
                 fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "surrogatepass").split("\r\n"))
-                size = int(fields["Content-Length"])
+                size, number = int(fields["Content-Length"]), int(fields.get("WARC-Segment-Number", 0))
                 if len(rest) < size:
-                    raise ValueError(f"record {fields.get('WARC-Record-ID')} is cut short")
-                number, total = fields.get("WARC-Segment-Number"), fields.get("WARC-Segment-Total-Length")
+                    raise ValueError(f"record {fields['WARC-Record-ID']} is cut short")
                 found.append((
-                    fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"]), fields["WARC-Type"], fields.get("WARC-Target-URI"),
-                    fields.get("WARC-Refers-To"), fields.get("WARC-Payload-Digest"), int(number or 0), int(total or 0), rest[:size],
+                    fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"]), fields["WARC-Type"],
+                    *(fields.get(name) for name in ("WARC-Target-URI", "WARC-Refers-To", "WARC-Payload-Digest")),
+                    number, int(fields.get("WARC-Segment-Total-Length", 0)), rest[:size] if number else payload_of(rest[:size]),
                 ))
-            yield pd.DataFrame(found, columns=["record_id", "record_type", "url", "refers_to", "payload_digest", "number", "total", "block"])
+            if found:
+                columns = [pa.array(c, kind) for c, kind in zip(zip(*found, strict=True), ARROW_TYPES, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, names=NAMES)
 
-    def decode(blocks: pd.Series, totals: pd.Series, names: pd.Series) -> pd.Series:
+    def join(blocks: pd.Series, totals: pd.Series, names: pd.Series) -> pd.Series:
         out = []
         for parts, total, name in zip(blocks, totals, names, strict=True):
             block = b"".join(bytes(part["block"]) for part in parts)
-            if [part["number"] for part in parts] not in ([0], list(range(1, len(parts) + 1))) or (parts[0]["number"] and len(block) != total):
+            if [part["number"] for part in parts] != list(range(1, len(parts) + 1)) or len(block) != total:
                 raise ValueError(f"segments of record {name} are missing")
-            head, _, body = block.partition(GAP)
-            out.append(unchunked(body) if b"transfer-encoding: chunked" in head.lower() else body)
+            out.append(payload_of(block))
         return pd.Series(out, dtype=object)
 
     text = spark.read.option("lineSep", (GAP + VERSION).decode()).text(folder)
-    records = text.select(F.col("value").cast("binary")).mapInPandas(
-        parse, "record_id string, record_type string, url string, refers_to string, payload_digest string, number int, total long, block binary"
-    )
+    records = text.select(F.col("value").cast("binary")).mapInArrow(parse, RECORD)
     kept = ["record_id", "record_type", "url", "refers_to", "payload_digest"]
-    segment = F.struct("number", "block")
-    whole = records.where("number = 0").select(*kept, F.array(segment).alias("blocks"), "total")
     first = F.max(F.when(F.col("number") == 1, F.struct("record_type", "url", "refers_to", "payload_digest"))).alias("first")
     joined = (
         records.where("number > 0").groupBy("record_id")
-        .agg(first, F.array_sort(F.collect_set(segment)).alias("blocks"), F.max("total").alias("total"), F.count_if(F.col("number") == 1).alias("copies"))
+        .agg(
+            first, F.array_sort(F.collect_set(F.struct("number", "block"))).alias("blocks"),
+            F.max("total").alias("total"), F.count_if(F.col("number") == 1).alias("copies"),
+        )
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1)))))
-        .select("record_id", "first.*", "blocks", "total")
+        .select("record_id", "first.*", F.pandas_udf(join, "binary")("blocks", "total", "record_id").alias("block"))
     )
-    payload = F.pandas_udf(decode, "binary")("blocks", "total", "record_id")
-    return whole.unionByName(joined).select(
-        *kept, F.when(F.col("record_type") != "revisit", payload).alias("payload")
+    return records.where("number = 0").select(*kept, "block").unionByName(joined).select(
+        *kept, F.when(F.col("record_type") != "revisit", F.col("block")).alias("payload")
     )
