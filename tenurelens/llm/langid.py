@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenurelens.llm.tables import send_small_batches
+
 WORDLIKE = re.compile(r"[^\W\d_]")
 ORDERS = (1, 2, 3)
 #: Odd multipliers, one per place in an n-gram.
@@ -124,6 +126,7 @@ def identify_language(text: Column, spark, model: LanguageModel) -> Column:
     Null texts and those without a letter are ``und`` with score 0, as is
     every text if the model knows no language. Ties go to the first name.
     """
+    send_small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def predict(texts: pd.Series) -> pd.DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenurelens.llm.sketch import may_reach, registers, shingle_sets
+from tenurelens.llm.tables import send_small_batches
 from tenurelens.session import checkpointed
 
 #: Similar enough: 100 times the common shingles is at least this many times all shingles.
@@ -144,6 +145,7 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     Returns doc_id, text_key (``xxhash64`` of the text), n_shingles and
     component_id.
     """
+    send_small_batches(docs.sparkSession)
     sketches = checkpointed(sketch_documents(docs))
     classes = sketches.where("n_shingles > 0").groupBy("set_key").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first"),

@@ -16,6 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from tenurelens.llm.tables import send_small_batches
+
 #: Blanks that every tokenizer splits at; other white space stays for the tokenizer to judge.
 CHUNK = re.compile(r"[^ \t\n\r]+")
 #: Chunks cut further between words and ASCII punctuation, for fewer different ones.
@@ -25,7 +27,7 @@ SPLIT_CHUNK = re.compile(r"[^ \t\n\r!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+")
 UNSAFE = re.compile(r"['İΣ\x00-\x08\x0b\x0c\x0e-\x1f\x7f]|<\||[!-/:-@\[-`{-~][^\x00-\x7f\w]|[^\x00-\x7f\w][!-/:-@\[-`{-~]")
 #: Texts without any of these have no such place; most are cleared by this faster search.
 SUSPECT = re.compile(r"['İΣ<\x00-\x08\x0b\x0c\x0e-\x1f\x7f]|[^\x00-\x7f\w]")
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 300_000
 PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -147,6 +149,7 @@ def pack_documents(
     """
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         definition = f.read()
+    send_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     kind = docs.schema["doc_id"].dataType.simpleString()
 

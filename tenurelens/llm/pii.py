@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenurelens.llm.tables import free_name
+from tenurelens.llm.tables import free_name, send_small_batches
 from tenurelens.session import checkpointed
 
 KINDS = ("email", "ip", "card", "phone", "id")
@@ -128,6 +128,7 @@ def find_personal_data(docs: DataFrame, **graph) -> DataFrame:
     Null and empty texts have no spans. Rows equal in id and text are
     treated alike.
     """
+    send_small_batches(docs.sparkSession)
     values = F.pandas_udf(_labelled, "array<struct<label:string,value:string,start:int,end:int,seed:boolean>>")
     key = (F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"))
     labelled = checkpointed(

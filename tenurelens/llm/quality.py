@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenurelens.llm.tables import send_small_batches
+
 WIDTH = 5
 FILTERS = 8
 #: A chunk is two neighbouring blocks, so chunks overlap by half.
@@ -129,6 +131,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, most: int = 1500, **tr
 
 def quality_score(text: Column, spark, net: ChunkNet) -> Column:
     """Probability that a whole text is of quality 1. Null counts as empty, and empty texts get a score too."""
+    send_small_batches(spark)
     shared = spark.sparkContext.broadcast(net)
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

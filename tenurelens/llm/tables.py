@@ -21,3 +21,8 @@ def free_name(df: DataFrame, wanted: str) -> str:
 def fold(key: str, parts: int) -> Column:
     """The part of ``parts`` a row falls in: the CRC-32 of its key's decimal text, modulo ``parts``."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python 1,000 at a time: the default of 10,000 long texts can fill an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")

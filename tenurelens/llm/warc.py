@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenurelens.llm.tables import send_small_batches
 from tenurelens.session import checkpointed
 
 VERSION = b"WARC/1.1\r\n"
@@ -70,6 +71,7 @@ def write_warc(pages: DataFrame, folder: str, segment_bytes: int = 1 << 20, leas
     that tie for it are all responses. Blocks longer than ``segment_bytes``
     go on in continuation records. Null payloads count as empty.
     """
+    send_small_batches(pages.sparkSession)
     pages = pages.select("page_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload"))
     pages = pages.withColumn("digest", F.sha1("payload"))
     repeated = pages.where(F.octet_length("payload") >= least_revisit).groupBy("digest").agg(
