@@ -30,7 +30,7 @@ def beside(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
-def portions(texts: list[str], most: int = 1 << 20) -> Iterator[slice]:
+def portions(texts: list[str], most: int = 1 << 19) -> Iterator[slice]:
     """Slices of about ``most`` characters."""
     start, held = 0, 0
     for i, text in enumerate(texts):
