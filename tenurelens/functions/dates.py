@@ -66,6 +66,17 @@ def parse_day_first_date(c, strict: bool = True) -> Column:
     return finish_parsed(text, F.try_to_date(_present(text), DAY_FIRST_PATTERN), "day_first", strict=strict)
 
 
+EXACT_FORM = {"short": r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}\z", "day_first": r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"}
+
+
+def is_unparsable(c, kind: str) -> Column:
+    """Whether text is present but no calendar date in exactly its column's form."""
+    text = _col(c)
+    pattern = SHORT_PATTERN if kind == "short" else DAY_FIRST_PATTERN
+    readable = text.rlike(EXACT_FORM[kind]) & F.try_to_date(text, pattern).isNotNull()
+    return text.isNotNull() & (text != "") & ~readable
+
+
 def as_date(c, kind: str, pivot: int = WAREHOUSE_PIVOT, strict: bool = True) -> Column:
     """Parse date text of the given kind; a column that is already a date
     (as written by the stand-alone loader) passes through unchanged."""

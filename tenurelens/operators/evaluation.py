@@ -170,11 +170,16 @@ def roc_auc(scored: DataFrame, score: str = "turnover_probability", actual: str
     """Exact area under the ROC curve: the share of (positive, negative) pairs
     in which the positive scores higher, ties counting one half. NULL when a
     class is absent."""
-    hist = prefix_sums(checkpointed(score_histogram(scored, score, actual)), "score", ["neg"])
+    return auc_of_histogram(prefix_sums(checkpointed(score_histogram(scored, score, actual)), "score", ["neg"]))
+
+
+def auc_of_histogram(hist: DataFrame) -> DataFrame:
+    """The area from pos, neg and neg_before per score. Numbers of pairs are
+    doubles: those of a few billion leavers and stayers exceed a bigint."""
     sums = hist.agg(
-        F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") * 0.5)).alias("_wins"),
-        F.sum("pos").alias("_p"),
-        F.sum("neg").alias("_n"),
+        F.sum(F.col("pos").cast("double") * (F.col("neg_before") + F.col("neg") * F.lit(0.5))).alias("_wins"),
+        F.sum("pos").cast("double").alias("_p"),
+        F.sum("neg").cast("double").alias("_n"),
     )
     return sums.select(
         F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / (F.col("_p") * F.col("_n")))

@@ -74,25 +74,23 @@ EMPLOYEE_360_COLUMNS = EMPLOYEE_METRICS_OUTPUT + ENGAGEMENT_FIELDS + TRAINING_FI
 def _side(df: DataFrame, fields) -> DataFrame:
     """The right side of a profile join: the key plus the wanted fields,
     without NULL keys, which can match nothing."""
-    return df.where(F.col("employee_id").isNotNull()).select("employee_id", *fields)
+    keyed = df.where(F.col("employee_id").isNotNull())
+    # Always 0, but not a literal, which the optimizer would take out of the join key.
+    return keyed.select("employee_id", (F.col("employee_id") * 0).alias("_spread"), *fields)
 
 
 def left_join_on_employee(left: DataFrame, sides) -> DataFrame:
     """Left outer equi-joins of ``left`` with each (side, fields) on ``employee_id``.
 
-    Lines without an employee id can match nothing, so they skip the shuffle
-    join and come back with NULL side columns; however many such lines there
-    are, they never pile into the one task that would own the NULL key.
+    Lines without an employee id match nothing. A second join key spreads
+    them by a hash of their names, so however many there are, they never
+    pile into the one task that would own the NULL key.
     """
-    key = F.col("employee_id")
-    keyed = left.where(key.isNotNull())
+    spread = F.when(F.col("employee_id").isNull(), F.xxhash64("first_name", "last_name")).otherwise(F.lit(0).cast("long"))
+    joined = left.withColumn("_spread", spread)
     for side, fields in sides:
-        keyed = keyed.join(_side(side, fields), "employee_id", "left")
-    unkeyed = left.where(key.isNull())
-    for side, fields in sides:
-        types = dict(side.select(*fields).dtypes)
-        unkeyed = unkeyed.withColumns({f: F.lit(None).cast(types[f]) for f in fields})
-    return keyed.unionByName(unkeyed)
+        joined = joined.join(_side(side, fields), ["employee_id", "_spread"], "left")
+    return joined.drop("_spread")
 
 
 def fill_profile_defaults(df: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenurelens import schemas
+from tenurelens.functions import dates
 from tenurelens.schemas import APPLICANTS, EMPLOYEES, SURVEYS, TRAINING
 
 # Columns that must never be NULL, per raw table.
@@ -238,3 +239,23 @@ def check_orphan_employee_ids(tables: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return _union_all(frames)
+
+
+def check_unparsable_dates(tables: dict[str, DataFrame]) -> DataFrame:
+    """Date text that staging can't read, with its line ids and number of
+    lines. All date columns of a table share one pass."""
+    found = None
+    for name, df in tables.items():
+        texts = [
+            F.struct(
+                F.lit(name).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.col(schemas.RECORD_ID_COLUMN[name]).cast("bigint").alias("record_id"),
+                F.col(column).alias("date_text"),
+                dates.is_unparsable(column, kind).alias("bad"),
+            )
+            for column, kind in schemas.RAW_DATE_COLUMNS[name].items()
+        ]
+        bad = df.select(F.inline(F.array(*texts))).where("bad").drop("bad")
+        found = bad if found is None else found.unionByName(bad)
+    return found.groupBy("table_name", "column_name", "record_id", "date_text").agg(F.count(F.lit(1)).alias("n_records"))

@@ -1,15 +1,15 @@
 """Turnover, training and recruitment reports built on the marts.
 
 Every report is one grouped aggregation (or a union feeding one) over a
-mart or a staged dataset; none needs a join.
+mart or a staged dataset; few need a join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenurelens.functions import rounding
+from tenurelens.functions import dates, rounding, rules
 from tenurelens.operators import modeling
 from tenurelens.operators.marts import left_join_on_employee
 from tenurelens.operators.profiling import turnover_rate_by
@@ -175,7 +175,7 @@ def turnover_by_training_band(profile: DataFrame, training: DataFrame) -> DataFr
         .groupBy("employee_id")
         .agg(F.sum(F.col("is_successful").cast("bigint")).alias("successful_trainings"))
     )
-    joined = left_join_on_employee(profile.select("employee_id", "is_turnover"), [(completed, ("successful_trainings",))])
+    joined = left_join_on_employee(profile.select("employee_id", "first_name", "last_name", "is_turnover"), [(completed, ("successful_trainings",))])
     banded = joined.withColumn("training_band", training_band()).fillna({"training_band": "none"})
     return turnover_rate_by(banded, "training_band", places=2, leavers_name="leavers")
 
@@ -184,16 +184,20 @@ ENGAGEMENT_SCORES = ("engagement_score", "satisfaction_score", "work_life_balanc
 PERFORMANCE_MEASURES = ("performance_score_numeric", "current_rating")
 
 
-def engagement_performance_correlation(profile: DataFrame) -> DataFrame:
+def engagement_performance_correlation(turnover_analysis: DataFrame) -> DataFrame:
     """Pearson correlation of each latest-survey score with each performance
-    measure, over employee lines that answered a survey (unsurveyed lines
-    carry the 0 default and are left out), with the number of pairs."""
-    surveyed = profile.where(F.col("engagement_level") != "Unknown")
+    measure, over employee lines that have both, with the number of pairs.
+
+    Reads the turnover mart, where a missing score is NULL; the profile's
+    default of 0 would count as a score."""
+    surveyed = turnover_analysis.withColumn("performance_score_numeric", rules.performance_ordinal("performance_score"))
     aggs = []
     for s in ENGAGEMENT_SCORES:
         for m in PERFORMANCE_MEASURES:
             both = F.col(s).isNotNull() & F.col(m).isNotNull()
-            aggs += [F.corr(s, m).alias(f"{s}__{m}__r"), F.count(F.when(both, F.lit(1))).alias(f"{s}__{m}__n")]
+            # corr() itself fails on a constant column.
+            spread = F.stddev_pop(F.when(both, F.col(s))) * F.stddev_pop(F.when(both, F.col(m)))
+            aggs += [F.try_divide(F.covar_pop(s, m), spread).alias(f"{s}__{m}__r"), F.count(F.when(both, F.lit(1))).alias(f"{s}__{m}__n")]
     stats = surveyed.agg(*aggs)
     rows = [
         F.struct(
@@ -230,3 +234,58 @@ def turnover_by_tenure_and_type(profile: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("headcount"), _count_where(F.col("is_turnover")).alias("leavers"))
     )
     return grouped.withColumn("turnover_rate", rounding.ratio_half_even("leavers", "headcount", 2, 100))
+
+
+def early_leaver_profile(employees: DataFrame) -> DataFrame:
+    """Per department and hire year, the share of leavers who left within
+    their first year. Leavers without a start date have unknown tenure: they
+    form the NULL year, without a rate."""
+    hire_year = F.year("start_date").alias("hire_year")
+    grouped = employees.where("is_turnover").groupBy("department_type", hire_year).agg(
+        F.count(F.lit(1)).alias("leavers"), _count_where(F.col("tenure_years") < 1).alias("early_leavers")
+    )
+    rate = F.when(F.col("hire_year").isNotNull(), F.col("early_leavers") * 100.0 / F.col("leavers"))
+    return grouped.withColumn("early_leaver_rate", rate.cast("double"))
+
+
+def survey_response_coverage(employees: DataFrame, surveys: DataFrame, as_of) -> DataFrame:
+    """Per department, the share of employee lines with a survey answer, and
+    with one in the year up to ``as_of``. Answers are reduced to one row per
+    employee before they meet the lines."""
+    end = dates.date_literal(as_of)
+    recent = (F.col("survey_date") > F.add_months(end, -12)) & (F.col("survey_date") <= end)
+    answered = surveys.groupBy("employee_id").agg(F.coalesce(F.max(recent), F.lit(False)).alias("recent"))
+    lines = left_join_on_employee(
+        employees.select("employee_id", "first_name", "last_name", "department_type"), [(answered, ["recent"])]
+    )
+    grouped = lines.groupBy("department_type").agg(
+        F.count(F.lit(1)).alias("headcount"),
+        F.count("recent").alias("surveyed"),
+        _count_where(F.col("recent")).alias("surveyed_last_year"),
+    )
+    return grouped.withColumns(
+        {
+            "coverage": (F.col("surveyed") * 100.0 / F.col("headcount")).cast("double"),
+            "coverage_last_year": (F.col("surveyed_last_year") * 100.0 / F.col("headcount")).cast("double"),
+        }
+    )
+
+
+def retention_curve(employees: DataFrame) -> DataFrame:
+    """Kaplan-Meier share of each department's staff that stays beyond each
+    tenure at which someone left. Current employees leave the risk set at
+    their tenure without counting as leavers. The running figures go over
+    one row per department and tenure in days."""
+    days = (
+        employees.where("tenure_days >= 0")
+        .groupBy("department_type", "tenure_days")
+        .agg(F.count(F.lit(1)).alias("seen"), _count_where(F.col("is_turnover")).alias("leavers"))
+    )
+    onward = Window.partitionBy("department_type").orderBy("tenure_days").rowsBetween(0, Window.unboundedFollowing)
+    so_far = Window.partitionBy("department_type").orderBy("tenure_days").rowsBetween(Window.unboundedPreceding, 0)
+    risk = days.withColumn("at_risk", F.sum("seen").over(onward)).where("leavers > 0")
+    all_left = F.max(F.col("leavers") == F.col("at_risk")).over(so_far)
+    stayed = F.exp(F.sum(F.log1p(F.greatest(-F.col("leavers") / F.col("at_risk"), F.lit(-1 + 1e-15)))).over(so_far))
+    return risk.select(
+        "department_type", "tenure_days", "at_risk", "leavers", F.when(all_left, 0.0).otherwise(stayed).alias("retention")
+    )

@@ -124,6 +124,12 @@ def check_orphan_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_orphan_employee_ids(raw.read_exports(spark, data_dir))
 
 
+def check_unparsable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date text in any raw table, change lines included, that staging can't read."""
+    changes = {schemas.CHANGES: raw.read_export(spark, data_dir, schemas.CHANGES)}
+    return quality.check_unparsable_dates(raw.read_exports(spark, data_dir) | changes)
+
+
 # Workforce profile.
 
 
@@ -241,7 +247,23 @@ def turnover_by_tenure_and_type(spark: SparkSession, data_dir: str, as_of: AsOf
 
 def engagement_performance_correlation(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Correlation of each latest-survey score with each performance measure."""
-    return reports.engagement_performance_correlation(_profile(spark, data_dir, as_of))
+    return reports.engagement_performance_correlation(Warehouse(spark, data_dir, as_of).mrt_turnover_analysis)
+
+
+def early_leaver_profile(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Share of leavers who left within their first year, per department and hire year."""
+    return reports.early_leaver_profile(Warehouse(spark, data_dir, as_of).stg_employees)
+
+
+def survey_response_coverage(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Share of employee lines with a survey answer, ever and in the last year, per department."""
+    w = Warehouse(spark, data_dir, as_of)
+    return reports.survey_response_coverage(w.stg_employees, w.stg_engagement, as_of)
+
+
+def retention_curve(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Kaplan-Meier share of each department's staff that stays beyond each tenure in days."""
+    return reports.retention_curve(Warehouse(spark, data_dir, as_of).stg_employees)
 
 
 def engagement_trend_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,13 +406,11 @@ def risk_by_department(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str, job, name: str, result_dir: str | None, checkpoint_dir: str | None):
-    run = fresh_run_dir(spark, name) if result_dir is None or checkpoint_dir is None else None
-    return job(
-        spark,
-        raw.export_path(spark, data_dir, table),
-        result_dir or f"{run}/result",
-        checkpoint_dir or f"{run}/checkpoint",
-    )
+    """Run a streaming job; its progress is kept with the result unless a folder is given for it."""
+    if checkpoint_dir and not result_dir:
+        raise ValueError("a checkpoint folder needs the result folder that it belongs to")
+    result_dir = result_dir or f"{fresh_run_dir(spark, name)}/result"
+    return job(spark, raw.export_path(spark, data_dir, table), result_dir, checkpoint_dir or f"{result_dir.rstrip('/')}/checkpoint")
 
 
 def stream_latest_survey(spark: SparkSession, data_dir: str, result_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:

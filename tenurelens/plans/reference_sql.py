@@ -399,7 +399,8 @@ FROM p WHERE employee_type IS NOT NULL GROUP BY tenure_bucket, employee_type
 """
 
 ENGAGEMENT_PERFORMANCE_CORRELATION_SQL = f"""
-WITH p AS ({MRT_EMPLOYEE_360_SQL}), s AS (SELECT * FROM p WHERE engagement_level <> 'Unknown')
+WITH p AS ({INT_EMPLOYEE_METRICS_SQL}), e AS ({INT_ENGAGEMENT_METRICS_SQL}),
+s AS (SELECT p.*, e.* EXCLUDE (employee_id) FROM p JOIN e USING (employee_id))
 """ + " UNION ALL ".join(
     f"SELECT '{a}' AS survey_score, '{b}' AS performance_measure, "
     f"CAST(count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS BIGINT) AS n, corr({a}, {b}) AS correlation FROM s"
@@ -407,6 +408,36 @@ WITH p AS ({MRT_EMPLOYEE_360_SQL}), s AS (SELECT * FROM p WHERE engagement_level
     for b in ("performance_score_numeric", "current_rating")
 )
 
+EARLY_LEAVER_PROFILE_SQL = f"""
+WITH s AS ({STG_EMPLOYEES_SQL})
+SELECT department_type, CAST(year(start_date) AS INTEGER) AS hire_year, count(*) AS leavers,
+       count(*) FILTER (WHERE tenure_years < 1) AS early_leavers,
+       CASE WHEN year(start_date) IS NOT NULL THEN 100.0::DOUBLE * count(*) FILTER (WHERE tenure_years < 1) / count(*) END AS early_leaver_rate
+FROM s WHERE is_turnover GROUP BY department_type, year(start_date)
+"""
+
+SURVEY_RESPONSE_COVERAGE_SQL = f"""
+WITH s AS ({STG_EMPLOYEES_SQL}), a AS ({STG_ENGAGEMENT_SQL}),
+m AS (SELECT department_type, employee_id IN (SELECT employee_id FROM a WHERE employee_id IS NOT NULL) AS ever,
+             employee_id IN (SELECT employee_id FROM a WHERE employee_id IS NOT NULL
+                             AND survey_date > {AS_OF} - INTERVAL 1 YEAR AND survey_date <= {AS_OF}) AS recent FROM s)
+SELECT department_type, count(*) AS headcount, count(*) FILTER (WHERE ever) AS surveyed,
+       count(*) FILTER (WHERE recent) AS surveyed_last_year,
+       100.0::DOUBLE * count(*) FILTER (WHERE ever) / count(*) AS coverage,
+       100.0::DOUBLE * count(*) FILTER (WHERE recent) / count(*) AS coverage_last_year
+FROM m GROUP BY department_type
+"""
+
+RETENTION_CURVE_SQL = f"""
+WITH s AS (SELECT * FROM ({STG_EMPLOYEES_SQL}) WHERE tenure_days >= 0),
+d AS (SELECT department_type, tenure_days, count(*) FILTER (WHERE is_turnover) AS leavers FROM s GROUP BY ALL),
+r AS (SELECT d.*, (SELECT count(*) FROM s WHERE s.department_type IS NOT DISTINCT FROM d.department_type
+                   AND s.tenure_days >= d.tenure_days) AS at_risk FROM d WHERE leavers > 0)
+SELECT department_type, tenure_days, at_risk, leavers,
+       product(1 - leavers / at_risk) OVER (PARTITION BY department_type ORDER BY tenure_days) AS retention
+FROM r
+"""
+
 ENGAGEMENT_TREND_BY_QUARTER_SQL = f"""
 WITH s AS ({STG_ENGAGEMENT_SQL})
 SELECT CAST(year(survey_date) AS INTEGER) AS survey_year, CAST(quarter(survey_date) AS INTEGER) AS survey_quarter,
@@ -774,6 +805,9 @@ BY_QUERY = {
     "turnover_by_training_band": TURNOVER_BY_TRAINING_BAND_SQL,
     "turnover_by_tenure_and_type": TURNOVER_BY_TENURE_AND_TYPE_SQL,
     "engagement_performance_correlation": ENGAGEMENT_PERFORMANCE_CORRELATION_SQL,
+    "early_leaver_profile": EARLY_LEAVER_PROFILE_SQL,
+    "survey_response_coverage": SURVEY_RESPONSE_COVERAGE_SQL,
+    "retention_curve": RETENTION_CURVE_SQL,
     "engagement_trend_by_quarter": ENGAGEMENT_TREND_BY_QUARTER_SQL,
     "stream_latest_survey": STREAM_LATEST_SURVEY_SQL,
     "stream_training_summary": STREAM_TRAINING_SUMMARY_SQL,

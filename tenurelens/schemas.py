@@ -15,6 +15,9 @@ SURVEYS = "raw_employee_engagement_survey_data"
 TRAINING = "raw_training_and_development_data"
 APPLICANTS = "raw_recruitment_data"
 
+#: Changes to employee records that arrive after the full export.
+CHANGES = "raw_employee_changes"
+
 RAW_TABLES = (EMPLOYEES, SURVEYS, TRAINING, APPLICANTS)
 
 MONEY = T.DecimalType(18, 2)
@@ -105,6 +108,10 @@ RAW_SCHEMAS = {
     ),
 }
 
+RAW_SCHEMAS[CHANGES] = T.StructType(
+    [T.StructField("change_no", _L), T.StructField("change_type", _S), *RAW_SCHEMAS[EMPLOYEES].fields]
+)
+
 # Columns of each raw table that hold date text, with their format:
 # "short" is day-Mon-yy (05-Sep-19), "day_first" is day-month-yyyy (07-10-1969).
 RAW_DATE_COLUMNS = {
@@ -114,10 +121,13 @@ RAW_DATE_COLUMNS = {
     APPLICANTS: {"application_date": "short", "date_of_birth": "day_first"},
 }
 
-# The first column of each raw table identifies a line in check reports.
+RAW_DATE_COLUMNS[CHANGES] = RAW_DATE_COLUMNS[EMPLOYEES]
+
+# The column that identifies a line of each raw table in check reports.
 RECORD_ID_COLUMN = {
     EMPLOYEES: "emp_id",
     SURVEYS: "employee_id",
     TRAINING: "employee_id",
     APPLICANTS: "applicant_id",
+    CHANGES: "emp_id",
 }

@@ -24,6 +24,17 @@ def export_path(spark: SparkSession, source_dir: str, table: str) -> str:
     return f"{base}/{table}.parquet"
 
 
+#: How typed CSV exports are read, in batches and as streams.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+}
+
+
 def load_typed_csv(spark: SparkSession, path: str, schema, multi_line: bool = False) -> DataFrame:
     """A CSV export with a header, read with declared types.
 
@@ -32,17 +43,7 @@ def load_typed_csv(spark: SparkSession, path: str, schema, multi_line: bool = Fa
     read rather than turning into NULLs; leading and trailing blanks are
     kept, because the checks treat padded values as distinct.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("multiLine", multi_line)
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=multi_line).csv(path)
 
 
 def read_export(spark: SparkSession, source_dir: str, table: str) -> DataFrame:

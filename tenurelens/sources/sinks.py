@@ -66,35 +66,3 @@ def read_catalog_table(spark: SparkSession, name: str, types: dict | None = None
     if types:
         df = df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
     return df
-
-
-def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict, mode: str = "overwrite") -> None:
-    """Store a dataset in a database table through JDBC, one connection per
-    partition; ``mode="errorifexists"`` refuses to replace an existing table."""
-    df.write.mode(mode).jdbc(url, table, properties=properties)
-
-
-def read_jdbc_table(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    properties: dict,
-    partition_column: str | None = None,
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Read a database table through JDBC, split into ``num_partitions``
-    range queries on a numeric ``partition_column`` (such as an id) so that a
-    large table is read by many tasks instead of one connection."""
-    if partition_column is None:
-        return spark.read.jdbc(url, table, properties=properties)
-    return spark.read.jdbc(
-        url,
-        table,
-        column=partition_column,
-        lowerBound=lower_bound,
-        upperBound=upper_bound,
-        numPartitions=num_partitions,
-        properties=properties,
-    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tenurelens import schemas
 from tenurelens.operators import marts, metrics, staging
 from tenurelens.sources import paths
+from tenurelens.sources.raw import CSV_OPTIONS
 from tenurelens.streaming.upsert import compact, run_to_completion
 
 
@@ -28,13 +29,7 @@ def read_export_stream(spark: SparkSession, path: str, table: str, max_files_per
         path, folder = paths.single_file_glob(path)
         reader = reader.option("basePath", folder)
     if path.endswith(".csv") or path.endswith(".cs[v]"):
-        return (
-            reader.option("header", True)
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
+        return reader.options(**CSV_OPTIONS).csv(path)
     return reader.parquet(path)
 
 

@@ -41,10 +41,21 @@ def change_log_dir(result_dir: str) -> str:
     return f"{result_dir.rstrip('/')}/changes"
 
 
+def _numbers(spark: SparkSession, folder: str) -> list[int]:
+    prefix = f"{BATCH}="
+    return [int(n[len(prefix) :]) for n in paths.child_names(spark, folder) if n.startswith(prefix)]
+
+
 def current_rows(spark: SparkSession, result_dir: str, keys, values) -> DataFrame:
-    """The latest value of every key in the change log."""
-    log_dir = change_log_dir(result_dir)
-    log = spark.read.option("basePath", log_dir).parquet(f"{log_dir}/{BATCH}=*")
+    """The latest value of every key: the last snapshot merged with the batches logged after it."""
+    log_dir, snapshot_dir = change_log_dir(result_dir), f"{result_dir.rstrip('/')}/{SNAPSHOTS}"
+    stored = [n for n in _numbers(spark, snapshot_dir) if paths.exists(spark, f"{snapshot_dir}/{BATCH}={n}/_SUCCESS")]
+    last = max(stored, default=-1)
+    newer = [f"{log_dir}/{BATCH}={n}" for n in _numbers(spark, log_dir) if n > last]
+    parts = [spark.read.option("basePath", log_dir).parquet(*newer)] if newer else []
+    if stored:
+        parts.append(spark.read.option("basePath", snapshot_dir).parquet(f"{snapshot_dir}/{BATCH}={last}"))
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     latest = log.groupBy(*keys).agg(
         F.max(F.struct(F.col(BATCH), *[F.col(v) for v in values])).alias("_latest")
     )
@@ -52,7 +63,14 @@ def current_rows(spark: SparkSession, result_dir: str, keys, values) -> DataFram
 
 
 def run_to_completion(stream_df: DataFrame, result_dir: str, checkpoint_dir: str, query_name: str | None = None):
-    """Process every line available now, in update mode, then stop."""
+    """Process every line available now, in update mode, then stop.
+
+    A result folder goes on only with the checkpoint it was made with: a new
+    checkpoint would number its batches from 0 again, below those stored.
+    """
+    spark = stream_df.sparkSession
+    if _numbers(spark, change_log_dir(result_dir)) and not paths.exists(spark, f"{checkpoint_dir.rstrip('/')}/offsets"):
+        raise ValueError(f"{result_dir} holds results of another checkpoint than {checkpoint_dir}")
     writer = (
         stream_df.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
@@ -72,8 +90,7 @@ def compact(spark: SparkSession, result_dir: str, keys, values) -> DataFrame:
     Written once per batch id into ``snapshots/batch_id=<last batch>``; an
     existing complete snapshot is reused as it is.
     """
-    prefix = f"{BATCH}="
-    batches = [int(n[len(prefix):]) for n in paths.child_names(spark, change_log_dir(result_dir)) if n.startswith(prefix)]
+    batches = _numbers(spark, change_log_dir(result_dir))
     if not batches:
         raise ValueError(f"no batches have been written to {result_dir}")
     path = f"{result_dir.rstrip('/')}/{SNAPSHOTS}/{BATCH}={max(batches)}"
