@@ -16,7 +16,7 @@ from tenurelens.llm.langid import UNDETERMINED, fit_language_model, identify_lan
 from tenurelens.llm.mixing import mix_sources
 from tenurelens.llm.neardup import beside, link_near_duplicates
 from tenurelens.llm.packing import pack_documents
-from tenurelens.llm.pii import find_personal_data, redact
+from tenurelens.llm.pii import redact_personal_data
 from tenurelens.llm.tables import read_table
 from tenurelens.session import checkpointed, fresh_run_dir
 
@@ -42,11 +42,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     return kept.select(docs.columns)
 
 
-def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by its kind, like ``[email]``."""
-    found = find_personal_data(docs.withColumnRenamed("n_chars", "_before"))
-    text = found.withColumn("text", redact(F.col("text"), F.col("spans")))
-    return text.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -62,7 +60,7 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 STAGES = [
     ("identify languages", keep_identified),
     ("remove near-duplicates", keep_one_of_each_group),
-    ("redact personal data", redact_personal_data),
+    ("redact personal data", redact),
     ("mix sources", mix),
     ("pack sequences", pack),
 ]

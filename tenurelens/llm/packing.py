@@ -27,7 +27,7 @@ SPLIT_CHUNK = re.compile(r"[^ \t\n\r!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+")
 UNSAFE = re.compile(r"['İΣ\x00-\x08\x0b\x0c\x0e-\x1f\x7f]|<\||[!-/:-@\[-`{-~][^\x00-\x7f\w]|[^\x00-\x7f\w][!-/:-@\[-`{-~]")
 #: Texts without any of these have no such place; most are cleared by this faster search.
 SUSPECT = re.compile(r"['İΣ<\x00-\x08\x0b\x0c\x0e-\x1f\x7f]|[^\x00-\x7f\w]")
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 600_000
 PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -60,7 +60,7 @@ class ChunkTokenizer:
 
 @lru_cache(maxsize=1)
 def shared_tokenizer(definition: str) -> ChunkTokenizer:
-    """One tokenizer per Python worker, since loading takes longer than a small task."""
+    """One tokenizer per Python worker, so later tasks find the chunks of earlier ones."""
     return ChunkTokenizer(definition)
 
 
@@ -200,7 +200,6 @@ def pack_documents(
                         settle()
                 if len(done) >= group:
                     yield table()
-        tokenizer.known.clear()  # idle workers keep no memory from other work
         if waiting:
             settle()
         if done:

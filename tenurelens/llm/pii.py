@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenurelens.llm.tables import free_name, send_small_batches
@@ -115,19 +115,8 @@ def trusted_labels(labelled: DataFrame, rounds: int = 3, support: int = 5, confi
     return edges.groupBy("label").agg(scored.alias("confidence")).where(F.col("confidence") >= confidence)
 
 
-def find_personal_data(docs: DataFrame, **graph) -> DataFrame:
-    """Add ``spans``: kind, start and end (in code points, exclusive) of all personal data.
-
-    Kinds are email, ip, card, phone and id, in this order, then by start.
-    The first four follow fixed patterns and, for cards, the Luhn check. An
-    ``id`` is a value whose label (``passport no:``) was learnt from this
-    corpus to introduce personal data (see ``trusted_labels``, which takes
-    the further arguments); it never overlaps the others.
-
-    All columns and rows stay; ``spans_`` is added where ``spans`` is taken.
-    Null and empty texts have no spans. Rows equal in id and text are
-    treated alike.
-    """
+def _with_discovered(docs: DataFrame, **graph) -> DataFrame:
+    """``docs`` with ``_more``: the ``id`` spans of each text that has any, else null."""
     send_small_batches(docs.sparkSession)
     values = F.pandas_udf(_labelled, "array<struct<label:string,value:string,start:int,end:int,seed:boolean>>")
     key = (F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"))
@@ -142,29 +131,49 @@ def find_personal_data(docs: DataFrame, **graph) -> DataFrame:
     found = checkpointed(found)
     if found.count() <= BROADCAST_ROWS:
         found = F.broadcast(found)
-    spans = free_name(docs, "spans")
-    return (
-        docs.withColumn("_base", F.pandas_udf(_base, SPANS)("text"))
-        .join(found, docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_text"]), "left")
-        .withColumn(spans, F.coalesce(F.concat("_base", "_more"), F.col("_base")))
-        .select(*[docs[f"`{c}`"] for c in docs.columns], spans)
-    )
+    same = docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_text"])
+    return docs.join(found, same, "left").drop("_id", "_text")
+
+
+def find_personal_data(docs: DataFrame, **graph) -> DataFrame:
+    """Add ``spans``: kind, start and end (in code points, exclusive) of all personal data.
+
+    Kinds are email, ip, card, phone and id, in this order, then by start.
+    The first four follow fixed patterns and, for cards, the Luhn check. An
+    ``id`` is a value whose label (``passport no:``) was learnt from this
+    corpus to introduce personal data (see ``trusted_labels``, which takes
+    the further arguments); it doesn't overlap the others.
+
+    All columns and rows stay; ``spans_`` is added where ``spans`` is taken.
+    Null and empty texts have no spans. Rows equal in id and text are
+    treated alike.
+    """
+    found = _with_discovered(docs, **graph).withColumn("_base", F.pandas_udf(_base, SPANS)("text"))
+    spans = F.coalesce(F.concat("_base", "_more"), F.col("_base")).alias(free_name(docs, "spans"))
+    return found.select(*[F.col(f"`{c}`") for c in docs.columns], spans)
+
+
+def redact_personal_data(docs: DataFrame, **graph) -> DataFrame:
+    """``docs`` with each span that ``find_personal_data`` finds replaced by its kind, like ``[email]``.
+
+    Of overlapping spans, the first one's kind stands. Null texts stay null.
+    """
 
+    def replace(texts: pd.Series, more: pd.Series) -> pd.Series:
+        found = []
+        for text, ids in zip(texts, more, strict=True):
+            spans = base_spans(text or "") + [(s["kind"], s["start"], s["end"]) for s in (() if ids is None else ids)]
+            found.append(redacted(text, spans) if spans else text)
+        return pd.Series(found, dtype=object)
 
-def redact(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in brackets, like ``[email]``; overlapping ones by the first's."""
+    clean = F.pandas_udf(replace, "string")("text", "_more")
+    return _with_discovered(docs, **graph).withColumn("text", clean).select(*[F.col(f"`{c}`") for c in docs.columns])
 
-    def replace(texts: pd.Series, found: pd.Series) -> pd.Series:
-        out = []
-        for text, spans in zip(texts, found, strict=True):
-            if text is not None and spans is not None and len(spans):
-                parts, done = [], 0
-                for span in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-                    if span["start"] >= done:
-                        parts += [text[done : span["start"]], f"[{span['kind']}]"]
-                    done = max(done, span["end"])
-                text = "".join(parts) + text[done:]
-            out.append(text)
-        return pd.Series(out, dtype=object)
 
-    return F.pandas_udf(replace, "string")(text, spans)
+def redacted(text: str, spans: list[tuple[str, int, int]]) -> str:
+    parts, done = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= done:
+            parts += [text[done:start], f"[{kind}]"]
+        done = max(done, end)
+    return "".join(parts) + text[done:]

@@ -174,8 +174,9 @@ def test_fixed_patterns_match_plain_regexes():
 def test_labels_of_known_identifiers_reveal_others(spark):
     known = [(i, f"Say hello. Contact: user{i}@mail.example.com, thanks.", "en", "a") for i in range(12)]
     others = [(50, "Contact: 77-1234-X", "en", "a"), (51, "Version: 2024.11.7b", "en", "a"), *ODD]
-    found = pii.find_personal_data(documents(spark, known + others)).withColumn("clean", pii.redact(F.col("text"), F.col("spans")))
-    clean = {r["doc_id"]: r["clean"] for r in found.collect()}
+    docs = documents(spark, known + others)
+    clean = {r["doc_id"]: r["text"] for r in pii.redact_personal_data(docs).collect()}
+    assert {tuple(s) for s in pii.find_personal_data(docs).where("doc_id = 50").first()["spans"]} == {("id", 9, 18)}
     assert clean[50] == "Contact: [id]" and clean[51] == "Version: 2024.11.7b"
     assert clean[3] == "one" and clean[1] is None
     assert clean[0] == "Say hello. Contact: [email], thanks."
