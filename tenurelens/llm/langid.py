@@ -144,4 +144,5 @@ def identify_language(text: Column, spark, model: LanguageModel) -> Column:
             scores[rows[part]] = 1 / np.exp(found).sum(1)
         return pd.DataFrame({"lang": langs, "score": scores})
 
-    return F.pandas_udf(predict, "lang string, score double")(text)
+    # Marked nondeterministic, it isn't run again for a filter on its result.
+    return F.pandas_udf(predict, "lang string, score double").asNondeterministic()(text)
