@@ -27,7 +27,7 @@ SPLIT_CHUNK = re.compile(r"[^ \t\n\r!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+")
 UNSAFE = re.compile(r"['İΣ\x00-\x08\x0b\x0c\x0e-\x1f\x7f]|<\||[!-/:-@\[-`{-~][^\x00-\x7f\w]|[^\x00-\x7f\w][!-/:-@\[-`{-~]")
 #: Texts without any of these have no such place; most are cleared by this faster search.
 SUSPECT = re.compile(r"['İΣ<\x00-\x08\x0b\x0c\x0e-\x1f\x7f]|[^\x00-\x7f\w]")
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 800_000
 PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
