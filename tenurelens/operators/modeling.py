@@ -81,14 +81,6 @@ def with_label(df: DataFrame) -> DataFrame:
     return df.withColumn(LABEL, F.col("is_turnover").cast("int"))
 
 
-def model_frame(profile: DataFrame, features=("tenure_days",), keep_null_ids: bool = False) -> DataFrame:
-    """The columns a model needs: id, label and the requested features that
-    exist. Lines without an employee id are dropped unless asked otherwise."""
-    rows = profile if keep_null_ids else profile.where(F.col("employee_id").isNotNull())
-    present = [f for f in features if f in profile.columns]
-    return with_label(rows).select("employee_id", LABEL, *present)
-
-
 def complete_rows(df: DataFrame, features) -> DataFrame:
     cond = F.col(LABEL).isNotNull()
     for f in features:
@@ -176,11 +168,6 @@ def _fit_counts(counts: DataFrame, features: tuple, name: str, max_iter: int, to
     )
 
 
-def fit_candidate_models(df: DataFrame, models=CANDIDATE_MODELS) -> list[LogitFit]:
-    """Fit each named feature set on its own complete rows."""
-    return [fit_logit(df, features, name) for name, features in models]
-
-
 def linear_predictor(fit: LogitFit) -> Column:
     eta = F.lit(fit.coefficients[0])
     for b, f in zip(fit.coefficients[1:], fit.features):

@@ -259,3 +259,18 @@ def check_unparsable_dates(tables: dict[str, DataFrame]) -> DataFrame:
         bad = df.select(F.inline(F.array(*texts))).where("bad").drop("bad")
         found = bad if found is None else found.unionByName(bad)
     return found.groupBy("table_name", "column_name", "record_id", "date_text").agg(F.count(F.lit(1)).alias("n_records"))
+
+
+def applicants_under_several_ids(applicants: DataFrame) -> DataFrame:
+    """People (e-mail and birth date) who applied under two or more applicant
+    ids: one row per id with its number of applications. Case and outer
+    spaces of e-mails don't matter; lines without either value or an id are
+    left out."""
+    counts = (
+        applicants.select(F.lower(F.trim("email")).alias("email"), "date_of_birth", "applicant_id")
+        .where("email != '' AND date_of_birth IS NOT NULL AND applicant_id IS NOT NULL")
+        .groupBy("email", "date_of_birth", "applicant_id")
+        .agg(F.count(F.lit(1)).alias("applications"))
+    )
+    several = counts.groupBy("email", "date_of_birth").agg(F.count(F.lit(1)).alias("ids")).where("ids > 1")
+    return counts.join(several, ["email", "date_of_birth"], "left_semi")

@@ -70,6 +70,11 @@ class Warehouse:
             self.int_employee_metrics, self.int_engagement_metrics, self.int_training_summary
         )
 
+    def use_profile(self, profile: DataFrame) -> None:
+        """Build what depends on the profile from a stored copy of it from now on."""
+        self.__dict__["mrt_employee_360"] = profile
+        self.__dict__.pop("mrt_cohort_analysis", None)
+
     @cached_property
     def mrt_turnover_analysis(self) -> DataFrame:
         return marts.mrt_turnover_analysis(self.int_employee_metrics, self.int_engagement_metrics)

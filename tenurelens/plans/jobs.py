@@ -3,8 +3,8 @@
 Each function takes a Spark session and the folder holding the four raw
 exports (``<table>.parquet`` or ``<table>.csv``) and returns a DataFrame. Most
 return a lazy plan; jobs whose purpose is to store something (marts, loads,
-predictions, streaming results) write it under a fresh folder inside the
-session's shared folder (``spark.checkpoint.dir``) and return what they
+predictions, streaming results) write it inside the session's shared folder
+(``spark.checkpoint.dir``) unless a target is given, and return what they
 stored. ``as_of`` replaces "today" in ages and tenures.
 """
 
@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tenurelens import DEFAULT_AS_OF, schemas
-from tenurelens.operators import evaluation, marts, modeling, profiling, quality, reports
+from tenurelens.operators import evaluation, marts, modeling, profiling, quality, reports, trends
 from tenurelens.plans.datasets import Warehouse
 from tenurelens.plans.study import TurnoverStudy
 from tenurelens.session import fresh_run_dir
@@ -71,7 +71,7 @@ def int_training_summary(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAU
 
 
 def _stored_mart(spark: SparkSession, data_dir: str, name: str, as_of: AsOf, target_dir: str | None) -> DataFrame:
-    target = target_dir or fresh_run_dir(spark, name)
+    target = target_dir or sinks.next_version(spark, name, data_dir, name)
     sinks.publish_mart(Warehouse(spark, data_dir, as_of).dataset(name), target, name)
     return sinks.read_mart(spark, target, name)
 
@@ -124,6 +124,11 @@ def check_orphan_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_orphan_employee_ids(raw.read_exports(spark, data_dir))
 
 
+def applicants_under_several_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who applied under two or more applicant ids, with their applications per id."""
+    return quality.applicants_under_several_ids(Warehouse(spark, data_dir).stg_recruitment)
+
+
 def check_unparsable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date text in any raw table, change lines included, that staging can't read."""
     changes = {schemas.CHANGES: raw.read_export(spark, data_dir, schemas.CHANGES)}
@@ -266,6 +271,23 @@ def retention_curve(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS
     return reports.retention_curve(Warehouse(spark, data_dir, as_of).stg_employees)
 
 
+def monthly_turnover_rate(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Headcount at each month's end and turnover over the past twelve months, per department."""
+    return trends.monthly_turnover_rate(Warehouse(spark, data_dir, as_of).stg_employees, as_of)
+
+
+def training_engagement_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendees' engagement just before and just after each training, per program."""
+    w = Warehouse(spark, data_dir)
+    return trends.training_engagement_change(w.stg_training, w.stg_engagement)
+
+
+def turnover_driver_ranking(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """How strongly each employee attribute goes with leaving, strongest first."""
+    w = Warehouse(spark, data_dir, as_of)
+    return trends.turnover_driver_ranking(w.stg_employees, w.stg_engagement)
+
+
 def engagement_trend_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers and mean survey scores per calendar quarter of the survey date."""
     return reports.engagement_trend_by_quarter(Warehouse(spark, data_dir).stg_engagement)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tenurelens import DEFAULT_AS_OF
 from tenurelens.operators import evaluation, modeling
 from tenurelens.plans.study import TurnoverStudy
-from tenurelens.session import checkpointed, fresh_run_dir
+from tenurelens.session import checkpointed
 from tenurelens.sources import sinks
 
 PREDICTIONS = "ml_turnover_predictions"
@@ -36,6 +36,18 @@ def save_model_run(fit: modeling.LogitFit, tables: dict[str, DataFrame], target_
             future.result()
 
 
+def _run_tables(spark: SparkSession, fit: modeling.LogitFit, holdout: DataFrame) -> dict[str, DataFrame]:
+    """What is stored with a model: its coefficients, fit summary and holdout metrics."""
+    return {
+        "holdout_accuracy": evaluation.model_accuracy(holdout),
+        "holdout_classification_report": evaluation.classification_report(holdout),
+        "holdout_confusion_matrix": evaluation.confusion_matrix(holdout),
+        "holdout_roc_auc": evaluation.roc_auc(holdout),
+        "coefficients": modeling.coefficient_table(spark, [fit]),
+        "fit_summary": modeling.compare_models(spark, [fit]),
+    }
+
+
 def predict_turnover_run(
     spark: SparkSession,
     source_dir: str,
@@ -43,11 +55,15 @@ def predict_turnover_run(
     as_of: dt.date | str = DEFAULT_AS_OF,
     test_fraction: float = 0.2,
     seed: int = 42,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Fit, evaluate, save and score. Returns the stored predictions:
-    (employee_id, turnover_probability, risk_level)."""
-    target = target_dir or fresh_run_dir(spark, "predict_turnover")
+    (employee_id, turnover_probability, risk_level). A stored employee
+    profile can be given, to save computing it from the exports."""
+    target = target_dir or sinks.next_version(spark, "predict_turnover", source_dir, PREDICTIONS)
     study = TurnoverStudy(spark, source_dir, as_of)
+    if profile is not None:
+        study.use_profile(profile)
     # The labelled frame feeds the fit, the split and the scoring; storing it
     # once gives all of them the same input and a short lineage.
     frame_dir = f"{target}/frame"
@@ -63,15 +79,38 @@ def predict_turnover_run(
             "turnover_probability",
         )
     )
-    metrics = {
-        "holdout_accuracy": evaluation.model_accuracy(holdout),
-        "holdout_classification_report": evaluation.classification_report(holdout),
-        "holdout_confusion_matrix": evaluation.confusion_matrix(holdout),
-        "holdout_roc_auc": evaluation.roc_auc(holdout),
-        "coefficients": modeling.coefficient_table(spark, [fit]),
-    }
-    save_model_run(fit, metrics, f"{target}/run")
+    save_model_run(fit, _run_tables(spark, fit, holdout), f"{target}/run")
 
     predictions = study.production_scored().select("employee_id", "turnover_probability", "risk_level")
     sinks.save_predictions(predictions, target, PREDICTIONS)
     return sinks.read_mart(spark, target, PREDICTIONS)
+
+
+VALIDATED = "validated_predictions"
+
+
+def validated_turnover_model(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    test_fraction: float = 0.2,
+    seed: int = 42,
+) -> DataFrame:
+    """Fit the tenure model on the training rows alone and judge it on the
+    test rows. Saves the model with its summary and test metrics; returns
+    every row with its part of the split, probability and predicted class."""
+    target = target_dir or sinks.next_version(spark, "validated_turnover", source_dir, VALIDATED)
+    study = TurnoverStudy(spark, source_dir, as_of)
+    sinks.publish_mart(study.split(test_fraction, seed), target, "split")
+    rows = sinks.read_mart(spark, target, "split")
+    fit = modeling.fit_logit(rows.where(F.col("split") == "train"), ["tenure_days"], "Tenure Only")
+    scored = modeling.score_turnover(rows, fit).select(
+        "employee_id", "tenure_days", modeling.LABEL, "split", "turnover_probability", "predicted_turnover"
+    )
+    test = scored.where(F.col("split") == "test").withColumns(
+        {"actual": F.col(modeling.LABEL), "predicted": F.col("predicted_turnover")}
+    )
+    save_model_run(fit, _run_tables(spark, fit, test), f"{target}/run")
+    sinks.publish_mart(scored, target, VALIDATED)
+    return sinks.read_mart(spark, target, VALIDATED)

@@ -447,6 +447,81 @@ SELECT CAST(year(survey_date) AS INTEGER) AS survey_year, CAST(quarter(survey_da
 FROM s GROUP BY ALL
 """
 
+def _unreadable(c: str, form: str, pattern: str) -> str:
+    return f"({c} <> '' AND NOT (regexp_full_match({c}, '{form}') AND try_strptime({c}, '{pattern}') IS NOT NULL))"
+
+
+APPLY_EMPLOYEE_CHANGES_SQL = f"""
+WITH k AS (SELECT emp_id, change_no FROM (SELECT DISTINCT * FROM raw_employee_changes) GROUP BY ALL HAVING count(*) > 1),
+v AS (SELECT DISTINCT c.* FROM raw_employee_changes c ANTI JOIN k USING (emp_id, change_no)
+      WHERE emp_id IS NOT NULL AND change_no IS NOT NULL AND change_type IN ('upsert', 'delete')
+      AND NOT coalesce({_unreadable('start_date', '[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}', '%d-%b-%y')}, false)
+      AND NOT coalesce({_unreadable('exit_date', '[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}', '%d-%b-%y')}, false)
+      AND NOT coalesce({_unreadable('dob', '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}', '%d-%m-%Y')}, false)),
+l AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY change_no DESC) = 1)
+SELECT * FROM raw_employee_data e WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.emp_id = e.emp_id)
+UNION ALL SELECT * EXCLUDE (change_no, change_type) FROM l WHERE change_type = 'upsert'
+"""
+
+APPLICANTS_UNDER_SEVERAL_IDS_SQL = f"""
+WITH a AS (SELECT lower(trim(email)) AS email, date_of_birth, applicant_id FROM ({STG_RECRUITMENT_SQL}))
+SELECT email, date_of_birth, applicant_id, count(*) AS applications
+FROM a WHERE email <> '' AND date_of_birth IS NOT NULL AND applicant_id IS NOT NULL
+GROUP BY email, date_of_birth, applicant_id QUALIFY count(*) OVER (PARTITION BY email, date_of_birth) > 1
+"""
+
+MONTHLY_TURNOVER_RATE_SQL = f"""
+WITH s AS (SELECT department_type AS d, start_date AS sd, exit_date AS ed FROM ({STG_EMPLOYEES_SQL})
+           WHERE start_date IS NOT NULL AND (exit_date IS NULL OR exit_date >= start_date)),
+m AS (SELECT last_day(unnest(generate_series((SELECT date_trunc('month', min(sd)) FROM s),
+                                             date_trunc('month', {AS_OF}) - INTERVAL 1 MONTH, INTERVAL 1 MONTH))::DATE) AS e),
+h AS (SELECT g.d, e,
+             (SELECT count(*) FROM s WHERE s.d IS NOT DISTINCT FROM g.d AND sd <= e AND (ed IS NULL OR ed > e)) AS n,
+             (SELECT count(*) FROM s WHERE s.d IS NOT DISTINCT FROM g.d AND ed <= e
+                     AND ed > last_day((date_trunc('month', e) - INTERVAL 12 MONTH)::DATE)) AS gone
+      FROM (SELECT DISTINCT d FROM s) g, m)
+SELECT d AS department_type, e AS month_end, n AS headcount, gone AS leavers_12m,
+       100.0::DOUBLE * gone / nullif(sum(n) OVER (PARTITION BY d ORDER BY e ROWS 11 PRECEDING) / 12.0::DOUBLE, 0) AS turnover_rate_12m
+FROM h
+"""
+
+TRAINING_ENGAGEMENT_CHANGE_SQL = f"""
+WITH a AS (SELECT employee_id, survey_date AS day, avg(engagement_score) AS score FROM ({STG_ENGAGEMENT_SQL})
+           WHERE employee_id IS NOT NULL AND survey_date IS NOT NULL AND engagement_score IS NOT NULL GROUP BY ALL),
+t AS (SELECT employee_id, {_short('training_date')} AS day, training_program_name AS program_name, training_cost AS cost
+      FROM raw_training_and_development_data),
+b AS (SELECT t.*, a.score AS before FROM t ASOF LEFT JOIN a ON t.employee_id = a.employee_id AND t.day > a.day),
+c AS (SELECT b.*, a.score AS after FROM b ASOF LEFT JOIN a ON b.employee_id = a.employee_id AND b.day < a.day)
+SELECT program_name, count(*) AS trainings, sum(cost) AS total_cost, count(before + after) AS measured,
+       avg(before) FILTER (WHERE after IS NOT NULL) AS avg_before, avg(after) FILTER (WHERE before IS NOT NULL) AS avg_after,
+       avg(after - before) AS avg_change
+FROM c GROUP BY program_name
+"""
+
+_DRIVERS = (
+    "job_title", "supervisor_name", "business_unit", "department_type", "division", "state", "employee_type", "pay_zone",
+    "classification_type", "performance_score", "current_rating", "gender", "race_ethnicity", "marital_status",
+    "work_life_balance_level",
+)
+
+TURNOVER_DRIVER_RANKING_SQL = f"""
+WITH w AS (SELECT employee_id, avg(work_life_balance_score) AS b FROM ({STG_ENGAGEMENT_SQL}) GROUP BY employee_id),
+s AS (SELECT s.*, CASE WHEN b IS NOT NULL THEN {_level('b')} END AS work_life_balance_level
+      FROM ({STG_EMPLOYEES_SQL}) s LEFT JOIN w USING (employee_id)),
+v AS ({" UNION ALL ".join(f"SELECT '{c}' AS attribute, CAST({c} AS VARCHAR) AS value, is_turnover AS o FROM s" for c in _DRIVERS)}),
+r AS (SELECT attribute, value, count(*) AS k FROM v WHERE value IS NOT NULL GROUP BY ALL),
+q AS (SELECT attribute, o, count(*) AS k FROM v WHERE value IS NOT NULL GROUP BY ALL),
+n AS (SELECT attribute, count(value) AS n, count(DISTINCT value) AS r,
+             count(DISTINCT o) FILTER (WHERE value IS NOT NULL) AS c FROM v GROUP BY attribute),
+x AS (SELECT r.attribute, sum(power((SELECT count(*) FROM v WHERE v.attribute = r.attribute AND v.value = r.value AND v.o = q.o)
+                                    - r.k * q.k / n.n, 2) / (r.k * q.k / n.n)) AS chi
+      FROM r JOIN q USING (attribute) JOIN n USING (attribute) GROUP BY r.attribute)
+SELECT attribute, n AS n_rows, r AS n_values, CASE WHEN r > 1 AND c > 1 THEN chi END AS chi_square,
+       CASE WHEN r > 1 AND c > 1 AND r < n THEN
+         sqrt(greatest(0, chi / n - (r - 1) / (n - 1)) / least(r - 1 - power(r - 1, 2) / (n - 1), 1 - 1 / (n - 1))) END AS strength
+FROM n LEFT JOIN x USING (attribute) ORDER BY strength DESC NULLS LAST, attribute
+"""
+
 # A streaming summary, once every line has arrived, equals its batch summary.
 STREAM_LATEST_SURVEY_SQL = f"""
 WITH e AS ({INT_ENGAGEMENT_METRICS_SQL})
@@ -809,6 +884,11 @@ BY_QUERY = {
     "survey_response_coverage": SURVEY_RESPONSE_COVERAGE_SQL,
     "retention_curve": RETENTION_CURVE_SQL,
     "engagement_trend_by_quarter": ENGAGEMENT_TREND_BY_QUARTER_SQL,
+    "apply_employee_changes": APPLY_EMPLOYEE_CHANGES_SQL,
+    "applicants_under_several_ids": APPLICANTS_UNDER_SEVERAL_IDS_SQL,
+    "monthly_turnover_rate": MONTHLY_TURNOVER_RATE_SQL,
+    "training_engagement_change": TRAINING_ENGAGEMENT_CHANGE_SQL,
+    "turnover_driver_ranking": TURNOVER_DRIVER_RANKING_SQL,
     "stream_latest_survey": STREAM_LATEST_SURVEY_SQL,
     "stream_training_summary": STREAM_TRAINING_SUMMARY_SQL,
     "stream_funnel_counts": STREAM_FUNNEL_COUNTS_SQL,

@@ -8,19 +8,23 @@
   intermediate datasets, marts, quality checks and turnover predictions.
   Every output is replaced in full, so rerunning after a stop at any point
   gives the same outputs as an uninterrupted run.
+* :func:`apply_employee_changes` updates the employee table from change lines.
+* :func:`publish_masked_tables` writes copies of the staged tables for analysts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenurelens import DEFAULT_AS_OF, schemas
-from tenurelens.operators import quality
+from tenurelens.operators import changes, masking, quality
 from tenurelens.plans.datasets import Warehouse
-from tenurelens.plans.prediction import predict_turnover_run
+from tenurelens.plans.prediction import PREDICTIONS, predict_turnover_run
 from tenurelens.session import fresh_run_dir
 from tenurelens.sources import raw, sinks
 
@@ -38,7 +42,7 @@ COUNT_SCHEMA = "table_name string, row_count bigint"
 def seed_raw_tables(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load each export with its declared types into ``target_dir``, replacing
     earlier loads. Returns (table_name, row_count)."""
-    target = target_dir or fresh_run_dir(spark, "raw")
+    target = target_dir or sinks.next_version(spark, "raw", source_dir, f"{schemas.RAW_TABLES[-1]}.parquet")
     counts = [
         (t, sinks.publish_mart(raw.read_export(spark, source_dir, t), target, f"{t}.parquet"))
         for t in schemas.RAW_TABLES
@@ -83,25 +87,69 @@ def warehouse_refresh(
     predictions table replaced. Later steps read the stored raw tables, so
     the build sees one consistent load.
     """
-    target = warehouse_dir or fresh_run_dir(spark, "warehouse")
+    target = warehouse_dir or sinks.next_version(spark, "warehouse", source_dir, f"model/{PREDICTIONS}")
     raw_dir = f"{target}/raw"
     loaded = seed_raw_tables(spark, source_dir, raw_dir).collect()
     counts = [("seed_raw_tables", len(loaded))]
 
     w = Warehouse(spark, raw_dir, as_of)
     views = {name: sinks.publish_view(w.dataset(name), name) for name in Warehouse.STAGED + Warehouse.INTERMEDIATE}
-    marts = {name: w.dataset(name) for name in Warehouse.MARTS}
-    # The datasets are independent: count the views and write the marts as
-    # concurrent jobs, then report them in the build's order.
+    # The cohorts and the model read the stored profile instead of computing it again.
+    profile_rows = sinks.publish_mart(w.mrt_employee_360, target, "mrt_employee_360")
+    w.use_profile(sinks.read_mart(spark, target, "mrt_employee_360"))
+    marts = {name: w.dataset(name) for name in Warehouse.MARTS if name != "mrt_employee_360"}
+    # The other datasets are independent: count the views and write the marts
+    # as concurrent jobs, then report them in the build's order.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         view_counts = {name: pool.submit(df.count) for name, df in views.items()}
         mart_counts = {name: pool.submit(sinks.publish_mart, df, target, name) for name, df in marts.items()}
         counts += [(name, f.result()) for name, f in view_counts.items()]
+        counts.append(("mrt_employee_360", profile_rows))
         counts += [(name, f.result()) for name, f in mart_counts.items()]
 
     report = quality.data_quality_report(spark, raw.read_exports(spark, raw_dir))
     counts.append(("data_quality_report", sinks.publish_mart(report, target, "data_quality_report")))
 
-    predictions = predict_turnover_run(spark, raw_dir, f"{target}/model", as_of)
+    predictions = predict_turnover_run(spark, raw_dir, f"{target}/model", as_of, profile=w.mrt_employee_360)
     counts.append(("predict_turnover_run", predictions.count()))
     return spark.createDataFrame(counts, "dataset string, row_count bigint")
+
+
+def apply_employee_changes(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The employee table brought up to date from the change lines.
+
+    Writes ``raw_employee_data.parquet``, and the lines that can't be applied
+    with their reasons as ``quarantined_changes``. The exports themselves stay
+    as they are and each output is replaced in full, so a rerun after a stop
+    applies no change twice.
+    """
+    employees = f"{schemas.EMPLOYEES}.parquet"
+    target = target_dir or sinks.next_version(spark, "employee_changes", source_dir, employees)
+    sinks.publish_mart(changes.judge_changes(raw.read_export(spark, source_dir, schemas.CHANGES)), target, "judged_changes")
+    judged = sinks.read_mart(spark, target, "judged_changes")
+    sinks.publish_mart(judged.where(F.col(changes.REASON).isNotNull()), target, "quarantined_changes")
+    updated = changes.apply_changes(raw.read_export(spark, source_dir, schemas.EMPLOYEES), judged)
+    sinks.publish_mart(updated, target, employees)
+    return sinks.read_mart(spark, target, employees)
+
+
+def publish_masked_tables(
+    spark: SparkSession,
+    source_dir: str,
+    key: bytes | None = None,
+    target_dir: str | None = None,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Write the four staged tables without names, contact data or real ids;
+    returns the masked employees.
+
+    The same ``key`` gives the same tokens on every run. Without one, a random
+    key is used for this run alone. The key isn't stored with the tables, but
+    query plans contain it: keep the event log of this job as safe as the key.
+    """
+    key = key or secrets.token_bytes(32)
+    target = target_dir or sinks.next_version(spark, "masked", source_dir, Warehouse.STAGED[-1])
+    w = Warehouse(spark, source_dir, as_of)
+    for name in Warehouse.STAGED:
+        sinks.publish_mart(masking.mask_table(w.dataset(name), name, key), target, name)
+    return sinks.read_mart(spark, target, "stg_employees")

@@ -79,7 +79,7 @@ class TurnoverStudy:
 
     def use_profile(self, profile: DataFrame) -> None:
         """Use a stored copy of the profile (same columns) from now on."""
-        self.warehouse.__dict__["mrt_employee_360"] = profile
+        self.warehouse.use_profile(profile)
         self.__dict__.pop("labelled", None)
         self.__dict__.pop("frame", None)
 

@@ -22,6 +22,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def modified(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970; 0 if it is missing."""
+    fs, p = _fs_and_path(spark, path)
+    return int(fs.getFileStatus(p).getModificationTime()) if fs.exists(p) else 0
+
+
 def single_file_glob(path: str) -> tuple[str, str]:
     """A glob matching exactly one file, and its folder.
 

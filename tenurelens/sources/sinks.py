@@ -8,14 +8,40 @@ so reporting them costs no extra pass over the data.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tenurelens.session import shared_dir
+from tenurelens.sources import paths
+
 
 def table_path(target_dir: str, name: str) -> str:
     return f"{target_dir.rstrip('/')}/{name}"
 
 
+def _versions(spark: SparkSession, job: str, source_dir: str, last_table: str) -> list[str]:
+    """The two folders that hold a job's results over one source, older first.
+
+    A version counts as written when its last table is complete, so one that
+    stopped midway is the older of the two."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    base = f"{shared_dir(spark)}/tenurelens/{job}/{source}"
+    return sorted((f"{base}/{v}" for v in ("a", "b")), key=lambda v: paths.modified(spark, f"{v}/{last_table}/_SUCCESS"))
+
+
+def next_version(spark: SparkSession, job: str, source_dir: str, last_table: str) -> str:
+    """Where a job without a target folder writes: over the older of its two
+    stored results, so the latest one stays readable until the run after this."""
+    return _versions(spark, job, source_dir, last_table)[0]
+
+
+def latest_version(spark: SparkSession, job: str, source_dir: str, last_table: str) -> str:
+    """The folder of a job's latest complete result over a source."""
+    return _versions(spark, job, source_dir, last_table)[1]
+
+
 def _write(df: DataFrame, path: str, mode: str) -> int:
     obs = Observation()
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)

@@ -18,7 +18,7 @@ JOBS = {
 
 def _duck(folder):
     con = duckdb.connect()
-    for t in schemas.RAW_TABLES:
+    for t in schemas.RAW_SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
