@@ -35,12 +35,13 @@ class ChunkTokenizer:
     """Token ids of texts, remembered per blank-separated chunk.
 
     Right for tokenizers that ignore case, drop white space and join
-    neither it nor punctuation with the words beside it. The memory is emptied when it holds ``CACHED_CHUNKS`` chunks.
+    neither it nor punctuation with the words beside it. The memory is emptied when it holds more than ``remembered`` chunks.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = CACHED_CHUNKS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_str(definition)
+        self.remembered = remembered
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -50,7 +51,7 @@ class ChunkTokenizer:
             for text in texts
         ]
         known = self.known
-        if len(known) > CACHED_CHUNKS:
+        if len(known) > self.remembered:
             known.clear()
         new = list(set(chain.from_iterable(split)).difference(known))
         for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
@@ -59,9 +60,9 @@ class ChunkTokenizer:
 
 
 @lru_cache(maxsize=1)
-def shared_tokenizer(definition: str) -> ChunkTokenizer:
+def shared_tokenizer(definition: str, remembered: int) -> ChunkTokenizer:
     """One tokenizer per Python worker, so later tasks find the chunks of earlier ones."""
-    return ChunkTokenizer(definition)
+    return ChunkTokenizer(definition, remembered)
 
 
 def difference(sizes: np.ndarray, windows: int) -> np.ndarray:
@@ -131,6 +132,7 @@ def pack_documents(
     end_id: int = 1,
     longest_piece: int = 512,
     group: int = 2048,
+    remembered: int = CACHED_CHUNKS,
 ) -> DataFrame:
     """Tokenize whole documents and pack them into sequences of at most ``capacity`` ids.
 
@@ -145,6 +147,9 @@ def pack_documents(
     (little-endian unsigned 32-bit). Null texts count as empty, so each row of
     ``docs`` has one piece at least; repeated rows are packed repeatedly.
 
+    Each Python worker keeps the ids of up to ``remembered`` chunks of text, also
+    after the job: fewer take less memory and more time, for the same result.
+
     ``tokenizer_file`` defaults to ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.
     """
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
@@ -154,7 +159,7 @@ def pack_documents(
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = shared_tokenizer(shared.value)
+        tokenizer = shared_tokenizer(shared.value, remembered)
         next_id = TaskContext.get().partitionId() << 33
         waiting: list[tuple] = []
         done: list[tuple] = []
