@@ -22,6 +22,9 @@ from tenurelens.operators import evaluation, modeling, profiling
 from tenurelens.plans.study import TurnoverStudy
 from tenurelens.session import checkpointed
 
+#: Profile columns that the report describes; the models add their features.
+PROFILED = ("is_turnover", "tenure_bucket", "performance_score", "employee_type", "tenure_days", "age")
+
 REPORT_SCHEMA = "section string, item string, metric string, value double"
 
 
@@ -37,8 +40,9 @@ def _long(df: DataFrame, section: str, item_col: str | None, metrics) -> DataFra
 
 def eda_turnover_report(spark: SparkSession, source_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     study = TurnoverStudy(spark, source_dir, as_of)
-    # Every section reads the profile: store it once in the checkpoint folder.
-    study.use_profile(checkpointed(study.profile))
+    # Every section reads the profile: store the columns they use once in the checkpoint folder.
+    used = dict.fromkeys([*PROFILED, *modeling.FULL_MODEL[1]])
+    study.use_profile(checkpointed(study.profile.select(*used)))
     profile = study.profile
     fits = study.candidate_fits()
     scored = study.scored()

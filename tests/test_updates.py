@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenurelens import schemas
 from tenurelens.operators import changes, masking, modeling, staging, trends
-from tenurelens.plans import jobs, prediction, refresh
+from tenurelens.plans import eda, jobs, prediction, refresh
 from tenurelens.sources import raw, sinks
 from tests.rows import raw_frame
 
@@ -105,3 +105,18 @@ def test_jobs_without_a_target_keep_two_versions(spark, sf0001):
     assert latest in second.inputFiles()[0] and latest not in first.inputFiles()[0]
     third = jobs.mrt_recruitment_funnel(spark, sf0001)
     assert os.path.dirname(third.inputFiles()[0]) == os.path.dirname(first.inputFiles()[0])
+
+
+def test_exploratory_report_repeats_the_single_queries(spark, sf0001):
+    report = {(r["section"], r["item"], r["metric"]): r["value"] for r in eda.eda_turnover_report(spark, sf0001).collect()}
+    overall = jobs.overall_turnover_rate(spark, sf0001).first()
+    assert report["overall_turnover_rate", None, "turnover_rate"] == pytest.approx(overall["turnover_rate"])
+    for row in jobs.compare_models(spark, sf0001).collect():
+        assert report["model_comparison", row["model_name"], "aic"] == pytest.approx(row["aic"])
+    for row in jobs.turnover_by_tenure_bucket(spark, sf0001).collect():
+        assert report["turnover_by_tenure_bucket", row["tenure_bucket"], "headcount"] == row["headcount"]
+
+
+def test_odds_ratios_cover_the_smallest_and_the_full_model(spark, sf0001):
+    ratios = jobs.odds_ratios(spark, sf0001).collect()
+    assert {r["model_name"] for r in ratios} == {modeling.TENURE_ONLY[0], modeling.FULL_MODEL[0]}
