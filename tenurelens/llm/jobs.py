@@ -12,7 +12,7 @@ from tenurelens.llm.packing import pack_documents
 from tenurelens.llm.pii import find_personal_data
 from tenurelens.llm.quality import fit_quality_model, quality_score
 from tenurelens.llm.tables import fold, read_table
-from tenurelens.llm.topk import top_k
+from tenurelens.llm.topk import all_finite, top_k
 from tenurelens.llm.urlfilter import judge_urls
 from tenurelens.llm.warc import read_warc, write_warc
 from tenurelens.session import checkpointed, fresh_run_dir
@@ -112,8 +112,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The five nearest vectors by inner product for every fiftieth one, in steps of 1/256."""
-    vectors = read_table(spark, folder, "embeddings").select(
+    """The five nearest vectors by inner product for every fiftieth one, in steps of 1/256.
+
+    Vectors with null or non-finite parts are left out before the rounding, which would turn those into numbers.
+    """
+    vectors = read_table(spark, folder, "embeddings").where(all_finite(F.col("embedding"))).select(
         F.col("vec_id").alias("id"),
         F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double")).alias("vector"),
     )

@@ -31,6 +31,11 @@ def first_k(query: np.ndarray, own: np.ndarray, score: np.ndarray, k: int) -> tu
     return first, own[best], score[best]
 
 
+def all_finite(vector: Column) -> Column:
+    """Whether a vector has neither null nor non-finite parts; null for null vectors."""
+    return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))  # NaN sorts above infinity
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, block: int = 1024) -> DataFrame:
     """The ``k`` rows with the highest inner product for each query row, over all other rows.
 
@@ -47,7 +52,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, block: int = 1024) -
     score wide. A last pass keeps the rows that reach it.
     """
     spark = vectors.sparkSession
-    usable = "id is not null and vector is not null and forall(vector, x -> x is not null and abs(x) < double('inf'))"
+    usable = F.col("id").isNotNull() & all_finite(F.col("vector"))
     vectors = vectors.select("id", F.col("vector").cast("array<double>").alias("vector"), is_query.alias("_query")).where(usable)
     queries = vectors.where("_query").groupBy("id").agg(F.min("vector").alias("vector"))
     size = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tenurelens.llm import fingerprint, langid, mixing, neardup, packing, pii, quality, topk, urlfilter, warc
+from tenurelens.llm import fingerprint, jobs, langid, mixing, neardup, packing, pii, quality, topk, urlfilter, warc
 from tenurelens.llm.tables import free_name
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, copy string"
@@ -247,6 +247,14 @@ def test_top_k_matches_brute_force(spark):
     assert topk.top_k(table.limit(0), F.col("id") == 0).count() == 0
 
 
+def test_nearest_vectors_leave_out_non_finite_parts(spark, scratch):
+    rows = [(i, [1.0, i / 256]) for i in range(8)]
+    rows += [(50, [float("nan"), 1.0]), (51, [9.0, float("nan")]), (52, [float("inf"), 1.0]), (53, [1.0, float("-inf")]), (54, [None, 9.0]), (55, None)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    found = jobs.nearest_vectors(spark, scratch).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["vec_id"], r["score"]) for r in found] == [(0, i, 1 << 16) for i in range(1, 6)]
+
+
 def test_packing_keeps_every_token_once(spark):
     rows = [(i, " ".join(words(i, 30 * i)), "en", "a") for i in range(60)] + [*ODD, (70, "x " * 3000 + "it's <|endoftext|> Ünï, code!", "en", "a")]
     pieces = packing.pack_documents(documents(spark, rows)).toPandas()
