@@ -22,8 +22,14 @@ from tenurelens.session import checkpointed, fresh_run_dir
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Set each document's language to the predicted one; those without any letter go."""
+    """Set each document's language to the predicted one; those without any letter go.
+
+    Where no document names a language, there is nothing to predict from, and
+    the documents keep what they have.
+    """
     model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", identify_language(F.col("text"), spark, model)["lang"])
     return found.where(F.col("_found") != UNDETERMINED).withColumn("lang", F.col("_found")).select(docs.columns)
 

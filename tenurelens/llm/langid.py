@@ -78,9 +78,9 @@ def fit_language_model(
     """Count n-grams per language in at most about ``docs_per_language`` labelled documents of each.
 
     ``docs`` has doc_id, text and lang; rows without text or lang teach
-    nothing. The documents are chosen by a hash of their id and text.
+    nothing, nor do those labelled ``und``, which is no language. The documents are chosen by a hash of their id and text.
     """
-    labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    labelled = docs.where((F.col("lang") != UNDETERMINED) & F.col("text").isNotNull()).select("doc_id", "text", "lang")
     found = labelled.groupBy("lang").count().orderBy("lang").limit(max_languages + 1).collect()
     if len(found) > max_languages:
         raise ValueError(f"more than {max_languages} languages are named")

@@ -37,3 +37,14 @@ def test_stages_drop_copies_and_redact(spark, scratch):
         assert p["offset"] == ends.get(p["sequence_id"], 0)
         ends[p["sequence_id"]] = p["offset"] + p["length"]
     assert max(ends.values()) <= 2048
+
+
+def test_documents_without_known_language_stay(spark, scratch):
+    identify = dict(corpus_pipeline.STAGES)["identify languages"]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    texts = [*(_text("en", i) for i in range(20)), None, "", "12 34"]
+    for lang in (None, "und"):
+        docs = spark.createDataFrame([(i, t, lang, "web", len(t or "")) for i, t in enumerate(texts)], schema)
+        assert {(r["doc_id"], r["lang"]) for r in identify(spark, docs, scratch).collect()} == {(i, lang) for i in range(20)}
+    some = spark.createDataFrame([(i, t, "und" if i % 4 else "en", "web", len(t or "")) for i, t in enumerate(texts)], schema)
+    assert {(r["doc_id"], r["lang"]) for r in identify(spark, some, scratch).collect()} == {(i, "en") for i in range(20)}
