@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,9 +24,14 @@ NUMERIC = re.compile(r"[0-9+][ ().0-9+-]{5,}")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: A labelled value: ``:``, ``=`` or ``#``, perhaps a quote, then a token.
-VALUE = re.compile(r"""[:=#][ "']{0,2}([A-Za-z0-9+][^\s"'<>,;|]{4,63})""")
-LABEL = re.compile(r"([^\W\d_]+(?:[ _-][^\W\d_]+)?)[\W_]{0,2}$")
+#: What an identifier that no fixed pattern finds has at least one of, and how it goes on from there: to the end of
+#: its word, and over single blanks to further parts with digits, perhaps past short groups of capitals.
+MARK = re.compile(r"[0-9@]")
+REST = re.compile(r"""[^\s"'<>,;|]*(?: (?:[A-Z]{1,4} ){0,2}[(+]{0,2}[A-Z]{0,4}[0-9][^\s"'<>,;|]*)*""")
+#: One or two words, then ``:``, ``=`` or ``#``, perhaps a quote.
+LABEL = re.compile(r"""([^\W\d_]+(?:[ _-][^\W\d_]+)?)[\W_]{0,2}[:=#][ "'(]{0,2}$""")
+NEAR = 96
+WORDS = 3
 
 
 def passes_luhn(digits: str) -> bool:
@@ -65,46 +71,107 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return [("email", *span) for span in emails(text)] + ips + cards + phones
 
 
-def labelled_values(text: str) -> Iterator[tuple[str, str, int, int, bool]]:
-    """(label, value, start, end, whether it holds personal data) of values that look like identifiers.
+def identifiers(text: str) -> Iterator[tuple[int, int, bool]]:
+    """(start, end, whether a fixed pattern finds it) of all that looks like an identifier, without overlaps.
 
-    A label is the one or two words before ``:``, ``=`` or ``#``; a value
-    has at least four digits or an ``@``.
+    Besides personal data in fixed patterns, these are values with at least four digits or an ``@``.
     """
-    for m in VALUE.finditer(text):
-        value = m[1].rstrip(".!?)]}*%$&#")
-        if len(value) < 5 or ("@" not in value and sum(c in "0123456789" for c in value) < 4):
-            continue
-        label = LABEL.search(text[max(0, m.start() - 48) : m.start()])
-        if label:
-            start = m.start(1)
-            # Nothing in fixed patterns reaches back past the label's sign, but numbers may go on past a blank.
-            seed = any(a < len(value) for _, a, b in base_spans(text[start : start + 400]))
-            yield label[1].lower(), value, start, start + len(value), seed
+    done = 0
+    for known, after in [*sorted(span[1:] for span in base_spans(text)), (len(text), len(text))]:
+        while done < known and (mark := MARK.search(text, done, known)):
+            start = mark.start()
+            while start > done and (text[start - 1].isalnum() or text[start - 1] in "+._%/-"):
+                start -= 1
+            while not text[start].isalnum() and text[start] != "+" and start < mark.start():
+                start += 1
+            done = max(REST.match(text, mark.start(), known).end(), mark.end())
+            value = text[start:done].rstrip(" .:!?)]}*%$&#(+")
+            if value.count(")") > value.count("(") and text[start - 1 : start] == "(":
+                start, value = start - 1, "(" + value
+            if len(value) >= 5 and ("@" in value or sum(c in "0123456789" for c in value) >= 4):
+                yield start, start + len(value), False
+        if done < after:
+            yield max(known, done), after, True
+            done = after
+
+
+def contexts(text: str, start: int, end: int) -> list[str]:
+    """The label before a value, or else the one to three words before it, and those after it.
+
+    Words without a sign are marked by a line break on the value's side.
+    """
+    before = text[max(0, start - NEAR) : start].lower()
+    label = LABEL.search(before)
+    found = [label[1]] if label else []
+    bare = before.rstrip("\"'(")
+    if not label and bare[-1:].isspace():
+        words = bare.split()[start > NEAR :][-WORDS:]
+        found += [" ".join(words[-n:]) + "\n" for n in range(1, len(words) + 1)]
+    after = text[end : end + NEAR].lower()
+    if after[:1].isspace():
+        words = after.split()
+        words = words[: len(words) - (end + NEAR < len(text))][:WORDS]
+        found += ["\n" + " ".join(words[:n]) for n in range(1, len(words) + 1)]
+    return found
 
 
 def _labelled(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: list(labelled_values(text or "")))
+    return texts.map(lambda text: [(contexts(text, a, b), text[a:b], a, b, seed) for a, b, seed in identifiers(text)])
 
 
 def _base(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: base_spans(text or ""))
 
 
-def trusted_labels(labelled: DataFrame, rounds: int = 3, support: int = 5, confidence: float = 0.7) -> DataFrame:
-    """Labels that mostly stand before identifiers, found from known ones.
+def phrase_counts(docs: DataFrame, phrases: list[str]) -> DataFrame:
+    """How often each of ``phrases`` (lower-case words, one blank between) occurs in the texts. Columns: phrase, n."""
+    shared = docs.sparkSession.sparkContext.broadcast((set(phrases), {phrase.split()[-1] for phrase in phrases}))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        wanted, last = shared.value
+        held = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                words = text.lower().split()
+                for i in [i for i, word in enumerate(words, 1) if word in last]:
+                    held.update(p for n in range(1, min(i, WORDS) + 1) if (p := " ".join(words[i - n : i])) in wanted)
+        if held:
+            yield pd.DataFrame({"phrase": list(held.keys()), "n": list(held.values())})
+
+    found = docs.where("text is not null").select("text").mapInPandas(count, "phrase string, n long")
+    return found.groupBy("phrase").agg(F.sum("n").alias("n"))
+
+
+def trusted_labels(
+    docs: DataFrame, labelled: DataFrame, rounds: int = 3, support: int = 5, confidence: float = 0.7
+) -> DataFrame:
+    """Labels and phrases that mostly stand beside identifiers, found from known ones.
 
     ``labelled`` has label, value and seed. Labels and their distinct values
     form a graph. A label's confidence is the mean belief in its values,
     counted with one value more that isn't believed; labels with fewer than
-    ``support`` values have none. Belief in a seed is 1, and in another value
+    ``support`` values have none. For words without a sign, each place in
+    ``docs`` where they stand beside something else counts as such a value
+    too, so "the" is never trusted. Belief in a seed is 1, and in another value
     the chance that one of its labels is right. ``rounds`` carry belief from
     seeds to labels, to their other values, and on to the labels of those.
     Columns: label, confidence.
     """
-    edges = labelled.groupBy("label", "value").agg(F.max(F.col("seed").cast("double")).alias("seed"))
-    edges = edges.withColumn("belief", F.col("seed"))
-    scored = F.when(F.count("*") >= support, F.sum("belief") / (F.count("*") + 1)).otherwise(0.0)
+    edges = checkpointed(
+        labelled.groupBy("label", "value").agg(F.max(F.col("seed").cast("double")).alias("seed"), F.count("*").alias("n"))
+    )
+    labels = edges.groupBy("label").agg(F.count("*").alias("values"), F.sum("n").alias("beside")).where(F.col("values") >= support)
+    labels = checkpointed(labels.withColumn("phrase", F.when(F.col("label").contains("\n"), F.translate("label", "\n", ""))))
+    phrases = [row["phrase"] for row in labels.where("phrase is not null").select("phrase").distinct().collect()]
+    if phrases:
+        labels = labels.join(phrase_counts(docs, phrases), "phrase", "left")
+    else:
+        labels = labels.withColumn("n", F.lit(None).cast("long"))
+    labels = labels.select("label", "values", F.greatest(F.coalesce(F.col("n") - F.col("beside"), F.lit(0)), F.lit(0)).alias("others"))
+    # The rest can't be trusted, whatever their values are.
+    labels = labels.where(F.col("values") >= confidence * (F.col("values") + 1 + F.col("others"))).drop("values")
+    edges = checkpointed(edges.drop("n").join(labels, "label").withColumn("belief", F.col("seed")))
+    scored = F.sum("belief") / (F.count("*") + 1 + F.max("others"))
     for _ in range(rounds - 1):
         labels = edges.groupBy("label").agg(scored.alias("confidence"))
         doubt = F.exp(F.sum(F.log(1 - F.col("confidence"))))
@@ -118,13 +185,14 @@ def trusted_labels(labelled: DataFrame, rounds: int = 3, support: int = 5, confi
 def _with_discovered(docs: DataFrame, **graph) -> DataFrame:
     """``docs`` with ``_more``: the ``id`` spans of each text that has any, else null."""
     send_small_batches(docs.sparkSession)
-    values = F.pandas_udf(_labelled, "array<struct<label:string,value:string,start:int,end:int,seed:boolean>>")
+    values = F.pandas_udf(_labelled, "array<struct<labels:array<string>,value:string,start:int,end:int,seed:boolean>>")
     key = (F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"))
+    labelled = docs.where("text rlike '[0-9@]'").select(*key, F.explode(values("text")).alias("v"))
     labelled = checkpointed(
-        docs.where("text rlike '[:=#]'").select(*key, F.explode(values("text")).alias("v")).select("_id", "_text", "v.*")
+        labelled.select("_id", "_text", F.explode("v.labels").alias("label"), F.xxhash64("v.value").alias("value"), "v.start", "v.end", "v.seed")
     )
     found = (
-        labelled.where("not seed").join(trusted_labels(labelled, **graph), "label")
+        labelled.where("not seed").join(trusted_labels(docs, labelled, **graph), "label")
         .groupBy("_id", "_text")
         .agg(F.array_sort(F.collect_set(F.struct(F.lit("id").alias("kind"), "start", "end"))).alias("_more"))
     )
@@ -140,9 +208,10 @@ def find_personal_data(docs: DataFrame, **graph) -> DataFrame:
 
     Kinds are email, ip, card, phone and id, in this order, then by start.
     The first four follow fixed patterns and, for cards, the Luhn check. An
-    ``id`` is a value whose label (``passport no:``) was learnt from this
-    corpus to introduce personal data (see ``trusted_labels``, which takes
-    the further arguments); it doesn't overlap the others.
+    ``id`` is a value whose label (``passport no:``) or neighbouring words
+    (``call me at``) were learnt from this corpus to go with personal data
+    (see ``trusted_labels``, which takes the further arguments); it doesn't
+    overlap the others.
 
     All columns and rows stay; ``spans_`` is added where ``spans`` is taken.
     Null and empty texts have no spans. Rows equal in id and text are

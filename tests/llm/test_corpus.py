@@ -183,6 +183,25 @@ def test_labels_of_known_identifiers_reveal_others(spark):
     assert pii.find_personal_data(documents(spark, ODD).limit(0)).count() == 0
 
 
+def test_words_beside_known_identifiers_reveal_others(spark):
+    # Invented numbers.
+    rows = [(i, f"Please call me at +1 (017) 555-77{i} or not. Phone: +1 (018) 555-66{i}", "en", "a") for i in range(10, 30)]
+    rows += [(i, f"So +1 (019) 555-44{i} is my number, and the +1 (016) 555-33{i}, the end of the day", "en", "a") for i in range(30, 50)]
+    cases = {
+        60: "Just call me at 030-123 4567 today", 61: "Phone: (030) 123 4567.", 62: "Phone: 12" + "-345" * 30 + " then",
+        63: "Well, 030 99 88 77 is my number", 64: "Phone: GB29 NWBK 6016 1331 9268 19", 65: "the 123456 of it",
+    }
+    want = {60: "Just call me at [id] today", 61: "Phone: [id].", 62: "Phone: [id] then", 63: "Well, [id] is my number", 64: "Phone: [id]", 65: cases[65]}
+    docs = documents(spark, rows + [(i, text, "en", "a") for i, text in cases.items()])
+    assert {r["doc_id"]: r["text"] for r in pii.redact_personal_data(docs).where("doc_id >= 60").collect()} == want
+
+
+def test_phrases_are_counted_also_where_none_occur(spark):
+    docs = documents(spark, [(1, "Call me  at one, call me at two", "en", "a"), *ODD])
+    assert [tuple(r) for r in pii.phrase_counts(docs, ["me at"]).collect()] == [("me at", 2)]
+    assert pii.phrase_counts(docs, ["not there"]).isEmpty()
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     # Invented languages: the same letters, in different pairs.
     def text(lang, seed):
