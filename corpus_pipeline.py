@@ -35,9 +35,13 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of near-duplicates, the document with the smallest id stays; repeated rows count as one document."""
+    """Of near-duplicates, the document with the smallest id stays; repeated rows count as one document.
+
+    Among documents that share that id, or have none, a hash of the text decides.
+    """
     found = checkpointed(link_near_duplicates(docs))
-    gone = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
+    stays = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("component_key"))
+    gone = found.where(~stays).select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_gone_key")
     )
     gone = beside(gone.distinct())

@@ -142,8 +142,9 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     Null texts count as empty. Texts without words have n_shingles 0 and are
     linked with nothing. Each input row gives one row. Rows without an id
     take part; a component of such rows alone has component_id null.
-    Returns doc_id, text_key (``xxhash64`` of the text), n_shingles and
-    component_id.
+    Returns doc_id, text_key (``xxhash64`` of the text), n_shingles,
+    component_id and component_key: the smallest text_key under that id,
+    never null, so that both together name one document of the component.
     """
     send_small_batches(docs.sparkSession)
     sketches = checkpointed(sketch_documents(docs))
@@ -159,15 +160,19 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     if not more.isEmpty():
         found = components(links.unionByName(more))
     found = classes.join(found, "node", "left").select(
-        "set_key", "doc_id", "no_id", F.coalesce("component", "node").alias("component")
+        "set_key", "doc_id", "no_id", "text_key", F.coalesce("component", "node").alias("component")
+    )
+    labels = found.groupBy("component").agg(F.min(F.struct("no_id", "doc_id", "text_key")).alias("first"))
+    labels = found.join(labels, "component").select(
+        "set_key", F.col("first.doc_id").alias("component_id"), F.col("first.text_key").alias("component_key")
     )
-    labels = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    labels = found.join(labels, "component").select("set_key", "component_id")
     # Most classes have one document and are their own component; they need no join partner in one task.
-    alone = sketches.where("n_shingles = 0").select("doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id"))
+    alone = sketches.where("n_shingles = 0").select(
+        "doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id"), F.col("text_key").alias("component_key")
+    )
     return (
         sketches.where("n_shingles > 0").join(labels, "set_key")
-        .select("doc_id", "text_key", "n_shingles", "component_id").unionByName(alone)
+        .select("doc_id", "text_key", "n_shingles", "component_id", "component_key").unionByName(alone)
     )
 
 

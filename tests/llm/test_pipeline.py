@@ -48,3 +48,11 @@ def test_documents_without_known_language_stay(spark, scratch):
         assert {(r["doc_id"], r["lang"]) for r in identify(spark, docs, scratch).collect()} == {(i, lang) for i in range(20)}
     some = spark.createDataFrame([(i, t, "und" if i % 4 else "en", "web", len(t or "")) for i, t in enumerate(texts)], schema)
     assert {(r["doc_id"], r["lang"]) for r in identify(spark, some, scratch).collect()} == {(i, "en") for i in range(20)}
+
+
+def test_one_near_copy_stays_without_distinct_ids(spark, scratch):
+    base = _text("en", 1)
+    rows = [(i, f"{_text('de', k)} end{n}") for k, i in enumerate((None, 7)) for n in range(4)] + [(3, base), (9, base + " more"), (None, base + " too")]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = dict(corpus_pipeline.STAGES)["remove near-duplicates"](spark, docs, scratch).collect()
+    assert sorted(r["doc_id"] or 0 for r in kept) == [0, 3, 7]
