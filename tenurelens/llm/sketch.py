@@ -13,6 +13,8 @@ BYTE_CODES = _noise.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) +
 PLACE_CODES = _noise.integers(1, 1 << 63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
+#: Random orders of the registers, one per column; a stride through them would tie elements' places together.
+ORDERS = _noise.permuted(np.tile(np.arange(REGISTERS)[:, None], 4096), axis=0)
 BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
 
@@ -78,17 +80,16 @@ def registers(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """
     least = np.full((len(sizes), REGISTERS), np.inf)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    place, stride = hashes >> np.uint64(8), (hashes >> np.uint64(20)) | np.uint64(1)
+    order = (hashes >> np.uint64(20)) % np.uint64(ORDERS.shape[1])
     for turn in range(REGISTERS):
         if not len(owner):
             break
         drawn = scramble(hashes + np.array([turn + 1], np.uint64) * STEP) >> np.uint64(11)
-        slot = ((place + np.uint64(turn) * stride) % np.uint64(REGISTERS)).astype(np.int64)
-        np.minimum.at(least.reshape(-1), owner * REGISTERS + slot, (turn + drawn / float(1 << 53)) / REGISTERS)
+        np.minimum.at(least.reshape(-1), owner * REGISTERS + ORDERS[turn][order], (turn + drawn / float(1 << 53)) / REGISTERS)
         open_sets = np.isinf(least).any(1)
         going = open_sets[owner]
         if not going.all():
-            owner, hashes, place, stride = owner[going], hashes[going], place[going], stride[going]
+            owner, hashes, order = owner[going], hashes[going], order[going]
     least[sizes == 0] = 0.5
     points = -np.log1p(-np.minimum(least, 1 - 1e-16)) / RATE
     found = np.clip(np.floor(1 - np.log(np.maximum(points, 1e-300)) / np.log(BASE)), 1, 65535)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tenurelens.llm import fingerprint, jobs, langid, mixing, neardup, packing, pii, quality, topk, urlfilter, warc
+from tenurelens.llm import fingerprint, jobs, langid, mixing, neardup, packing, pii, quality, sketch, topk, urlfilter, warc
 from tenurelens.llm.tables import free_name
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, copy string"
@@ -99,6 +99,14 @@ def test_large_mixed_buckets_are_compared_in_blocks(spark):
     assert list(found["component_id"]) == linked_by_brute_force(texts)[0]
 
 
+def test_small_similar_sets_share_a_band():
+    sets = np.random.default_rng(5).integers(0, 1 << 64, (40000, 4), dtype=np.uint64)
+    three, four = (
+        sketch.registers(np.sort(sets[:, :n], 1).ravel(), np.full(len(sets), n)).view(np.int64) for n in (3, 4)
+    )
+    assert (~(three == four).any(1)).sum() <= 1  # about one in 200,000 is missed by chance
+
+
 def test_near_duplicates_odd_and_empty_tables(spark):
     docs = documents(spark, ODD)
     assert neardup.link_near_duplicates(docs).count() == len(ODD)
