@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tenurelens.llm.tables import free_name
 from tenurelens.session import checkpointed
 
+#: Ends the host in a key; hosts can't hold it.
+END = "#"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -23,8 +25,8 @@ def url_path(url: Column) -> Column:
 
 
 def canonical_key(labels: Column, path: Column) -> Column:
-    """Host labels from the top-level domain down, then the path: rules become prefixes of such keys."""
-    return F.concat(F.array_join(F.reverse(labels), "."), path)
+    """Host labels from the top-level domain down, ``END``, then the path: rules become prefixes of such keys."""
+    return F.concat(F.array_join(F.reverse(labels), "."), F.lit(END), path)
 
 
 def nested_rules(rules: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     taken gets a trailing underscore.
     """
     stacks = checkpointed(nested_rules(rules))
-    depth = stacks.agg(F.max(F.size(F.split(F.element_at(F.split("key", "/", 2), 1), r"\.")))).first()[0] or 0
+    depth = stacks.agg(F.max(F.size(F.split(F.element_at(F.split("key", END, 2), 1), r"\.")))).first()[0] or 0
     urls = pages.select(F.col("url").alias("_url")).where("_url like '%://%'").distinct()
     labels = F.split(url_host(F.col("_url")), r"\.")
     probes = (

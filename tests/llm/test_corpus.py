@@ -116,9 +116,9 @@ def test_near_duplicates_odd_and_empty_tables(spark):
 def test_url_rules(spark):
     rules = [
         ("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.example.net", "/en/x", "block"), ("com", "/a", "allow"),
-        ("com", "/a", "block"), ("b.com", "/", "allow"),
+        ("com", "/a", "block"), ("b.com", "/", "allow"), ("whole.org", "", "block"),
     ]
-    hosts = ["net", "example.net", "www.Example.NET", "a.example.net", "xexample.net", "b.com", "c.b.com", "com", "org", ""]
+    hosts = ["whole.org", "a.whole.org", "a.whole2.org", "net", "example.net", "www.Example.NET", "a.example.net", "xexample.net", "b.com", "c.b.com", "com", "org", ""]
     urls = [f"http://{h}{p}" for h in hosts for p in ("", "/", "/en/", "/en/x/y?q=/a", "/a#b", "?x")] + [None, "", "no url", "x://y://z/"]
     pages = spark.createDataFrame([(i, u, "mine") for i, u in enumerate(urls + urls)], "page_id long, url string, host string")
     found = urlfilter.judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
