@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -257,6 +258,44 @@ def test_fingerprints_estimate_similarity(spark):
         assert near[10 + i] == pytest.approx(same / (2 - same), abs=0.15)
 
 
+def fingerprinted(text):
+    """The method of ``fingerprint.add_fingerprint`` in plain Python."""
+
+    def hashed(parts, seed=42):
+        for part in parts:
+            seed = xxhash.xxh64_intdigest(part, seed)
+        return seed
+
+    found = [w.encode() for w in re.split(" +", re.sub(r"[\x09-\x0D]", " ", text).strip(" "))]
+    hashes = {hashed(found[i : i + 5]) for i in range(len(found) - 4)} or {hashed(found)}
+    signed = sorted(h - (1 << 64) if h >> 63 else h for h in hashes)
+    least = {}
+    for h in signed:
+        least.setdefault((h % (1 << 64)) >> 57, h)
+    digits = []
+    for place in range(128):
+        if place in least:
+            digits.append(least[place] & 15)
+        else:
+            stride = ((place * 40503) >> 3) | 1
+            lent = min((((b - place) * stride) & 127, h & ((1 << 48) - 1)) for b, h in least.items())[1]
+            digits.append(hashed([lent.to_bytes(8, "little"), place.to_bytes(8, "little")]) & 15)
+    return "".join(f"{d:x}" for d in digits)
+
+
+def test_fingerprints_equal_plain_python(spark):
+    texts = ["", "one", "a b c d", "\tfive words\nare  one shingle ", "é ü ö a b c", *[" ".join(words(n, n)) for n in (7, 40, 300, 2000)]]
+    rows = spark.createDataFrame([(t, "mine") for t in texts], "text string, _words string")
+    found = fingerprint.add_fingerprint(rows, "text", "print").collect()
+    assert [r["print"] for r in found] == [fingerprinted(t) for t in texts]
+    assert {r["_words"] for r in found} == {"mine"}
+
+
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    texts = spark.createDataFrame([(" ".join(words(i, 3 + i % 3)),) for i in range(2000)], "text string")
+    assert fingerprint.add_fingerprint(texts, "text", "print").select("print").distinct().count() == 2000
+
+
 def test_top_k_matches_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = draw.integers(-300, 300, (400, 8)).astype(float)
