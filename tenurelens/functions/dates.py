@@ -7,7 +7,8 @@ Two text formats occur:
 
 Spark reads a two-digit year as 20xx, so years at or above a pivot are moved
 back a century. Warehouse staging uses the pivot 70 (``70``-``99`` are 19xx);
-the stand-alone loader uses 69. Empty and NULL text give NULL. Staging is
+the stand-alone loader uses 69. Text in any other form, such as ``005-Sep-19``
+or `` 5-Sep-19``, is no date. Empty and NULL text give NULL. Staging is
 strict: text that is present but does not parse raises an error, because a
 silently dropped hire date would corrupt tenure. The loader is lenient and
 turns such text into NULL.
@@ -20,8 +21,11 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SHORT_PATTERN = "d-MMM-yy"
-DAY_FIRST_PATTERN = "d-M-yyyy"
+#: Per format: the exact form of its text, and the pattern that reads it.
+FORMATS = {
+    "short": (r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}\z", "d-MMM-yy"),
+    "day_first": (r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z", "d-M-yyyy"),
+}
 
 WAREHOUSE_PIVOT = 70
 LOADER_PIVOT = 69
@@ -31,8 +35,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _present(text: Column) -> Column:
-    return F.nullif(text, F.lit(""))
+def read_text(c, kind: str) -> Column:
+    """The date that text in exactly the given format names, two-digit years as 20xx; NULL for any other text.
+
+    The form is tested on its own, because Spark's patterns also take signs and extra digits.
+    """
+    form, pattern = FORMATS[kind]
+    return F.when(_col(c).rlike(form), F.try_to_date(_col(c), pattern))
 
 
 def _strict(text: Column, parsed: Column, what: str) -> Column:
@@ -57,24 +66,19 @@ def finish_parsed(text: Column, parsed: Column, kind: str, pivot: int = WAREHOUS
 def parse_short_date(c, pivot: int = WAREHOUSE_PIVOT, strict: bool = True) -> Column:
     """``day-Mon-yy`` text to a date; two-digit years >= ``pivot`` are 19xx."""
     text = _col(c)
-    return finish_parsed(text, F.try_to_date(_present(text), SHORT_PATTERN), "short", pivot, strict)
+    return finish_parsed(text, read_text(text, "short"), "short", pivot, strict)
 
 
 def parse_day_first_date(c, strict: bool = True) -> Column:
     """``day-month-yyyy`` text to a date."""
     text = _col(c)
-    return finish_parsed(text, F.try_to_date(_present(text), DAY_FIRST_PATTERN), "day_first", strict=strict)
-
-
-EXACT_FORM = {"short": r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}\z", "day_first": r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"}
+    return finish_parsed(text, read_text(text, "day_first"), "day_first", strict=strict)
 
 
 def is_unparsable(c, kind: str) -> Column:
     """Whether text is present but no calendar date in exactly its column's form."""
     text = _col(c)
-    pattern = SHORT_PATTERN if kind == "short" else DAY_FIRST_PATTERN
-    readable = text.rlike(EXACT_FORM[kind]) & F.try_to_date(text, pattern).isNotNull()
-    return text.isNotNull() & (text != "") & ~readable
+    return text.isNotNull() & (text != "") & read_text(text, kind).isNull()
 
 
 def as_date(c, kind: str, pivot: int = WAREHOUSE_PIVOT, strict: bool = True) -> Column:

@@ -91,8 +91,7 @@ def _parsed_text(df: DataFrame, raw_name: str, kind: str) -> Column | None:
     dtype = df.schema[raw_name].dataType
     if isinstance(dtype, (T.DateType, T.TimestampType)):
         return None
-    pattern = dates.SHORT_PATTERN if kind == "short" else dates.DAY_FIRST_PATTERN
-    return F.try_to_date(F.nullif(F.col(raw_name), F.lit("")), pattern)
+    return dates.read_text(raw_name, kind)
 
 
 def _finished_date(df: DataFrame, raw_name: str, kind: str, parsed: str) -> Column:
@@ -164,9 +163,19 @@ def turnover_flag(df: DataFrame) -> DataFrame:
     return df.withColumn("is_turnover", F.col("exit_date").isNotNull())
 
 
-def stg_employees(raw: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Typed employee lines with age, tenure, tenure bucket and turnover flag."""
+def as_known_on(employees: DataFrame, date: dt.date | str) -> DataFrame:
+    """Typed employee lines as a past date knew them: only started ones, and later exits unknown."""
+    day = dates.date_literal(date)
+    return employees.where(F.col("start_date") <= day).withColumn("exit_date", F.when(F.col("exit_date") <= day, F.col("exit_date")))
+
+
+def stg_employees(raw: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, known_only: bool = False) -> DataFrame:
+    """Typed employee lines with age, tenure, tenure bucket and turnover flag.
+
+    With ``known_only``, nothing that happened after ``as_of`` counts."""
     base = conform_columns(raw, schemas.EMPLOYEES, EMPLOYEE_COLUMNS)
+    if known_only:
+        base = as_known_on(base, as_of)
     return turnover_flag(add_tenure_bucket(employee_tenure(person_age(base, as_of), as_of)))
 
 

@@ -19,22 +19,37 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenurelens import DEFAULT_AS_OF, schemas
-from tenurelens.operators import marts, metrics, staging
+from tenurelens.functions import dates
+from tenurelens.operators import cleaning, marts, metrics, staging
 from tenurelens.sources import raw
+from tenurelens.sources.versions import latest_version
 
 
 class Warehouse:
-    """Staged, intermediate and mart datasets over one folder of raw exports."""
-
-    def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date | str = DEFAULT_AS_OF):
+    """Staged, intermediate and mart datasets over one folder of raw exports.
+
+    Staging stops at date text that it can't read, except in the tables
+    listed in ``without_unreadable``: there, such lines are left out.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        as_of: dt.date | str = DEFAULT_AS_OF,
+        without_unreadable: tuple[str, ...] = (),
+    ):
         self.spark = spark
-        self.source_dir = source_dir
+        self.source_dir = latest_version(spark, source_dir)
         self.as_of = as_of
+        self.without_unreadable = without_unreadable
 
     def raw(self, table: str) -> DataFrame:
-        return raw.read_export(self.spark, self.source_dir, table)
+        lines = raw.read_export(self.spark, self.source_dir, table)
+        return lines.where(~cleaning.unreadable_date(lines, table)) if table in self.without_unreadable else lines
 
     @cached_property
     def stg_employees(self) -> DataFrame:
@@ -95,3 +110,31 @@ class Warehouse:
         if name not in self.STAGED + self.INTERMEDIATE + self.MARTS:
             raise KeyError(name)
         return getattr(self, name)
+
+
+class PastWarehouse(Warehouse):
+    """The datasets as they would have stood on the date ``as_of``.
+
+    Only employees, answers, trainings and applications dated on or before it
+    count, and later exits are unknown. Values without a history, such as an
+    employee's rating, are today's.
+    """
+
+    def _until(self, df: DataFrame, date) -> DataFrame:
+        return df.where(date <= dates.date_literal(self.as_of))
+
+    @cached_property
+    def stg_employees(self) -> DataFrame:
+        return staging.stg_employees(self.raw(schemas.EMPLOYEES), self.as_of, known_only=True)
+
+    @cached_property
+    def stg_engagement(self) -> DataFrame:
+        return self._until(staging.stg_engagement(self.raw(schemas.SURVEYS)), F.col("survey_date"))
+
+    @cached_property
+    def stg_training(self) -> DataFrame:
+        return self._until(staging.stg_training(self.raw(schemas.TRAINING)), dates.utc_date("training_date"))
+
+    @cached_property
+    def stg_recruitment(self) -> DataFrame:
+        return self._until(staging.stg_recruitment(self.raw(schemas.APPLICANTS), self.as_of), F.col("application_date"))

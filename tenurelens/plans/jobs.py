@@ -20,6 +20,7 @@ from tenurelens.plans.datasets import Warehouse
 from tenurelens.plans.study import TurnoverStudy
 from tenurelens.session import fresh_run_dir
 from tenurelens.sources import raw, sinks
+from tenurelens.sources.versions import new_version
 from tenurelens.streaming import summaries
 
 AsOf = dt.date | str
@@ -71,8 +72,8 @@ def int_training_summary(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAU
 
 
 def _stored_mart(spark: SparkSession, data_dir: str, name: str, as_of: AsOf, target_dir: str | None) -> DataFrame:
-    target = target_dir or sinks.next_version(spark, name, data_dir, name)
-    sinks.publish_mart(Warehouse(spark, data_dir, as_of).dataset(name), target, name)
+    with new_version(spark, target_dir or sinks.job_folder(spark, name, data_dir)) as target:
+        sinks.publish_mart(Warehouse(spark, data_dir, as_of).dataset(name), target, name)
     return sinks.read_mart(spark, target, name)
 
 

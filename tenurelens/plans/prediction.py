@@ -23,6 +23,7 @@ from tenurelens.operators import evaluation, modeling
 from tenurelens.plans.study import TurnoverStudy
 from tenurelens.session import checkpointed
 from tenurelens.sources import sinks
+from tenurelens.sources.versions import new_version
 
 PREDICTIONS = "ml_turnover_predictions"
 
@@ -55,12 +56,25 @@ def predict_turnover_run(
     as_of: dt.date | str = DEFAULT_AS_OF,
     test_fraction: float = 0.2,
     seed: int = 42,
-    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Fit, evaluate, save and score. Returns the stored predictions:
-    (employee_id, turnover_probability, risk_level). A stored employee
+    (employee_id, turnover_probability, risk_level)."""
+    with new_version(spark, target_dir or sinks.job_folder(spark, "predict_turnover", source_dir)) as target:
+        store_predictions(spark, source_dir, target, as_of, test_fraction, seed)
+    return sinks.read_mart(spark, target, PREDICTIONS)
+
+
+def store_predictions(
+    spark: SparkSession,
+    source_dir: str,
+    target: str,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    test_fraction: float = 0.2,
+    seed: int = 42,
+    profile: DataFrame | None = None,
+) -> int:
+    """The prediction job's tables in ``target``; returns the number of predictions. A stored employee
     profile can be given, to save computing it from the exports."""
-    target = target_dir or sinks.next_version(spark, "predict_turnover", source_dir, PREDICTIONS)
     study = TurnoverStudy(spark, source_dir, as_of)
     if profile is not None:
         study.use_profile(profile)
@@ -82,8 +96,7 @@ def predict_turnover_run(
     save_model_run(fit, _run_tables(spark, fit, holdout), f"{target}/run")
 
     predictions = study.production_scored().select("employee_id", "turnover_probability", "risk_level")
-    sinks.save_predictions(predictions, target, PREDICTIONS)
-    return sinks.read_mart(spark, target, PREDICTIONS)
+    return sinks.save_predictions(predictions, target, PREDICTIONS)
 
 
 VALIDATED = "validated_predictions"
@@ -100,17 +113,17 @@ def validated_turnover_model(
     """Fit the tenure model on the training rows alone and judge it on the
     test rows. Saves the model with its summary and test metrics; returns
     every row with its part of the split, probability and predicted class."""
-    target = target_dir or sinks.next_version(spark, "validated_turnover", source_dir, VALIDATED)
     study = TurnoverStudy(spark, source_dir, as_of)
-    sinks.publish_mart(study.split(test_fraction, seed), target, "split")
-    rows = sinks.read_mart(spark, target, "split")
-    fit = modeling.fit_logit(rows.where(F.col("split") == "train"), ["tenure_days"], "Tenure Only")
-    scored = modeling.score_turnover(rows, fit).select(
-        "employee_id", "tenure_days", modeling.LABEL, "split", "turnover_probability", "predicted_turnover"
-    )
-    test = scored.where(F.col("split") == "test").withColumns(
-        {"actual": F.col(modeling.LABEL), "predicted": F.col("predicted_turnover")}
-    )
-    save_model_run(fit, _run_tables(spark, fit, test), f"{target}/run")
-    sinks.publish_mart(scored, target, VALIDATED)
+    with new_version(spark, target_dir or sinks.job_folder(spark, "validated_turnover", source_dir)) as target:
+        sinks.publish_mart(study.split(test_fraction, seed), target, "split")
+        rows = sinks.read_mart(spark, target, "split")
+        fit = modeling.fit_logit(rows.where(F.col("split") == "train"), ["tenure_days"], "Tenure Only")
+        scored = modeling.score_turnover(rows, fit).select(
+            "employee_id", "tenure_days", modeling.LABEL, "split", "turnover_probability", "predicted_turnover"
+        )
+        test = scored.where(F.col("split") == "test").withColumns(
+            {"actual": F.col(modeling.LABEL), "predicted": F.col("predicted_turnover")}
+        )
+        save_model_run(fit, _run_tables(spark, fit, test), f"{target}/run")
+        sinks.publish_mart(scored, target, VALIDATED)
     return sinks.read_mart(spark, target, VALIDATED)

@@ -22,10 +22,16 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def modified(spark: SparkSession, path: str) -> int:
-    """When a file was last written, in milliseconds since 1970; 0 if it is missing."""
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file; an error if it exists."""
     fs, p = _fs_and_path(spark, path)
-    return int(fs.getFileStatus(p).getModificationTime()) if fs.exists(p) else 0
+    fs.create(p, False).close()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made, with all it holds."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
 
 
 def single_file_glob(path: str) -> tuple[str, str]:

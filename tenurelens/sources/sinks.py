@@ -1,7 +1,8 @@
 """Writing datasets, marts and model runs.
 
-Tables are Parquet directories. Marts and the predictions table are replaced
-in full on every run; the stand-alone loader instead refuses to overwrite.
+Tables are Parquet directories. Jobs write them as complete sets (see
+:mod:`tenurelens.sources.versions`), so every run replaces its tables in full;
+the stand-alone loader instead refuses to overwrite.
 Row counts are taken with :class:`pyspark.sql.Observation` during the write,
 so reporting them costs no extra pass over the data.
 """
@@ -10,42 +11,33 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tenurelens.session import shared_dir
-from tenurelens.sources import paths
+from tenurelens.sources.versions import latest_version
 
 
 def table_path(target_dir: str, name: str) -> str:
     return f"{target_dir.rstrip('/')}/{name}"
 
 
-def _versions(spark: SparkSession, job: str, source_dir: str, last_table: str) -> list[str]:
-    """The two folders that hold a job's results over one source, older first.
-
-    A version counts as written when its last table is complete, so one that
-    stopped midway is the older of the two."""
+def job_folder(spark: SparkSession, job: str, source_dir: str) -> str:
+    """Where a job without a target folder keeps its results over one source."""
     source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    base = f"{shared_dir(spark)}/tenurelens/{job}/{source}"
-    return sorted((f"{base}/{v}" for v in ("a", "b")), key=lambda v: paths.modified(spark, f"{v}/{last_table}/_SUCCESS"))
-
-
-def next_version(spark: SparkSession, job: str, source_dir: str, last_table: str) -> str:
-    """Where a job without a target folder writes: over the older of its two
-    stored results, so the latest one stays readable until the run after this."""
-    return _versions(spark, job, source_dir, last_table)[0]
+    return f"{shared_dir(spark)}/tenurelens/{job}/{source}"
 
 
-def latest_version(spark: SparkSession, job: str, source_dir: str, last_table: str) -> str:
-    """The folder of a job's latest complete result over a source."""
-    return _versions(spark, job, source_dir, last_table)[1]
+def _write(df: DataFrame, path: str, mode: str) -> int:
+    return counted_write(df, path, mode)["rows"]
 
 
-def _write(df: DataFrame, path: str, mode: str) -> int:
+def counted_write(df: DataFrame, path: str, mode: str = "overwrite", **conditions: Column) -> dict[str, int]:
+    """Store a dataset; returns its number of ``rows``, and of those that meet each condition."""
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
-    return int(obs.get["rows"])
+    counts = [F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(name) for name, c in conditions.items()]]
+    df.observe(obs, *counts).write.mode(mode).parquet(path)
+    return {name: int(n) for name, n in obs.get.items()}
 
 
 def write_new_table(df: DataFrame, target_dir: str, name: str) -> int:
@@ -66,8 +58,8 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_mart(spark: SparkSession, target_dir: str, name: str, types: dict | None = None) -> DataFrame:
-    """Read a stored dataset, optionally casting some columns."""
-    df = spark.read.parquet(table_path(target_dir, name))
+    """Read a stored dataset, of the latest complete set in a versioned folder, optionally casting some columns."""
+    df = spark.read.parquet(table_path(latest_version(spark, target_dir), name))
     if types:
         df = df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
     return df

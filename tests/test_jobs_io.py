@@ -13,7 +13,7 @@ def test_seed_replaces_and_counts(spark, sf0001, scratch):
     assert first == again and set(first) == set(schemas.RAW_TABLES)
     for t in schemas.RAW_TABLES:
         assert spark.read.parquet(f"{sf0001}/{t}.parquet").count() == first[t]
-        assert spark.read.parquet(f"{scratch}/{t}.parquet").count() == first[t]
+        assert sinks.read_mart(spark, scratch, f"{t}.parquet").count() == first[t]
 
 
 def test_ingest_never_overwrites(spark, sf0001, scratch):

@@ -3,6 +3,8 @@ import os
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
 
 from tenurelens.plans import prediction, refresh
+from tenurelens.sources import sinks
+from tenurelens.sources.versions import latest_version
 
 
 def test_warehouse_refresh_reports_every_dataset(spark, sf0001, scratch):
@@ -18,19 +20,20 @@ def test_warehouse_refresh_reports_every_dataset(spark, sf0001, scratch):
     assert out["predict_turnover_run"] <= out["mrt_employee_360"]
     again = {r["dataset"]: r["row_count"] for r in refresh.warehouse_refresh(spark, sf0001, scratch).collect()}
     assert again == out
-    assert spark.read.parquet(os.path.join(scratch, "mrt_employee_360")).count() == out["mrt_employee_360"]
+    assert sinks.read_mart(spark, scratch, "mrt_employee_360").count() == out["mrt_employee_360"]
     spark.catalog.dropTempView("stg_employees")
 
 
 def test_prediction_run_saves_a_reloadable_model(spark, sf0001, scratch):
     stored = prediction.predict_turnover_run(spark, sf0001, scratch)
     assert stored.columns == ["employee_id", "turnover_probability", "risk_level"]
-    model = GeneralizedLinearRegressionModel.load(os.path.join(scratch, "run", "model"))
+    target = latest_version(spark, scratch)
+    model = GeneralizedLinearRegressionModel.load(os.path.join(target, "run", "model"))
     assert len(model.coefficients) == 1
-    metrics = {n: spark.read.parquet(os.path.join(scratch, "run", n)).count() for n in
+    metrics = {n: spark.read.parquet(os.path.join(target, "run", n)).count() for n in
                ("holdout_accuracy", "holdout_classification_report", "holdout_confusion_matrix", "holdout_roc_auc")}
     assert metrics == {"holdout_accuracy": 1, "holdout_classification_report": 4,
                        "holdout_confusion_matrix": 4, "holdout_roc_auc": 1}
-    support = spark.read.parquet(os.path.join(scratch, "run", "holdout_confusion_matrix")).agg({"n": "sum"}).first()[0]
-    frame = spark.read.parquet(os.path.join(scratch, "frame")).count()
+    support = spark.read.parquet(os.path.join(target, "run", "holdout_confusion_matrix")).agg({"n": "sum"}).first()[0]
+    frame = spark.read.parquet(os.path.join(target, "frame")).count()
     assert support == -(-frame // 5)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tenurelens import schemas
 from tenurelens.operators import changes, masking, modeling, staging, trends
 from tenurelens.plans import eda, jobs, prediction, refresh
-from tenurelens.sources import raw, sinks
+from tenurelens.sources import raw, sinks, versions
 from tests.rows import raw_frame
 
 
@@ -92,19 +92,17 @@ def test_validated_model_follows_from_its_training_rows(spark, sf001, scratch):
     fit = modeling.fit_logit(rows.where("split = 'train'"), ["tenure_days"])
     gap = F.max(F.abs(F.col("turnover_probability") - modeling.probability(fit)))
     assert rows.agg(gap).first()[0] < 1e-9
-    summary = sinks.read_mart(spark, f"{scratch}/run", "fit_summary").first()
+    summary = sinks.read_mart(spark, f"{versions.latest_version(spark, scratch)}/run", "fit_summary").first()
     assert summary["n_obs"] == rows.where("split = 'train' AND tenure_days IS NOT NULL").count()
-    accuracy = sinks.read_mart(spark, f"{scratch}/run", "holdout_accuracy").first()
+    accuracy = sinks.read_mart(spark, f"{versions.latest_version(spark, scratch)}/run", "holdout_accuracy").first()
     assert accuracy["n"] == rows.where("split = 'test'").count()
 
 
-def test_jobs_without_a_target_keep_two_versions(spark, sf0001):
+def test_jobs_without_a_target_write_a_new_version(spark, sf0001):
     first, second = (jobs.mrt_recruitment_funnel(spark, sf0001) for _ in range(2))
-    assert first.count() == second.count()
-    latest = sinks.latest_version(spark, "mrt_recruitment_funnel", sf0001, "mrt_recruitment_funnel")
+    latest = versions.latest_version(spark, sinks.job_folder(spark, "mrt_recruitment_funnel", sf0001))
     assert latest in second.inputFiles()[0] and latest not in first.inputFiles()[0]
-    third = jobs.mrt_recruitment_funnel(spark, sf0001)
-    assert os.path.dirname(third.inputFiles()[0]) == os.path.dirname(first.inputFiles()[0])
+    assert first.count() == second.count()
 
 
 def test_exploratory_report_repeats_the_single_queries(spark, sf0001):
