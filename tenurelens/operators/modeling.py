@@ -88,15 +88,19 @@ def complete_rows(df: DataFrame, features) -> DataFrame:
     return df.where(cond)
 
 
-def fit_logit(df: DataFrame, features, name: str = "", max_iter: int = 100, tol: float = 1e-8) -> LogitFit:
+def fit_logit(
+    df: DataFrame, features, name: str = "", max_iter: int = 100, tol: float = 1e-8, weight: str | None = None
+) -> LogitFit:
     """Fit ``LABEL ~ features`` on the rows where every feature is present.
+    ``weight`` names a column that says how many rows each stands for.
 
     Raises :class:`ModelFitError` when the label has a single class, when the
     iterations do not converge or when the estimates are not finite, as
     happens for separable data.
     """
     features = tuple(features)
-    rows = complete_rows(df, features).select(LABEL, *[F.col(f).cast("double").alias(f) for f in features])
+    times = F.lit(1) if weight is None else F.col(weight)
+    rows = complete_rows(df, features).select(LABEL, *[F.col(f).cast("double").alias(f) for f in features], times.alias("_times"))
     # The likelihood depends on the rows only through the number of rows per
     # distinct (label, features) combination, so the fit runs on those counts
     # as frequency weights: same estimates, errors and deviance, but each
@@ -104,7 +108,7 @@ def fit_logit(df: DataFrame, features, name: str = "", max_iter: int = 100, tol:
     # per distinct tenure in days) rather than over every line. The counts
     # are combined map-side and kept in memory for the iterations; lost
     # blocks are recomputed from lineage.
-    counts = rows.groupBy(LABEL, *features).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
+    counts = rows.groupBy(LABEL, *features).agg(F.sum("_times").cast("double").alias(WEIGHT))
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _fit_counts(counts, features, name, max_iter, tol)

@@ -46,6 +46,7 @@ def prefix_sums(
     descending: bool = False,
     tie_cols=(),
     n_ranges: int | None = None,
+    next_cols=(),
 ) -> DataFrame:
     """Add ``<c>_before`` for every ``c`` in ``sum_cols``: the sum of ``c``
     over the rows that come earlier in the order (``order_col`` then
@@ -56,31 +57,46 @@ def prefix_sums(
     ``n_ranges`` defaults to the session's shuffle partition count, between
     64 and 4096, so the work spreads over about as many tasks as a shuffle
     would; each row finds its range by binary search over the cut points.
+
+    ``next_cols`` adds ``<c>_next``: the value of ``c`` in the next row of the
+    order, NULL in the last. A range's last row takes it from the first row
+    of the range after it. Rows must not tie then.
     """
     if n_ranges is None:
         shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
         n_ranges = min(MAX_RANGES, max(64, shuffle))
-    sum_cols = list(sum_cols)
+    sum_cols, next_cols = list(sum_cols), list(next_cols)
     partition_cols = list(partition_cols)
     probs = [i / n_ranges for i in range(1, n_ranges)]
     bounds = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * n_ranges)))) if probs else []
     ranged = _with_range(df, order_col, bounds, descending)
 
-    totals = ranged.groupBy(*partition_cols, "_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    before = Window.partitionBy(*partition_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    following = F.struct(order_col, *next_cols)
+    first = (F.max_by if descending else F.min_by)(following, F.col(order_col))
+    totals = ranged.groupBy(*partition_cols, "_range").agg(
+        *[F.sum(c).alias(f"_t_{c}") for c in sum_cols], *([first.alias("_first")] if next_cols else [])
+    )
+    ranges = Window.partitionBy(*partition_cols).orderBy("_range")
+    before = ranges.rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *partition_cols,
         "_range",
         *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sum_cols],
+        *([F.lead("_first").over(ranges).alias("_beyond")] if next_cols else []),
     )
 
     key = F.col(order_col)
     order = [key.desc() if descending else key.asc()] + [F.col(c).asc_nulls_first() for c in tie_cols]
-    inner = Window.partitionBy(*partition_cols, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumns({f"_l_{c}": F.coalesce(F.sum(c).over(inner), F.lit(0)) for c in sum_cols})
+    inner = Window.partitionBy(*partition_cols, "_range").orderBy(*order)
+    earlier = inner.rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumns({f"_l_{c}": F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in sum_cols})
+    if next_cols:
+        local = local.withColumn("_next", F.lead(following).over(inner))
     joined = local.join(F.broadcast(offsets), [*partition_cols, "_range"], "inner")
-    return joined.withColumns({f"{c}_before": F.col(f"_l_{c}") + F.col(f"_o_{c}") for c in sum_cols}).drop(
-        "_range", *[f"_l_{c}" for c in sum_cols], *[f"_o_{c}" for c in sum_cols]
+    found = {f"{c}_before": F.col(f"_l_{c}") + F.col(f"_o_{c}") for c in sum_cols}
+    found |= {f"{c}_next": F.coalesce("_next", "_beyond")[c] for c in next_cols}
+    return joined.withColumns(found).drop(
+        "_range", "_next", "_beyond", *[f"_l_{c}" for c in sum_cols], *[f"_o_{c}" for c in sum_cols]
     )
 
 

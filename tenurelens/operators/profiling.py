@@ -17,10 +17,12 @@ def _count_where(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def value_share(df: DataFrame, column: str, places: int = 1) -> DataFrame:
+def value_share(df: DataFrame, column: str, places: int = 1, weight: str | None = None) -> DataFrame:
     """Percentage of non-NULL rows per value of ``column``, rounded with
-    halves to even, largest share first."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    halves to even, largest share first. ``weight`` names a column that says
+    how many rows each stands for."""
+    rows = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(rows.alias("_n"))
     # The total is summed over the aggregated rows, one per distinct value
     # (a handful for the flags and bands this is used on), so the input is
     # read once and the unpartitioned window sees only those rows.

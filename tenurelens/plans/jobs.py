@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenurelens import DEFAULT_AS_OF, schemas
 from tenurelens.operators import evaluation, marts, modeling, profiling, quality, reports, trends
 from tenurelens.plans.datasets import Warehouse
-from tenurelens.plans.study import TurnoverStudy
+from tenurelens.plans.study import LINES, TurnoverStudy
 from tenurelens.session import fresh_run_dir
 from tenurelens.sources import raw, sinks
 from tenurelens.sources.versions import new_version
@@ -346,6 +346,10 @@ def _scored(spark, data_dir, as_of) -> DataFrame:
     return TurnoverStudy(spark, data_dir, as_of).scored()
 
 
+def _scored_counts(spark, data_dir, as_of) -> DataFrame:
+    return TurnoverStudy(spark, data_dir, as_of).scored_counts()
+
+
 def score_turnover(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """In-sample turnover probability and predicted class of every employee line."""
     return _scored(spark, data_dir, as_of).select(
@@ -367,9 +371,9 @@ def risk_category(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_O
 
 def current_risk_mix(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Percentage of current employees per risk band."""
-    scored = modeling.current_employees(_scored(spark, data_dir, as_of))
+    scored = modeling.current_employees(_scored_counts(spark, data_dir, as_of))
     banded = scored.withColumn("risk_cat", modeling.risk_category("turnover_probability"))
-    return profiling.value_share(banded, "risk_cat", 1)
+    return profiling.value_share(banded, "risk_cat", 1, weight=LINES)
 
 
 def high_risk_current_employees(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
@@ -379,37 +383,37 @@ def high_risk_current_employees(spark: SparkSession, data_dir: str, as_of: AsOf
 
 def confusion_matrix(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Scored lines per actual and predicted class, empty cells included."""
-    return evaluation.confusion_matrix(_scored(spark, data_dir, as_of))
+    return evaluation.confusion_matrix(_scored_counts(spark, data_dir, as_of), weight=LINES)
 
 
 def model_accuracy(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Share of scored lines whose predicted class is the actual one."""
-    return evaluation.model_accuracy(_scored(spark, data_dir, as_of))
+    return evaluation.model_accuracy(_scored_counts(spark, data_dir, as_of), weight=LINES)
 
 
 def classification_report(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Precision, recall, F1 and support per class with macro and weighted averages."""
-    return evaluation.classification_report(_scored(spark, data_dir, as_of))
+    return evaluation.classification_report(_scored_counts(spark, data_dir, as_of), weight=LINES)
 
 
 def roc_auc(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Exact in-sample area under the ROC curve, ties counting half."""
-    return evaluation.roc_auc(_scored(spark, data_dir, as_of))
+    return evaluation.roc_auc(_scored_counts(spark, data_dir, as_of), weight=LINES)
 
 
 def roc_curve(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """ROC points per distinct probability, collinear interior points dropped."""
-    return evaluation.roc_curve(_scored(spark, data_dir, as_of))
+    return evaluation.roc_curve(_scored_counts(spark, data_dir, as_of), weight=LINES)
 
 
 def binned_roc_auc(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Cheaper AUC from a down-sampled curve, with the row count."""
-    return evaluation.binned_roc_auc(_scored(spark, data_dir, as_of))
+    return evaluation.binned_roc_auc(_scored_counts(spark, data_dir, as_of), weight=LINES)
 
 
 def risk_by_tenure(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Mean probability and headcount per tenure in days and outcome, the data of a probability-by-tenure chart."""
-    return evaluation.risk_by_tenure(_scored(spark, data_dir, as_of)).select(
+    return evaluation.risk_by_tenure(_scored_counts(spark, data_dir, as_of), weight=LINES).select(
         "tenure_days", "is_turnover", "turnover_probability", "n"
     )
 

@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from tenurelens import DEFAULT_AS_OF
 from tenurelens.operators import evaluation, modeling
 from tenurelens.plans.datasets import Warehouse
+from tenurelens.session import checkpointed
+
+#: Number of profile lines that a row of :attr:`TurnoverStudy.tenure_counts` stands for.
+LINES = "n_lines"
 
 
 class TurnoverStudy:
@@ -62,13 +66,26 @@ class TurnoverStudy:
                 base.unpersist()
         return [self._fits[name] for name, _ in modeling.CANDIDATE_MODELS]
 
+    @cached_property
+    def tenure_counts(self) -> DataFrame:
+        """Profile lines per tenure in days and outcome, stored: at most two rows per day of tenure.
+
+        The tenure model and all its in-sample metrics depend on nothing else."""
+        return checkpointed(self.labelled.groupBy("tenure_days", "is_turnover", modeling.LABEL).agg(F.count(F.lit(1)).alias(LINES)))
+
+    def scored_counts(self) -> DataFrame:
+        """:attr:`tenure_counts` scored by the tenure model fitted on them, with 'actual' and 'predicted'."""
+        fit = modeling.fit_logit(self.tenure_counts, ["tenure_days"], modeling.TENURE_ONLY[0], weight=LINES)
+        return self._for_metrics(modeling.score_turnover(self.tenure_counts, fit, self.threshold))
+
+    @staticmethod
+    def _for_metrics(scored: DataFrame) -> DataFrame:
+        return scored.withColumns({"actual": F.col(modeling.LABEL), "predicted": F.col("predicted_turnover")})
+
     def scored(self) -> DataFrame:
         """Every profile line scored in sample by the analysis tenure fit,
         with 'actual' (the label) and 'predicted' (the class) for metrics."""
-        scored = modeling.score_turnover(self.labelled, self.fit(), self.threshold)
-        return scored.withColumns(
-            {"actual": F.col(modeling.LABEL), "predicted": F.col("predicted_turnover")}
-        )
+        return self._for_metrics(modeling.score_turnover(self.labelled, self.fit(), self.threshold))
 
     # Production model of the prediction job.
 

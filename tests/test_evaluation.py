@@ -77,6 +77,15 @@ def test_prefix_sums_match_python(spark):
         assert r["v_before"] == sum(v for g, k, v in data if g == r["g"] and k > r["k"])
 
 
+@pytest.mark.parametrize("descending", [False, True])
+def test_next_rows_are_found_across_ranges(spark, descending):
+    keys = random.Random(6).sample(range(10_000), 300)
+    df = spark.createDataFrame([(k, -k) for k in keys], "k long, v long")
+    got = {r["k"]: r["v_next"] for r in prefix_sums(df, "k", ["v"], descending=descending, n_ranges=9, next_cols=["v"]).collect()}
+    order = sorted(keys, reverse=descending)
+    assert got == dict(zip(order, [-k for k in order[1:]] + [None]))
+
+
 def test_expand_counts_in_chunks(spark):
     df = spark.createDataFrame([("a", 10), ("b", 1), ("c", 0), ("d", 7)], "k string, n long")
     got = Counter(r["k"] for r in expand_counts(df, "n", chunk=3).collect())
@@ -107,6 +116,25 @@ def test_stratified_split_counts(spark, n_pos, n_neg, dup):
     assert Counter(tuple(r) for r in again.collect()) == Counter(tuple(r) for r in rows)
 
 
+def test_split_ranks_only_the_range_where_a_quota_ends(spark, monkeypatch):
+    df = _split_rows(spark, 300, 500, dup=60)
+    cols = ["employee_id", "tenure_days"]
+    whole = Counter(tuple(r) for r in evaluation.stratified_split(df, "is_turnover_int", cols).collect())
+    monkeypatch.setattr(evaluation, "RANKED_AT_ONCE", 20)
+    assert Counter(tuple(r) for r in evaluation.stratified_split(df, "is_turnover_int", cols).collect()) == whole
+
+
+def test_counted_rows_give_the_same_metrics(spark):
+    rows = [(p / 10, a, int(p > 5)) for p, a, n in ((1, 0, 3), (4, 1, 2), (6, 0, 1), (8, 1, 5), (9, 0, 2)) for _ in range(n)]
+    df = spark.createDataFrame(rows, "turnover_probability double, actual int, predicted int")
+    counted = df.groupBy(df.columns).count()
+    for metric in (
+        evaluation.confusion_matrix, evaluation.model_accuracy, evaluation.classification_report,
+        evaluation.roc_auc, evaluation.roc_curve, evaluation.binned_roc_auc,
+    ):
+        assert sorted(map(str, metric(counted, weight="count").collect())) == sorted(map(str, metric(df).collect()))
+
+
 def test_confusion_and_report(spark):
     rows = [(1, 1)] * 3 + [(1, 0)] * 2 + [(0, 0)] * 4 + [(0, 1)]
     df = spark.createDataFrame(rows, "actual int, predicted int")

@@ -11,7 +11,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 
 def _fits_a_model(fn) -> bool:
     source = inspect.getsource(fn)
-    return "TurnoverStudy" in source or "_scored(" in source
+    return "TurnoverStudy" in source or "_scored" in source
 
 
 # Jobs that build a lazy plan (marts and streams store their output first);
@@ -38,3 +38,9 @@ def test_training_summary_reads_only_needed_columns(spark, sf0001):
     df = jobs.int_training_summary(spark, sf0001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "location" not in plan and "trainer" not in plan
+
+
+@pytest.mark.parametrize("name", ["current_risk_mix", "confusion_matrix", "roc_curve", "risk_by_tenure"])
+def test_in_sample_metrics_use_the_stored_counts(spark, sf0001, name):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "parquet" not in plan.lower() and "SortMergeJoin" not in plan
