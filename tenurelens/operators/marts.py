@@ -106,9 +106,19 @@ def mrt_employee_360(
     employee_metrics: DataFrame, engagement_metrics: DataFrame, training_summary: DataFrame
 ) -> DataFrame:
     """One wide row per employee line: profile, latest survey and training summary."""
-    joined = left_join_on_employee(
-        employee_metrics, [(engagement_metrics, ENGAGEMENT_FIELDS), (training_summary, TRAINING_FIELDS)]
-    )
+    return employee_profile(joined_employees(employee_metrics, engagement_metrics, training_summary))
+
+
+def joined_employees(employee_metrics: DataFrame, engagement_metrics: DataFrame, training_summary: DataFrame) -> DataFrame:
+    """Every employee line beside its latest survey and training summary, NULL where there is none.
+
+    Stored once, it saves the employee marts from joining these lines again."""
+    sides = [(engagement_metrics, ENGAGEMENT_FIELDS), (training_summary, TRAINING_FIELDS)]
+    return left_join_on_employee(employee_metrics, sides)
+
+
+def employee_profile(joined: DataFrame) -> DataFrame:
+    """The employee 360 mart, from :func:`joined_employees`."""
     return fill_profile_defaults(joined).select(*EMPLOYEE_360_COLUMNS)
 
 
@@ -161,10 +171,18 @@ def mrt_turnover_analysis(employee_metrics: DataFrame, engagement_metrics: DataF
     """Every employee line with exit details and its latest survey; survey
     columns stay NULL for employees who never answered."""
     base = exit_details(employee_metrics.select(*TURNOVER_PROFILE_COLUMNS, "termination_description", "termination_type"))
-    joined = left_join_on_employee(base, [(engagement_metrics, EXIT_ENGAGEMENT_FIELDS)])
+    return _turnover_columns(left_join_on_employee(base, [(engagement_metrics, EXIT_ENGAGEMENT_FIELDS)]))
+
+
+def _turnover_columns(joined: DataFrame) -> DataFrame:
     return joined.select(*TURNOVER_PROFILE_COLUMNS, "exit_type", "exit_reason", *EXIT_ENGAGEMENT_FIELDS)
 
 
+def turnover_details(joined: DataFrame) -> DataFrame:
+    """The turnover analysis mart, from :func:`joined_employees`."""
+    return _turnover_columns(exit_details(joined))
+
+
 FUNNEL_KEYS = ("job_title", "education_level", "application_year", "application_quarter")
 
 # Application statuses counted as funnel stages. 'Applied' and any other

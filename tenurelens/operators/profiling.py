@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenurelens.functions import rounding
+from tenurelens.operators.ordering import prefix_sums
+from tenurelens.session import checkpointed
 
 
 def _count_where(cond: Column) -> Column:
@@ -40,38 +42,39 @@ def describe_numeric(df: DataFrame, columns) -> DataFrame:
     of each column, NULLs ignored, one row per column.
 
     Quartiles are exact, interpolating linearly at position p * (n - 1) of the
-    sorted values. Spark's ``percentile`` keeps one counter per distinct
-    value and merges them map-side, so memory follows the number of distinct
-    values (days of tenure, years of age), not the number of rows. For
-    columns with unbounded distinct values use ``percentile_approx``.
+    sorted values. Rows are counted per distinct value, and running counts
+    over ranges of values tell which values stand at those positions, so even
+    a column of distinct numbers is never held by one task.
     """
-    aggs = []
-    for c in columns:
-        v = F.col(c).cast("double")
-        aggs += [
-            F.count(v).alias(f"{c}__n"),
-            F.avg(v).alias(f"{c}__mean"),
-            F.stddev_samp(v).alias(f"{c}__std"),
-            F.min(v).alias(f"{c}__min"),
-            F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
-            F.max(v).alias(f"{c}__max"),
-        ]
-    stats = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"{c}__n").alias("n"),
-            F.col(f"{c}__mean").alias("mean"),
-            F.col(f"{c}__std").alias("std"),
-            F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__q")[0].alias("q25"),
-            F.col(f"{c}__q")[1].alias("q50"),
-            F.col(f"{c}__q")[2].alias("q75"),
-            F.col(f"{c}__max").alias("max"),
-        )
-        for c in columns
-    ]
-    return stats.select(F.inline(F.array(*rows)))
+    values = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]
+    counts = df.select(F.inline(F.array(*values))).where("value IS NOT NULL")
+    counts = checkpointed(counts.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+    placed = prefix_sums(counts, "value", ["rows"], partition_cols=["column_name"])
+    weighted = F.col("value") * F.col("rows")
+    totals = counts.groupBy("column_name").agg(F.sum("rows").alias("n"), F.sum(weighted).alias("total"))
+    placed = placed.join(F.broadcast(totals), "column_name").withColumn("mean", F.col("total") / F.col("n"))
+
+    def at(position: Column) -> Column:
+        here = (F.col("rows_before") <= position) & (position < F.col("rows_before") + F.col("rows"))
+        return F.max(F.when(here, F.col("value")))
+
+    def quartile(p: float) -> Column:
+        position = F.lit(p) * (F.col("n") - 1)
+        low = F.floor(position)
+        part = F.max(position - low)
+        return F.when(part == 0, at(low)).otherwise((1 - part) * at(low) + part * at(low + 1))
+
+    squares = F.sum(F.col("rows") * F.pow(F.col("value") - F.col("mean"), F.lit(2)))
+    stats = placed.groupBy("column_name").agg(
+        F.max("n").alias("n"),
+        F.max("mean").alias("mean"),
+        F.when(F.max("n") > 1, F.sqrt(squares / F.greatest(F.max("n") - 1, F.lit(1)))).alias("std"),
+        F.min("value").alias("min"),
+        *[quartile(p).alias(name) for name, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))],
+        F.max("value").alias("max"),
+    )
+    named = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return named.join(F.broadcast(stats), "column_name", "left").fillna(0, "n").select("column_name", *SUMMARY_FIELDS)
 
 
 def approx_quantiles(df: DataFrame, column: str, probabilities, accuracy: int = 10000) -> DataFrame:

@@ -5,9 +5,9 @@ accepted-value rules. A check returns its failing rows and passes when there
 are none; :func:`data_quality_report` summarises every rule. Checks never
 raise, so a nightly build reports bad input and carries on.
 
-Each table is scanned once per kind of check: all not-null tests of a table
-share one pass, all accepted-value tests of a table share one grouped
-aggregation over the failing values only.
+All not-null tests of a table share one pass, all accepted-value tests one
+grouped aggregation over the failing values only. Repeated ids are looked for
+in the id column alone.
 """
 
 from __future__ import annotations
@@ -151,22 +151,18 @@ def _observation(check: str, column: str, value) -> F.Column:
 
 
 def rule_observations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Everything the 34 rules need, from one scan per table, counted.
+    """What the not-null and accepted-value rules find, from one scan per table, counted.
 
-    Each line emits one observation per failing not-null column, one per
-    value outside an accepted list, and its key for the unique rules. A
-    single grouped count over (table, check, column, value), combined
-    map-side, then holds NULL counts, line counts per key value and line
-    counts per unaccepted value.
+    Each line emits one observation per failing not-null column and one per
+    value outside an accepted list. Sound lines emit nothing, and a grouped
+    count over (table, check, column, value), combined map-side, leaves a few
+    rows to shuffle.
     """
     frames = []
     for table in schemas.RAW_TABLES:
         obs = []
         for c in NOT_NULL_RULES.get(table, ()):
             obs.append(F.when(F.col(c).isNull(), _observation("not_null", c, F.lit(None).cast("string"))))
-        if table in UNIQUE_RULES:
-            key = UNIQUE_RULES[table]
-            obs.append(F.when(F.col(key).isNotNull(), _observation("unique", key, F.col(key).cast("string"))))
         for t, c, values in ACCEPTED_VALUES_RULES:
             if t == table:
                 outside = F.col(c).isNotNull() & ~F.col(c).isin(*values)
@@ -200,11 +196,13 @@ def data_quality_report(spark: SparkSession, tables: dict[str, DataFrame]) -> Da
     """
     check = F.col("check_name")
     failures = rule_observations(tables).groupBy("table_name", "column_name", "check_name").agg(
-        (
-            F.sum(F.when(check == "not_null", F.col("n")).otherwise(F.lit(0)))
-            + F.count(F.when((check == "unique") & (F.col("n") > 1), F.lit(1)))
-            + F.count(F.when(check == "accepted_values", F.lit(1)))
-        ).alias("failures")
+        F.sum(F.when(check == "not_null", F.col("n")).otherwise(F.lit(1))).alias("failures")
+    )
+    # Only the bare ids are shuffled to find repeated ones.
+    repeated = check_unique_keys(tables).groupBy("table_name").agg(F.count(F.lit(1)).alias("failures"))
+    keys = F.create_map(*[F.lit(x) for rule in UNIQUE_RULES.items() for x in rule])
+    failures = failures.unionByName(
+        repeated.select("table_name", keys[F.col("table_name")].alias("column_name"), F.lit("unique").alias("check_name"), "failures")
     )
     catalog = spark.createDataFrame(rule_catalog(), RULE_SCHEMA)
     keys = ["table_name", "column_name", "check_name"]

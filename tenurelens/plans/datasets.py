@@ -85,6 +85,15 @@ class Warehouse:
             self.int_employee_metrics, self.int_engagement_metrics, self.int_training_summary
         )
 
+    @cached_property
+    def joined_employees(self) -> DataFrame:
+        return marts.joined_employees(self.int_employee_metrics, self.int_engagement_metrics, self.int_training_summary)
+
+    def use_joined(self, joined: DataFrame) -> None:
+        """Build the employee marts from a stored copy of :attr:`joined_employees` from now on."""
+        self.use_profile(marts.employee_profile(joined))
+        self.__dict__["mrt_turnover_analysis"] = marts.turnover_details(joined)
+
     def use_profile(self, profile: DataFrame) -> None:
         """Build what depends on the profile from a stored copy of it from now on."""
         self.__dict__["mrt_employee_360"] = profile

@@ -123,7 +123,8 @@ def _build(spark: SparkSession, source_dir: str, target: str, as_of: dt.date | s
 
     w = Warehouse(spark, raw_dir, as_of, without_unreadable=faulty)
     views = {name: sinks.publish_view(w.dataset(name), name) for name in Warehouse.STAGED + Warehouse.INTERMEDIATE}
-    # The cohorts and the model read the stored profile instead of computing it again.
+    # The marts read the stored join, the cohorts and the model the stored profile, instead of computing them again.
+    _store_joined(w, target)
     profile_rows = sinks.publish_mart(w.mrt_employee_360, target, "mrt_employee_360")
     w.use_profile(sinks.read_mart(spark, target, "mrt_employee_360"))
     marts = {name: w.dataset(name) for name in Warehouse.MARTS if name != "mrt_employee_360"}
@@ -143,6 +144,11 @@ def _build(spark: SparkSession, source_dir: str, target: str, as_of: dt.date | s
     return counts
 
 
+def _store_joined(w: Warehouse, target: str) -> None:
+    sinks.publish_mart(w.joined_employees, target, "joined_employees")
+    w.use_joined(sinks.read_mart(w.spark, target, "joined_employees"))
+
+
 def clean_raw_tables(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: dt.date | str = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -203,6 +209,7 @@ def backfill_marts(
     for date in dates:
         w = PastWarehouse(spark, source, date)
         with new_version(spark, f"{folder}/as_of={date}") as target:
+            _store_joined(w, target)
             for name in Warehouse.MARTS:  # the profile first: the cohorts are built from its stored copy
                 sinks.publish_mart(w.dataset(name), target, name)
                 if name == "mrt_employee_360":

@@ -7,13 +7,11 @@ import duckdb
 import pytest
 
 from tenurelens import schemas
-from tenurelens.plans import jobs, prediction, reference_sql, refresh
+from tenurelens.plans import history, history_sql, jobs, prediction, reference_sql, refresh
 from tests.compare import assert_same_rows
 
-JOBS = {
-    name: next(getattr(m, name) for m in (jobs, refresh, prediction) if hasattr(m, name))
-    for name in reference_sql.BY_QUERY
-}
+SQL = reference_sql.BY_QUERY | history_sql.BY_QUERY
+JOBS = {name: next(getattr(m, name) for m in (jobs, refresh, prediction, history) if hasattr(m, name)) for name in SQL}
 
 
 def _duck(folder):
@@ -28,11 +26,11 @@ def folder(request, data_root):
     return os.path.join(data_root, request.param)
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
+@pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_sql(spark, folder, name):
     df = JOBS[name](spark, folder)
     con = _duck(folder)
-    cur = con.execute(reference_sql.BY_QUERY[name])
+    cur = con.execute(SQL[name])
     duck_cols = [d[0] for d in cur.description]
     duck_rows = cur.fetchall()
     assert df.columns == duck_cols
