@@ -141,7 +141,8 @@ def merkle_manifest(
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("tree"),
         "doc_id", row_hash(*map(F.col, columns)).alias("hash"), row_hash(*arrived).alias("received"),
     )
-    leaves = numbered(leaves, ["doc_id", "hash", "received"])
+    # Stored first: cutting ranges looks at the rows twice, and should not hash the texts again.
+    leaves = numbered(checkpointed(leaves), ["doc_id", "hash", "received"])
     lower = _climbed(leaves.select("tree", "place", "hash", F.struct("doc_id", "received").alias("rest")))
     subroots = lower[-1].select(F.lit("").alias("tree"), _top().alias("hash"), F.col("tree").alias("rest"))
     upper = _climbed(numbered(subroots, ["rest"]))

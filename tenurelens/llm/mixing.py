@@ -77,22 +77,21 @@ def mix_sources(
     Null texts count as empty. Rows equal in id and text get equal counts. An
     empty table gives an empty result.
     """
-    rates = source_rates(docs, weights, smoothing, epochs).select(
-        F.col("source").alias("_rate_source"), F.col("rate").alias("_rate")
-    )
+    name, rate, drawn, count, place = (free_name(docs, c) for c in ("_name", "_rate", "_draw", "_count", "_place"))
+    rates = source_rates(docs, weights, smoothing, epochs).select(F.col("source").alias(name), F.col("rate").alias(rate))
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
     copy = free_name(docs, "copy")
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    uniform = (F.shiftrightunsigned("_draw", 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    uniform = (F.shiftrightunsigned(drawn, 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     return (
-        docs.join(rates, F.col("source").cast("string").eqNullSafe(F.col("_rate_source")))
-        .withColumn("_draw", draw)
-        .withColumn("_count", poisson_count(F.col("_rate"), uniform))
-        .where("_count > 0")
-        .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("_count"))))
-        .withColumn("_place", F.xxhash64("_draw", copy))
-        .repartition("_place")
-        .sortWithinPartitions("_place")
+        docs.join(rates, F.col("source").cast("string").eqNullSafe(F.col(name)))
+        .withColumn(drawn, draw)
+        .withColumn(count, poisson_count(F.col(rate), uniform))
+        .where(F.col(count) > 0)
+        .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(count))))
+        .withColumn(place, F.xxhash64(drawn, copy))
+        .repartition(place)
+        .sortWithinPartitions(place)
         .select(*[F.col(f"`{c}`") for c in docs.columns], copy)
     )

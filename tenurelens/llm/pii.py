@@ -182,8 +182,8 @@ def trusted_labels(
     return edges.groupBy("label").agg(scored.alias("confidence")).where(F.col("confidence") >= confidence)
 
 
-def _with_discovered(docs: DataFrame, **graph) -> DataFrame:
-    """``docs`` with ``_more``: the ``id`` spans of each text that has any, else null."""
+def _with_discovered(docs: DataFrame, more: str, **graph) -> DataFrame:
+    """``docs`` with column ``more``: the ``id`` spans of each text that has any, else null."""
     send_small_batches(docs.sparkSession)
     values = F.pandas_udf(_labelled, "array<struct<labels:array<string>,value:string,start:int,end:int,seed:boolean>>")
     key = (F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"))
@@ -200,7 +200,7 @@ def _with_discovered(docs: DataFrame, **graph) -> DataFrame:
     if found.count() <= BROADCAST_ROWS:
         found = F.broadcast(found)
     same = docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_text"])
-    return docs.join(found, same, "left").drop("_id", "_text")
+    return docs.join(found, same, "left").select(*[docs[f"`{c}`"] for c in docs.columns], found["_more"].alias(more))
 
 
 def find_personal_data(docs: DataFrame, **graph) -> DataFrame:
@@ -217,8 +217,9 @@ def find_personal_data(docs: DataFrame, **graph) -> DataFrame:
     Null and empty texts have no spans. Rows equal in id and text are
     treated alike.
     """
-    found = _with_discovered(docs, **graph).withColumn("_base", F.pandas_udf(_base, SPANS)("text"))
-    spans = F.coalesce(F.concat("_base", "_more"), F.col("_base")).alias(free_name(docs, "spans"))
+    more, base = free_name(docs, "_more"), free_name(docs, "_base")
+    found = _with_discovered(docs, more, **graph).withColumn(base, F.pandas_udf(_base, SPANS)("text"))
+    spans = F.coalesce(F.concat(base, more), F.col(base)).alias(free_name(docs, "spans"))
     return found.select(*[F.col(f"`{c}`") for c in docs.columns], spans)
 
 
@@ -235,8 +236,9 @@ def redact_personal_data(docs: DataFrame, **graph) -> DataFrame:
             found.append(redacted(text, spans) if spans else text)
         return pd.Series(found, dtype=object)
 
-    clean = F.pandas_udf(replace, "string")("text", "_more")
-    return _with_discovered(docs, **graph).withColumn("text", clean).select(*[F.col(f"`{c}`") for c in docs.columns])
+    more = free_name(docs, "_more")
+    clean = F.pandas_udf(replace, "string")("text", more)
+    return _with_discovered(docs, more, **graph).withColumn("text", clean).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def redacted(text: str, spans: list[tuple[str, int, int]]) -> str:

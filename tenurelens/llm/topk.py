@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenurelens.session import fresh_run_dir
+
 BUCKETS = 1024
 ROWS_AT_ONCE = 2048
 EXACT_FLOAT = 1 << 53
@@ -49,7 +51,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, block: int = 1024) -
     Queries are taken in blocks of about ``block``, which are broadcast. For
     each block, every row is scored and counted in a histogram per query; the
     bucket that holds the kth highest score is divided again until it is one
-    score wide. A last pass keeps the rows that reach it.
+    score wide. A last pass keeps the rows that reach it. Queries and each
+    block's result are stored in the shared folder, so a lost executor costs
+    one block's last pass at most, and the plan is the same for any number.
     """
     spark = vectors.sparkSession
     usable = F.col("id").isNotNull() & all_finite(F.col("vector"))
@@ -64,17 +68,18 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, block: int = 1024) -
         raise ValueError("scores beyond 2**53 can't be computed exactly")
     candidates = vectors.select("id", "vector")
     blocks = -(-facts["queries"] // block)
-    found = None
-    for number in range(blocks):
-        own = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == number).toArrow().combine_chunks()
-        if not len(own):
-            continue
+    if not blocks:
+        return candidates.selectExpr("id as query_id", "1 as rank", "id", "0L as score").limit(0)
+    stored = fresh_run_dir(spark, "top_k")
+    place = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    queries.withColumn("block", place).write.partitionBy("block").parquet(f"{stored}/queries")
+    queries = spark.read.parquet(f"{stored}/queries")
+    for number in [row["block"] for row in queries.select("block").distinct().collect()]:
+        own = queries.where(F.col("block") == number).select("id", "vector").toArrow().combine_chunks()
         ids = own.column("id").combine_chunks().to_numpy()
         wanted = matrix(own.column("vector").combine_chunks(), width)
-        part = _search_block(spark, candidates, ids, wanted, k, reach)
-        found = part if found is None else found.unionByName(part)
-    if found is None:
-        found = candidates.selectExpr("id as query_id", "id", "0L as score").limit(0)
+        _search_block(spark, candidates, ids, wanted, k, reach).write.parquet(f"{stored}/found/block={number}")
+    found = spark.read.parquet(f"{stored}/found").drop("block")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (
         found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

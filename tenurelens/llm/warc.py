@@ -15,6 +15,8 @@ from tenurelens.llm.tables import send_small_batches
 from tenurelens.session import checkpointed
 
 VERSION = b"WARC/1.1\r\n"
+#: What the records of all versions start with.
+MARK = b"WARC/1."
 GAP = b"\r\n\r\n"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 BROADCAST_DIGESTS = 100_000
@@ -56,6 +58,43 @@ def payload_of(block: bytes) -> bytes:
     return unchunked(body) if b"transfer-encoding: chunked" in head.lower() else body
 
 
+class Archive:
+    """Records of an archive that comes in order, cut at every ``MARK``.
+
+    A payload may hold the mark too, so pieces are put together until a
+    record is as long as its header says.
+    """
+
+    def __init__(self) -> None:
+        self.held = b""
+
+    def add(self, piece: bytes) -> tuple[dict[str, str], bytes] | None:
+        """The header (names in lower case) and block of the record that ``piece`` completes, if any."""
+        if not self.held and not piece.strip():
+            return None
+        self.held = self.held + MARK + piece if self.held else piece
+        head, gap, rest = self.held.partition(GAP)
+        if not gap:
+            return None
+        fields, name = {}, ""
+        for line in head.decode("utf-8", "surrogatepass").split("\r\n")[1:]:
+            if line[:1] in " \t":  # a folded line
+                fields[name] += " " + line.strip()
+            else:
+                name, _, value = line.partition(":")
+                name = name.strip().lower()
+                fields[name] = value.strip()
+        size = int(fields["content-length"])
+        if len(rest) < size:
+            return None
+        self.held = b""
+        return fields, rest[:size]
+
+    def end(self) -> None:
+        if self.held:
+            raise ValueError(f"an archive is cut short in a record that starts with {self.held[:200]!r}")
+
+
 def record(kind: str, fields: dict[str, object], block: bytes) -> bytes:
     head = {"WARC-Type": kind, **fields, "Content-Length": len(block)}
     lines = "".join(f"{k}: {re.sub(r'[\x00-\x1f]', ' ', str(v))}\r\n" for k, v in head.items() if v is not None)
@@ -117,32 +156,36 @@ def write_warc(pages: DataFrame, folder: str, segment_bytes: int = 1 << 20, leas
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """The responses and revisits in ``folder``, whole and decoded.
+    """The responses and revisits in ``folder``, whole and decoded, from WARC 1.0 and 1.1 files of any origin.
 
     Columns: record_id, record_type, url, refers_to (a record_id),
     payload_digest and payload (binary; null for revisits). Records continued
     in further segments are grouped by the first one's id, joined in order
     of segment number and held against the total length. Records stored twice
     come out twice. Missing or short segments and broken framing are errors.
+    Other types of records are passed over. Uncompressed files are read in
+    parts; one whose payloads hold ``WARC/1.`` where a part starts is an error
+    too, and can be read once it is compressed.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        archive = Archive()
         for batch in batches:
             found = []
-            for raw in batch.column(0).to_pylist():
-                head, _, rest = raw.removeprefix(VERSION).partition(GAP)
-                fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "surrogatepass").split("\r\n"))
-                size, number = int(fields["Content-Length"]), int(fields.get("WARC-Segment-Number", 0))
-                if len(rest) < size:
-                    raise ValueError(f"record {fields['WARC-Record-ID']} is cut short")
+            for fields, block in filter(None, map(archive.add, batch.column(0).to_pylist())):
+                if fields["warc-type"] not in ("response", "revisit", "continuation"):
+                    continue
+                number = int(fields.get("warc-segment-number", 0))
+                http = fields.get("content-type", "application/http").lower().startswith("application/http")
                 found.append((
-                    fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"]), fields["WARC-Type"],
-                    *(fields.get(name) for name in ("WARC-Target-URI", "WARC-Refers-To", "WARC-Payload-Digest")),
-                    number, int(fields.get("WARC-Segment-Total-Length", 0)), rest[:size] if number else payload_of(rest[:size]),
+                    fields.get("warc-segment-origin-id", fields["warc-record-id"]), fields["warc-type"],
+                    *(fields.get(name) for name in ("warc-target-uri", "warc-refers-to", "warc-payload-digest")),
+                    number, int(fields.get("warc-segment-total-length", 0)), payload_of(block) if http and not number else block,
                 ))
             if found:
                 columns = [pa.array(c, kind) for c, kind in zip(zip(*found, strict=True), ARROW_TYPES, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=NAMES)
+        archive.end()
 
     def join(blocks: pd.Series, totals: pd.Series, names: pd.Series) -> pd.Series:
         out = []
@@ -153,7 +196,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
             out.append(payload_of(block))
         return pd.Series(out, dtype=object)
 
-    text = spark.read.option("lineSep", (GAP + VERSION).decode()).text(folder)
+    text = spark.read.option("lineSep", MARK.decode()).text(folder)
     records = text.select(F.col("value").cast("binary")).mapInArrow(parse, RECORD)
     kept = ["record_id", "record_type", "url", "refers_to", "payload_digest"]
     first = F.max(F.when(F.col("number") == 1, F.struct("record_type", "url", "refers_to", "payload_digest"))).alias("first")

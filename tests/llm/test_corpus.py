@@ -1,5 +1,6 @@
 """Corpus operators on small invented texts, against brute force and round trips."""
 
+import gzip
 import itertools
 import os
 import random
@@ -54,6 +55,15 @@ def test_mixing_reaches_target_weights(spark):
     assert found.select("doc_id", "copy_").exceptAll(again.select("doc_id", "copy_")).isEmpty()
 
 
+def test_columns_named_like_helpers_stay(spark):
+    names = ["_id", "_text", "_more", "_base", "_name", "_rate", "_draw", "_count", "_place"]
+    docs = documents(spark, [(i, f"mail a{i}@b.cc now", "en", "a") for i in range(20)])
+    docs = docs.select("*", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    for found in (pii.find_personal_data(docs), pii.redact_personal_data(docs), mixing.mix_sources(docs, epochs=5.0)):
+        assert found.count() > 0
+        assert found.where(" OR ".join(f"{n} != concat('{n}', doc_id)" for n in names)).isEmpty()
+
+
 def test_mixing_odd_and_empty_tables(spark):
     docs = documents(spark, ODD)
     assert mixing.mix_sources(docs, epochs=50.0).select("source").distinct().count() == 3
@@ -150,6 +160,30 @@ def test_archives_round_trip(spark, scratch):
     assert {r["refers_to"].split(":")[2] for r in revisits} == {"3"} and len(revisits) == 2
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_archives_made_elsewhere_are_read(spark, scratch, packed):
+    # A made-up archive as other tools write it: version 1.0, other record types, folded and oddly spelled headers.
+    def entry(version, kind, name, block, *more):
+        lines = [f"WARC/{version}", f"warc-type: {kind}", f"WARC-RECORD-ID:<{name}>", *more, f"Content-length:   {len(block)}"]
+        return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    body = b"about WARC/1.0\r\n\r\nand WARC/1.1\r\nfiles"
+    archive = entry("1.0", "warcinfo", "i", b"software: x", "Content-Type: application/warc-fields")
+    archive += entry("1.0", "request", "q", b"GET / HTTP/1.1\r\n\r\n")
+    archive += entry("1.0", "response", "r", b"HTTP/1.1 200 OK\r\nX: y\r\n\r\n" + body, "WARC-Target-URI: http://a.example/", " x")
+    archive += entry("1.1", "response", "d", b"a.example 1.2.3.4", "Content-Type: text/dns")
+    archive += entry("1.1", "revisit", "v", b"HTTP/1.1 200 OK\r\n\r\n", "WARC-Refers-To: <r>")
+    with open(f"{scratch}/a.warc{'.gz' if packed else ''}", "wb") as f:
+        f.write(gzip.compress(archive[:300]) + gzip.compress(archive[300:]) if packed else archive)
+    found = {r["record_id"]: r for r in warc.read_warc(spark, scratch).collect()}
+    assert {k: r["payload"] and bytes(r["payload"]) for k, r in found.items()} == {"<r>": body, "<d>": b"a.example 1.2.3.4", "<v>": None}
+    assert found["<r>"]["url"] == "http://a.example/ x" and found["<v>"]["refers_to"] == "<r>"
+    with open(f"{scratch}/b.warc", "wb") as f:
+        f.write(archive[:-40])
+    with pytest.raises(Exception, match="cut short"):
+        warc.read_warc(spark, scratch).collect()
+
+
 def test_missing_segments_are_errors(spark, scratch):
     # A made-up archive that lacks the second segment of three.
     block = warc.HTTP + b"\r\n" + b"x" * 90
