@@ -17,7 +17,7 @@ from tenurelens.llm.mixing import mix_sources
 from tenurelens.llm.neardup import beside, link_near_duplicates
 from tenurelens.llm.packing import pack_documents
 from tenurelens.llm.pii import redact_personal_data
-from tenurelens.llm.tables import read_table
+from tenurelens.llm.tables import free_name, read_table
 from tenurelens.session import checkpointed, fresh_run_dir
 
 
@@ -30,8 +30,9 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", identify_language(F.col("text"), spark, model)["lang"])
-    return found.where(F.col("_found") != UNDETERMINED).withColumn("lang", F.col("_found")).select(docs.columns)
+    predicted = free_name(docs, "_found")
+    found = docs.withColumn(predicted, identify_language(F.col("text"), spark, model)["lang"])
+    return found.where(F.col(predicted) != UNDETERMINED).withColumn("lang", F.col(predicted)).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,10 +46,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_gone_key")
     )
     gone = beside(gone.distinct())
-    kept = docs.withColumn("_key", F.xxhash64("text"))
-    kept = kept.join(gone, kept["doc_id"].eqNullSafe(gone["_id"]) & (kept["_key"] == gone["_gone_key"]), "left_anti")
+    key = free_name(docs, "_key")
+    kept = docs.withColumn(key, F.xxhash64("text"))
+    kept = kept.join(gone, kept["doc_id"].eqNullSafe(gone["_id"]) & (kept[key] == gone["_gone_key"]), "left_anti")
     if not found.groupBy("doc_id", "text_key").count().where("count > 1").isEmpty():
-        kept = kept.dropDuplicates(["doc_id", "_key"])
+        kept = kept.dropDuplicates(["doc_id", key])
     return kept.select(docs.columns)
 
 
