@@ -66,7 +66,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token sequences of at most 2048 ids. Workers are shared with the other stages, so they remember fewer chunks."""
-    return pack_documents(docs, remembered=200_000)
+    return pack_documents(docs, remembered=50_000)
 
 
 STAGES = [
