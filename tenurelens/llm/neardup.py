@@ -20,7 +20,7 @@ PERCENT = 75
 #: Registers per band: the 64 bits of one long.
 BAND = 4
 SMALL = 32
-BLOCK = 2048
+BLOCK = 512
 BROADCAST_ROWS = 1_000_000
 
 
@@ -137,8 +137,7 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     pairs of a small bucket; in a large one, each class with one hub. What
     the registers don't rule out is confirmed on the full sets. In large
     buckets whose classes aren't all connected by then, those outside the
-    largest component are compared with all others by their registers, block
-    by block, and confirmed likewise.
+    largest component are compared with all others, block by block.
 
     Null texts count as empty. Texts without words have n_shingles 0 and are
     linked with nothing. Each input row gives one row. Rows without an id
@@ -157,7 +156,7 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     members = _bucket_members(classes)
     links = _confirm(docs, classes, _candidates(members))
     found = components(links)
-    more = _large_bucket_links(docs, classes, members.where(F.col("size") > SMALL), links, found)
+    more = _large_bucket_links(docs, classes, members.where(F.col("size") > SMALL), found)
     if not more.isEmpty():
         found = components(links.unionByName(more))
     found = classes.join(found, "node", "left").select(
@@ -219,29 +218,12 @@ def _confirm(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame
     )
 
 
-def _large_bucket_links(docs: DataFrame, classes: DataFrame, members: DataFrame, links: DataFrame, found: DataFrame) -> DataFrame:
+def _large_bucket_links(docs: DataFrame, classes: DataFrame, members: DataFrame, found: DataFrame) -> DataFrame:
     """Links between different components within large buckets.
 
-    In each bucket, the registers of the classes outside its largest
-    component meet those of all others. Both sides are cut into blocks; a task
-    gets one block of each. Only classes of pairs that pass fetch their texts.
+    In each bucket, the classes outside its largest component meet all
+    others. Both sides are cut into blocks; a task gets one block of each.
     """
-    pairs = _plausible_in_buckets(classes, members, found)
-    if pairs.isEmpty():
-        return pairs.select("a", "b")
-    # One link joins two components, so most pairs between them needn't be confirmed.
-    more = _confirm(docs, classes, pairs.groupBy("one", "other").agg(F.min(F.struct("a", "b")).alias("p")).select("p.*"))
-    joined = components(links.unionByName(more))
-    apart = (
-        pairs.select("a", "b").distinct()
-        .join(joined.toDF("a", "one"), "a", "left").join(joined.toDF("b", "other"), "b", "left")
-        .where(~F.coalesce("one", "a").eqNullSafe(F.coalesce("other", "b"))).select("a", "b").join(more, ["a", "b"], "left_anti")
-    )
-    return more.unionByName(_confirm(docs, classes, apart))
-
-
-def _plausible_in_buckets(classes: DataFrame, members: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs (a, b) in the components (one, other) that share a large bucket and may be similar enough."""
     members = members.join(found, "node", "left").select(
         "band", "value", "node", "size", F.coalesce("component", "node").alias("component")
     )
@@ -249,29 +231,44 @@ def _plausible_in_buckets(classes: DataFrame, members: DataFrame, found: DataFra
     largest = counts.groupBy("band", "value").agg(
         F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("size"), F.count("*").alias("parts")
     ).where("parts > 1").select("band", "value", F.col("most.component").alias("largest"), (F.col("size") - F.col("most.count")).alias("outside"))
-    mixed = members.join(largest, ["band", "value"]).join(classes.select("node", "n", "bands"), "node")
+    mixed = checkpointed(members.join(largest, ["band", "value"]))
+    if mixed.isEmpty():
+        return mixed.select(F.col("node").alias("a"), F.col("node").alias("b"))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int"), F.ceil(F.col("outside") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), F.lit(1 << 30))
-    kept = ["band", "value", "node", "component", "n", "bands"]
     everyone = mixed.select(
-        *kept, F.lit(False).alias("outsider"), (own % blocks[0]).cast("int").alias("i"), F.explode(F.sequence(F.lit(0), blocks[1] - 1)).alias("j")
+        "band", "value", "node", "component", F.lit(False).alias("outsider"),
+        (own % blocks[0]).cast("int").alias("i"), F.explode(F.sequence(F.lit(0), blocks[1] - 1)).alias("j"),
     )
     outsiders = mixed.where("component != largest").select(
-        *kept, F.lit(True).alias("outsider"), F.explode(F.sequence(F.lit(0), blocks[0] - 1)).alias("i"), (own % blocks[1]).cast("int").alias("j")
+        "band", "value", "node", "component", F.lit(True).alias("outsider"),
+        F.explode(F.sequence(F.lit(0), blocks[0] - 1)).alias("i"), (own % blocks[1]).cast("int").alias("j"),
     )
+    texts = _with_text(docs, classes, mixed.select("node"))
+    placed = everyone.unionByName(outsiders).join(texts, "node").join(classes.select("node", "n", "bands"), "node")
 
     def compare(table: pa.Table) -> pa.Table:
         rows = table.to_pandas()
+        sets = [s for part in portions(list(rows["text"])) for s in sets_of(list(rows["text"].iloc[part]))]
         held = np.stack(rows["bands"].to_numpy()).astype(np.int64).view(np.uint16)
         sizes, component, node = (rows[c].to_numpy() for c in ("n", "component", "node"))
-        outsider = rows["outsider"].to_numpy()
-        others, pairs = np.flatnonzero(~outsider), [np.zeros((0, 4), np.int64)]
-        for x in np.flatnonzero(outsider):
+        others = np.flatnonzero(~rows["outsider"].to_numpy())
+        joined: dict[int, int] = {}
+
+        def root(x: int) -> int:
+            while x in joined:
+                x = joined[x]
+            return x
+
+        links = []
+        for x in np.flatnonzero(rows["outsider"].to_numpy()):
             near = others[component[others] != component[x]]
             near = near[may_reach(held[near], held[x][None], sizes[near], np.full(len(near), sizes[x]), PERCENT / 100)]
-            low, high = np.where(node[near] < node[x], near, x), np.where(node[near] < node[x], x, near)
-            pairs.append(np.stack([node[low], node[high], component[low], component[high]], 1))
-        return pa.Table.from_arrays([pa.array(c) for c in np.concatenate(pairs).T], names=["a", "b", "one", "other"])
-
-    placed = everyone.unionByName(outsiders)
-    return checkpointed(placed.groupBy("band", "value", "i", "j").applyInArrow(compare, "a long, b long, one long, other long").distinct())
+            for y in near:
+                one, other = root(component[x]), root(component[y])
+                if one != other and linked(sets[x], sets[y]):
+                    joined[one] = other
+                    links.append((node[x], node[y]))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return checkpointed(placed.groupBy("band", "value", "i", "j").applyInArrow(compare, "a long, b long").distinct())
