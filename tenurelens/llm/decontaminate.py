@@ -125,7 +125,7 @@ def parts(texts: list[str | None]) -> Iterator[tuple[int, list[bytes], int, bool
 
     A text beyond ``PORTION`` comes alone, in pieces that overlap by two windows of words.
     """
-    for part in portions([text or "" for text in texts]):
+    for part in portions([len(text or "") for text in texts]):
         group = [lowered(text) for text in texts[part]]
         long = [i for i, text in enumerate(group) if len(text) > PORTION]
         yield part.start, [b"" if len(text) > PORTION else text for text in group], 0, False

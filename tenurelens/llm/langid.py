@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,38 +24,51 @@ def has_letter(text: str) -> bool:
     return any(m[0].isalpha() for m in WORDLIKE.finditer(text))
 
 
-def ngram_buckets(texts: list[str], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bucket numbers of all lower-cased n-grams, one array per order, and where each text starts.
+def parts_of(texts: Iterable[str], most: int = 1 << 20) -> Iterator[tuple[list[int], list[str], list[bool]]]:
+    """Lower-cased texts, each with a space after it, in groups of about ``most`` characters.
 
-    Texts end with a space of their own. N-grams reaching past it fall in
-    the extra last bucket, which carries no weight.
+    Longer texts are cut. Each part but a text's last one also shows the
+    characters that its last n-grams reach into. A group has the parts' text
+    numbers, the parts, and whether each goes on.
     """
-    joined = "".join(text.lower() + " " for text in texts)
-    codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-    ends = np.cumsum([len(text.lower()) + 1 for text in texts])
+    ahead = len(ORDERS) - 1
+    group: tuple[list, list, list] = [], [], []
+    held = 0
+    for i, text in enumerate(texts):
+        text = text.lower() + " "
+        last = len(text) - ahead
+        for at in range(0, max(last, 1), most):
+            part, goes_on = text[at : at + most + ahead], at + most < last
+            for column, value in zip(group, (i, part, goes_on), strict=True):
+                column.append(value)
+            held += len(part)
+            if held >= most:
+                yield group
+                group, held = ([], [], []), 0
+    if group[0]:
+        yield group
+
+
+def ngram_buckets(parts: list[str], goes_on: list[bool], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bucket numbers of all n-grams, one array per order, and where each part starts.
+
+    N-grams reaching past a text's end, and those that the next part counts,
+    fall in the extra last bucket, which carries no weight.
+    """
+    codes = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    ends = np.cumsum([len(part) for part in parts])
     starts = np.concatenate([[0], ends[:-1]])
+    cut = ends[np.array(goes_on, bool)]
     for order in ORDERS:
         mixed = codes * FACTORS[0]
         for k in range(1, order):
             mixed[:-k] = (mixed[:-k] ^ (mixed[:-k] >> np.uint32(15))) * FACTORS[k] + codes[k:]
         mixed = (mixed * np.uint32(0x27D4EB2F)) >> np.uint32(32 - bits)
-        for k in range(1, order):
-            mixed[ends - k] = 1 << bits
+        for k in range(1, len(ORDERS)):
+            mixed[(ends if k < order else cut) - k] = 1 << bits
         yield mixed + np.uint32(ORDERS.index(order) * ((1 << bits) + 1)), starts
 
 
-def portions(texts: pd.Series, most: int = 1 << 20) -> Iterator[slice]:
-    """Slices of about ``most`` characters, so that long texts don't fill a task's memory."""
-    start, held = 0, 0
-    for i, text in enumerate(texts):
-        held += len(text)
-        if held >= most:
-            yield slice(start, i + 1)
-            start, held = i + 1, 0
-    if start < len(texts):
-        yield slice(start, len(texts))
-
-
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -66,9 +79,10 @@ class LanguageModel:
     def scores(self, texts: list[str]) -> np.ndarray:
         """Log-posterior of each language up to a constant, a row per text."""
         total = np.tile(self.log_prior, (len(texts), 1))
-        for buckets, starts in ngram_buckets(texts, self.bits):
-            for k, row in enumerate(self.log_likelihood):
-                total[:, k] += np.add.reduceat(row[buckets], starts, dtype=np.float64)
+        for rows, parts, goes_on in parts_of(texts):
+            for buckets, starts in ngram_buckets(parts, goes_on, self.bits):
+                for k, row in enumerate(self.log_likelihood):
+                    np.add.at(total[:, k], rows, np.add.reduceat(row[buckets], starts, dtype=np.float64))
         return total
 
 
@@ -98,8 +112,8 @@ def fit_language_model(
             for batch in batches:
                 for lang, rows in batch.groupby("lang"):
                     held = own.setdefault(lang, np.zeros(width, np.int64))
-                    for part in portions(rows["text"]):
-                        for buckets, _ in ngram_buckets(list(rows["text"].iloc[part]), bits):
+                    for _, parts, goes_on in parts_of(rows["text"]):
+                        for buckets, _ in ngram_buckets(parts, goes_on, bits):
                             held += np.bincount(buckets, minlength=width)
             for lang, held in own.items():
                 used = np.flatnonzero(held)
@@ -135,13 +149,11 @@ def identify_language(text: Column, spark, model: LanguageModel) -> Column:
         langs = np.full(len(texts), UNDETERMINED, dtype=object)
         scores = np.zeros(len(texts))
         known = np.array([bool(model.languages) and has_letter(text) for text in texts], bool)
-        rows = np.flatnonzero(known)
-        lettered = texts[known]
-        for part in portions(lettered):
-            found = model.scores(list(lettered.iloc[part]))
+        if known.any():
+            found = model.scores(list(texts[known]))
             found -= found.max(1, keepdims=True)
-            langs[rows[part]] = np.array(model.languages, object)[found.argmax(1)]
-            scores[rows[part]] = 1 / np.exp(found).sum(1)
+            langs[known] = np.array(model.languages, object)[found.argmax(1)]
+            scores[known] = 1 / np.exp(found).sum(1)
         return pd.DataFrame({"lang": langs, "score": scores})
 
     # Marked nondeterministic, it isn't run again for a filter on its result.

@@ -30,14 +30,16 @@ def beside(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
-def portions(texts: list[str], most: int = 1 << 19) -> Iterator[slice]:
-    """Slices of about ``most`` characters."""
+def portions(lengths: list[int], most: int = 1 << 19) -> Iterator[slice]:
+    """Slices of at most ``most`` characters; a longer text has one of its own."""
     start, held = 0, 0
-    for i, text in enumerate(texts):
-        held += len(text)
-        if held >= most or i + 1 == len(texts):
-            yield slice(start, i + 1)
-            start, held = i + 1, 0
+    for i, length in enumerate(lengths):
+        if held and held + length > most:
+            yield slice(start, i)
+            start, held = i, 0
+        held += length
+    if start < len(lengths):
+        yield slice(start, len(lengths))
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [text or "" for text in batch.column(2).to_pylist()]
-            for part in portions(texts):
+            for part in portions([len(text) for text in texts]):
                 hashes, sizes = shingle_sets(texts[part])
                 ends = np.cumsum(sizes)
                 keys = [hashlib.blake2b(hashes[e - n : e].tobytes(), digest_size=16).digest() for e, n in zip(ends, sizes, strict=True)]
@@ -94,7 +96,7 @@ def confirmed(a: Column, b: Column) -> Column:
 
     def judge(a: pd.Series, b: pd.Series) -> pd.Series:
         found = []
-        for part in portions([x + y for x, y in zip(a, b, strict=True)]):
+        for part in portions([len(x) + len(y) for x, y in zip(a, b, strict=True)]):
             found += map(linked, sets_of(list(a.iloc[part])), sets_of(list(b.iloc[part])))
         return pd.Series(found, dtype=bool)
 
@@ -249,7 +251,7 @@ def _large_bucket_links(docs: DataFrame, classes: DataFrame, members: DataFrame,
 
     def compare(table: pa.Table) -> pa.Table:
         rows = table.to_pandas()
-        sets = [s for part in portions(list(rows["text"])) for s in sets_of(list(rows["text"].iloc[part]))]
+        sets = [s for part in portions([len(text) for text in rows["text"]]) for s in sets_of(list(rows["text"].iloc[part]))]
         held = np.stack(rows["bands"].to_numpy()).astype(np.int64).view(np.uint16)
         sizes, component, node = (rows[c].to_numpy() for c in ("n", "component", "node"))
         others = np.flatnonzero(~rows["outsider"].to_numpy())

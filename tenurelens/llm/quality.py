@@ -16,6 +16,8 @@ WIDTH = 5
 FILTERS = 8
 #: A chunk is two neighbouring blocks, so chunks overlap by half.
 BLOCK = 128
+#: Bytes that the filters pass over in one step, a multiple of ``BLOCK``.
+AT_ONCE = 1 << 19
 
 
 @dataclass
@@ -45,7 +47,14 @@ class ChunkNet:
 
     def scores(self, texts: list[str]) -> np.ndarray:
         data, ends = as_blocks(texts)
-        tops = self.respond(data, ends).reshape(-1, BLOCK, FILTERS).max(1)
+        tops = []
+        for at in range(0, len(data), AT_ONCE):
+            # The last windows of a part look into the next one.
+            part = data[at : at + AT_ONCE + WIDTH - 1]
+            near = ends[(ends > at) & (ends <= at + len(part))] - at
+            found = self.respond(part, near)[:AT_ONCE]
+            tops.append(found.reshape(-1, BLOCK, FILTERS).max(1))
+        tops = np.concatenate(tops)
         pooled, _, starts = as_chunks(tops, ends)
         held = np.maximum(pooled + self.bias, 0)
         mean = np.add.reduceat(held, starts) / np.diff(np.append(starts, len(held)))[:, None]

@@ -32,6 +32,30 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+#: Bytes hashed, or shingles sketched, in one step. Longer texts take several.
+AT_ONCE = 1 << 19
+STEPS, BACKS = powers(STEP, AT_ONCE), powers(BACK, AT_ONCE)
+
+
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``data`` (bytes that end with a blank) starts, and a hash of its bytes."""
+    edges, sums, backs = [], [], []
+    total, blank_before = 0, True
+    for at in range(0, len(data), AT_ONCE):
+        part = data[at : at + AT_ONCE]
+        blank = BLANK[part]
+        turns = np.flatnonzero(np.diff(blank, prepend=blank_before))
+        running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[part] * STEPS[: len(part)])])
+        factor = pow(int(STEP), at, 1 << 64)
+        edges.append(turns + at)
+        sums.append(running[turns] * np.uint64(factor) + np.uint64(total))
+        backs.append(BACKS[turns] * np.uint64(pow(int(BACK), at, 1 << 64)))
+        total = (total + int(running[-1]) * factor) % (1 << 64)
+        blank_before = blank[-1]
+    edges, sums, backs = (np.concatenate(x) if x else np.zeros(0, np.uint64) for x in (edges, sums, backs))
+    return edges[::2], scramble((sums[1::2] - sums[::2]) * backs[::2])
+
+
 def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All distinct shingle hashes, text after text and ascending in each, and how many each text has.
 
@@ -39,12 +63,7 @@ def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     of fewer than five words is one shingle; one without words has none.
     """
     raw = b"".join(text.encode("utf-8", "surrogatepass").lower() + b" " for text in texts)
-    data = np.frombuffer(raw, np.uint8)
-    blank = BLANK[data]
-    edges = np.diff(np.concatenate([[True], blank]).astype(np.int8))
-    starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_CODES[data] * powers(STEP, len(data)))])
-    words = scramble((sums[ends] - sums[starts]) * powers(BACK, len(data))[starts])
+    starts, words = word_hashes(np.frombuffer(raw, np.uint8))
     lengths = np.array([len(text.encode("utf-8", "surrogatepass")) + 1 for text in texts])
     owner = np.searchsorted(np.cumsum(lengths), starts, side="right")
     counts = np.bincount(owner, minlength=len(texts))
@@ -77,7 +96,15 @@ def registers(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     its own. A register keeps its least point, stored as a power of
     ``BASE``. Once a set's registers are all filled, later points can't win,
     so large sets need one or two points per element. Rows of empty sets are 0.
+    Very many elements are sketched in parts, whose registers are merged.
     """
+    if len(hashes) > AT_ONCE:
+        edges = np.concatenate([[0], np.cumsum(sizes)])
+        merged = np.zeros((len(sizes), REGISTERS), np.uint16)
+        for at in range(0, len(hashes), AT_ONCE):
+            own = np.diff(np.clip(edges, at, at + AT_ONCE))
+            np.maximum(merged, registers(hashes[at : at + AT_ONCE], own), out=merged)
+        return merged
     least = np.full((len(sizes), REGISTERS), np.inf)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     order = (hashes >> np.uint64(20)) % np.uint64(ORDERS.shape[1])
