@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +35,9 @@ REST = re.compile(r"""[^\s"'<>,;|]*(?: (?:[A-Z]{1,4} ){0,2}[(+]{0,2}[A-Z]{0,4}[0
 LABEL = re.compile(r"""([^\W\d_]+(?:[ _-][^\W\d_]+)?)[\W_]{0,2}[:=#][ "'(]{0,2}$""")
 NEAR = 96
 WORDS = 3
+#: Bits of the filter for phrases, and how many different ones a task counts before it passes them on.
+MARKS = 1 << 24
+HELD_PHRASES = 200_000
 
 
 def passes_luhn(digits: str) -> bool:
@@ -123,23 +129,53 @@ def _base(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: base_spans(text or ""))
 
 
-def phrase_counts(docs: DataFrame, phrases: list[str]) -> DataFrame:
-    """How often each of ``phrases`` (lower-case words, one blank between) occurs in the texts. Columns: phrase, n."""
-    shared = docs.sparkSession.sparkContext.broadcast((set(phrases), {phrase.split()[-1] for phrase in phrases}))
+def _marks(phrases: DataFrame) -> bytes:
+    """A bit for the hash of each phrase, and for that of each last word after a line break: ``MARKS`` bits in all."""
+    last = F.concat(F.lit("\n"), F.substring_index("phrase", " ", -1))
+    place = F.explode(F.array(*[F.crc32(F.encode(text, "UTF-8")) % MARKS for text in (F.col("phrase"), last)]))
+    held = phrases.select(place.alias("place")).groupBy(F.shiftright("place", 6).cast("int").alias("part"))
+    held = held.agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toPandas()
+    out = np.zeros(MARKS // 64, "<i8")
+    out[held["part"].to_numpy()] = held["bits"]
+    return out.tobytes()
+
+
+def phrase_counts(docs: DataFrame, phrases: DataFrame) -> DataFrame:
+    """How often each phrase (lower-case words, one blank between) occurs in the texts, if it does. Columns: phrase, n.
+
+    Tasks get a filter of fixed size, whatever the number of phrases. The few
+    others that pass it are counted too, then dropped by a join.
+    """
+    phrases = phrases.select("phrase").distinct()
+    shared = docs.sparkSession.sparkContext.broadcast(_marks(phrases))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wanted, last = shared.value
+        marks = shared.value
         held = Counter()
+
+        @lru_cache(maxsize=1 << 16)
+        def marked(text: str) -> int:
+            place = zlib.crc32(text.encode("utf-8", "surrogatepass")) % MARKS
+            return marks[place >> 3] >> (place & 7) & 1
+
+        def counted() -> pd.DataFrame:
+            found = pd.DataFrame({"phrase": list(held.keys()), "n": list(held.values())}).astype({"n": "int64"})
+            held.clear()
+            return found
+
         for batch in batches:
             for text in batch["text"]:
                 words = text.lower().split()
+                last = {word for word in set(words) if marked("\n" + word)}
                 for i in [i for i, word in enumerate(words, 1) if word in last]:
-                    held.update(p for n in range(1, min(i, WORDS) + 1) if (p := " ".join(words[i - n : i])) in wanted)
+                    held.update(p for n in range(1, min(i, WORDS) + 1) if marked(p := " ".join(words[i - n : i])))
+                if len(held) > HELD_PHRASES:
+                    yield counted()
         if held:
-            yield pd.DataFrame({"phrase": list(held.keys()), "n": list(held.values())})
+            yield counted()
 
     found = docs.where("text is not null").select("text").mapInPandas(count, "phrase string, n long")
-    return found.groupBy("phrase").agg(F.sum("n").alias("n"))
+    return found.groupBy("phrase").agg(F.sum("n").alias("n")).join(phrases, "phrase", "left_semi")
 
 
 def trusted_labels(
@@ -162,11 +198,11 @@ def trusted_labels(
     )
     labels = edges.groupBy("label").agg(F.count("*").alias("values"), F.sum("n").alias("beside")).where(F.col("values") >= support)
     labels = checkpointed(labels.withColumn("phrase", F.when(F.col("label").contains("\n"), F.translate("label", "\n", ""))))
-    phrases = [row["phrase"] for row in labels.where("phrase is not null").select("phrase").distinct().collect()]
-    if phrases:
-        labels = labels.join(phrase_counts(docs, phrases), "phrase", "left")
-    else:
+    phrases = labels.where("phrase is not null")
+    if phrases.isEmpty():
         labels = labels.withColumn("n", F.lit(None).cast("long"))
+    else:
+        labels = labels.join(phrase_counts(docs, phrases), "phrase", "left")
     labels = labels.select("label", "values", F.greatest(F.coalesce(F.col("n") - F.col("beside"), F.lit(0)), F.lit(0)).alias("others"))
     # The rest can't be trusted, whatever their values are.
     labels = labels.where(F.col("values") >= confidence * (F.col("values") + 1 + F.col("others"))).drop("values")

@@ -241,8 +241,22 @@ def test_words_beside_known_identifiers_reveal_others(spark):
 
 def test_phrases_are_counted_also_where_none_occur(spark):
     docs = documents(spark, [(1, "Call me  at one, call me at two", "en", "a"), *ODD])
-    assert [tuple(r) for r in pii.phrase_counts(docs, ["me at"]).collect()] == [("me at", 2)]
-    assert pii.phrase_counts(docs, ["not there"]).isEmpty()
+
+    def counts(*phrases):
+        wanted = spark.createDataFrame([(p,) for p in phrases], "phrase string")
+        return {tuple(r) for r in pii.phrase_counts(docs, wanted).collect()}
+
+    assert counts("me at", "call me at", "two", "two", "for me at") == {("me at", 2), ("call me at", 2), ("two", 1)}
+    assert counts("not there") == set()
+
+
+def test_phrases_beside_a_crowded_filter_are_dropped(spark, monkeypatch):
+    monkeypatch.setattr(pii, "MARKS", 64)
+    monkeypatch.setattr(pii, "HELD_PHRASES", 3)
+    texts = [" ".join(words(seed, 40)) for seed in range(5)] + ["call me at one"]
+    wanted = spark.createDataFrame([(p,) for p in [*words(3, 9), "me at"]], "phrase string")
+    found = pii.phrase_counts(documents(spark, [(i, t, "en", "a") for i, t in enumerate(texts)]), wanted)
+    assert {tuple(r) for r in found.collect()} == {(p, 1) for p in [*words(3, 9), "me at"]}
 
 
 def test_languages_are_told_apart_on_unseen_texts(spark):
@@ -372,3 +386,33 @@ def test_differencing_fills_windows_evenly():
     sizes = np.random.default_rng(0).integers(1, 512, 2000)
     found = np.bincount(packing.fill_windows(sizes, 2048), weights=sizes)
     assert found.max() <= 2048 and found.min() > 1900
+
+
+def plain_shingles(text):
+    held = text.lower().split()
+    return {tuple(held[i : i + 5]) for i in range(max(len(held) - 4, 1))} if held else set()
+
+
+def test_long_texts_are_worked_through_in_parts(monkeypatch):
+    texts = [" ".join(words(1, 900)), "", "one two", "x" * 500 + " y", " ".join(words(2, 40) * 9)]
+    net = quality.ChunkNet.fresh(3)
+    model = langid.LanguageModel(["a", "b"], np.zeros(2), np.random.default_rng(1).normal(size=(2, 3 * 257)).astype(np.float32), 8)
+    model.log_likelihood.reshape(2, 3, 257)[:, :, -1] = 0
+
+    def results():
+        hashes, sizes = sketch.shingle_sets(texts)
+        return hashes, sizes, sketch.registers(hashes, sizes), net.scores(texts)
+
+    whole = results()
+    assert list(whole[1]) == [len(plain_shingles(text)) for text in texts]
+    for module, size in ((sketch, 64), (quality, 256)):
+        monkeypatch.setattr(module, "AT_ONCE", size)
+    for one, other in zip(whole, results(), strict=True):
+        np.testing.assert_array_equal(one, other)
+
+    scores = model.scores(texts)
+    for most in (1, 2, 7, 100):
+        parts = langid.parts_of
+        monkeypatch.setattr(langid, "parts_of", lambda texts, most=most, parts=parts: parts(texts, most))
+        np.testing.assert_allclose(model.scores(texts), scores, rtol=1e-5, atol=1e-4)
+        monkeypatch.setattr(langid, "parts_of", parts)
