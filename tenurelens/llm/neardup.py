@@ -30,6 +30,18 @@ def beside(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
+def join_spread(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with ``labels``: one row per key, with the number of ``rows`` it meets as ``size``.
+
+    Keys with more than a 100,000th of all rows, which are fewer than 100,000,
+    are broadcast. Their rows stay in place instead of meeting in one task.
+    """
+    frequent = F.col("size") > max(1000, rows.count() // 100_000)
+    hot = F.broadcast(checkpointed(labels.where(frequent).drop("size")))
+    rest = rows.join(hot, key, "left_anti").join(labels.where(~frequent).drop("size"), key)
+    return rows.join(hot, key).unionByName(rest)
+
+
 def portions(lengths: list[int], most: int = 1 << 19) -> Iterator[slice]:
     """Slices of at most ``most`` characters; a longer text has one of its own."""
     start, held = 0, 0
@@ -139,7 +151,8 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     pairs of a small bucket; in a large one, each class with one hub. What
     the registers don't rule out is confirmed on the full sets. In large
     buckets whose classes aren't all connected by then, those outside the
-    largest component are compared with all others, block by block.
+    largest component are compared with all others, block by block: first by
+    their registers, then, where those leave a partner, on the full sets.
 
     Null texts count as empty. Texts without words have n_shingles 0 and are
     linked with nothing. Each input row gives one row. Rows without an id
@@ -152,28 +165,33 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = checkpointed(sketch_documents(docs))
     classes = sketches.where("n_shingles > 0").groupBy("set_key").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first"),
-        F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
+        F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.count("*").alias("size"),
+    )
+    classes = checkpointed(
+        classes.select(F.monotonically_increasing_id().alias("node"), "set_key", "first.*", "n", "bands", "size")
     )
-    classes = checkpointed(classes.select(F.monotonically_increasing_id().alias("node"), "set_key", "first.*", "n", "bands"))
     members = _bucket_members(classes)
     links = _confirm(docs, classes, _candidates(members))
     found = components(links)
     more = _large_bucket_links(docs, classes, members.where(F.col("size") > SMALL), found)
     if not more.isEmpty():
         found = components(links.unionByName(more))
-    found = classes.join(found, "node", "left").select(
-        "set_key", "doc_id", "no_id", "text_key", F.coalesce("component", "node").alias("component")
-    )
-    labels = found.groupBy("component").agg(F.min(F.struct("no_id", "doc_id", "text_key")).alias("first"))
-    labels = found.join(labels, "component").select(
-        "set_key", F.col("first.doc_id").alias("component_id"), F.col("first.text_key").alias("component_key")
+    found = checkpointed(
+        classes.join(found, "node", "left")
+        .select("set_key", "size", "doc_id", "no_id", "text_key", F.coalesce("component", "node").alias("component"))
     )
+    labels = found.groupBy("component").agg(F.min(F.struct("no_id", "doc_id", "text_key")).alias("first"), F.count("*").alias("size"))
+    labels = join_spread(found.select("set_key", "component", F.col("size").alias("copies")), checkpointed(labels), "component")
+    labels = checkpointed(labels.select(
+        "set_key", F.col("first.doc_id").alias("component_id"), F.col("first.text_key").alias("component_key"), F.col("copies").alias("size")
+    ))
     # Most classes have one document and are their own component; they need no join partner in one task.
     alone = sketches.where("n_shingles = 0").select(
         "doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id"), F.col("text_key").alias("component_key")
     )
+    worded = sketches.where("n_shingles > 0").select("doc_id", "text_key", "n_shingles", "set_key")
     return (
-        sketches.where("n_shingles > 0").join(labels, "set_key")
+        join_spread(worded, labels, "set_key")
         .select("doc_id", "text_key", "n_shingles", "component_id", "component_key").unionByName(alone)
     )
 
@@ -225,6 +243,7 @@ def _large_bucket_links(docs: DataFrame, classes: DataFrame, members: DataFrame,
 
     In each bucket, the classes outside its largest component meet all
     others. Both sides are cut into blocks; a task gets one block of each.
+    Texts are fetched only for classes whose registers leave a partner there.
     """
     members = members.join(found, "node", "left").select(
         "band", "value", "node", "size", F.coalesce("component", "node").alias("component")
@@ -246,15 +265,30 @@ def _large_bucket_links(docs: DataFrame, classes: DataFrame, members: DataFrame,
         "band", "value", "node", "component", F.lit(True).alias("outsider"),
         F.explode(F.sequence(F.lit(0), blocks[0] - 1)).alias("i"), (own % blocks[1]).cast("int").alias("j"),
     )
-    texts = _with_text(docs, classes, mixed.select("node"))
-    placed = everyone.unionByName(outsiders).join(texts, "node").join(classes.select("node", "n", "bands"), "node")
+    placed = everyone.unionByName(outsiders).join(classes.select("node", "n", "bands"), "node")
+    pairing = ["band", "value", "i", "j"]
+
+    def partners(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+        """Each outsider's row number, with those of the classes that it may be linked with."""
+        held = np.stack(rows["bands"].to_numpy()).astype(np.int64).view(np.uint16)
+        sizes, component, outsider = (rows[c].to_numpy() for c in ("n", "component", "outsider"))
+        others = np.flatnonzero(~outsider)
+        for x in np.flatnonzero(outsider):
+            near = others[component[others] != component[x]]
+            near = near[may_reach(held[near], held[x][None], sizes[near], np.full(len(near), sizes[x]), PERCENT / 100)]
+            if len(near):
+                yield x, near
+
+    def with_partner(table: pa.Table) -> pa.Table:
+        stays = np.zeros(len(table), bool)
+        for x, near in partners(table.to_pandas()):
+            stays[x] = stays[near] = True
+        return table.filter(pa.array(stays))
 
     def compare(table: pa.Table) -> pa.Table:
         rows = table.to_pandas()
         sets = [s for part in portions([len(text) for text in rows["text"]]) for s in sets_of(list(rows["text"].iloc[part]))]
-        held = np.stack(rows["bands"].to_numpy()).astype(np.int64).view(np.uint16)
-        sizes, component, node = (rows[c].to_numpy() for c in ("n", "component", "node"))
-        others = np.flatnonzero(~rows["outsider"].to_numpy())
+        component, node = (rows[c].to_numpy() for c in ("component", "node"))
         joined: dict[int, int] = {}
 
         def root(x: int) -> int:
@@ -263,9 +297,7 @@ def _large_bucket_links(docs: DataFrame, classes: DataFrame, members: DataFrame,
             return x
 
         links = []
-        for x in np.flatnonzero(rows["outsider"].to_numpy()):
-            near = others[component[others] != component[x]]
-            near = near[may_reach(held[near], held[x][None], sizes[near], np.full(len(near), sizes[x]), PERCENT / 100)]
+        for x, near in partners(rows):
             for y in near:
                 one, other = root(component[x]), root(component[y])
                 if one != other and linked(sets[x], sets[y]):
@@ -273,4 +305,6 @@ def _large_bucket_links(docs: DataFrame, classes: DataFrame, members: DataFrame,
                     links.append((node[x], node[y]))
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    return checkpointed(placed.groupBy("band", "value", "i", "j").applyInArrow(compare, "a long, b long").distinct())
+    placed = checkpointed(placed.groupBy(pairing).applyInArrow(with_partner, placed.schema))
+    texts = _with_text(docs, classes, placed.select("node"))
+    return checkpointed(placed.join(texts, "node").groupBy(pairing).applyInArrow(compare, "a long, b long").distinct())

@@ -416,3 +416,11 @@ def test_long_texts_are_worked_through_in_parts(monkeypatch):
         monkeypatch.setattr(langid, "parts_of", lambda texts, most=most, parts=parts: parts(texts, most))
         np.testing.assert_allclose(model.scores(texts), scores, rtol=1e-5, atol=1e-4)
         monkeypatch.setattr(langid, "parts_of", parts)
+
+
+def test_frequent_keys_join_like_others(spark):
+    rows = spark.range(1600).selectExpr("id", "if(id < 1500, 7, id) AS key")
+    sizes = rows.groupBy("key").count().selectExpr("key", "count AS size", "key * 2 AS label").where("key != 1599")
+    found = neardup.join_spread(rows, sizes, "key")
+    assert found.columns == ["key", "id", "label"]
+    assert {(r["id"], r["label"]) for r in found.collect()} == {(i, 14 if i < 1500 else 2 * i) for i in range(1599)}
