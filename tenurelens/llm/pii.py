@@ -37,6 +37,8 @@ NEAR = 96
 WORDS = 3
 #: Bits of the filter for phrases, and how many different ones a task counts before it passes them on.
 MARKS = 1 << 24
+#: A phrase's hash carries on with this factor from word to word, in 32 bits.
+FACTOR = 1_000_003
 HELD_PHRASES = 200_000
 
 
@@ -130,16 +132,26 @@ def _base(texts: pd.Series) -> pd.Series:
 
 
 def _marks(phrases: DataFrame) -> bytes:
-    """A bit for the hash of each phrase, and for that of each last word after a line break: ``MARKS`` bits in all."""
-    last = F.concat(F.lit("\n"), F.substring_index("phrase", " ", -1))
-    place = F.explode(F.array(*[F.crc32(F.encode(text, "UTF-8")) % MARKS for text in (F.col("phrase"), last)]))
-    held = phrases.select(place.alias("place")).groupBy(F.shiftright("place", 6).cast("int").alias("part"))
+    """A bit for each phrase's hash, ``MARKS`` bits in all."""
+    code = F.aggregate(
+        F.split("phrase", " "), F.lit(0).cast("long"), lambda held, word: (held * FACTOR + F.crc32(F.encode(word, "UTF-8"))) % (1 << 32)
+    )
+    held = phrases.select((code % MARKS).alias("place")).groupBy(F.shiftright("place", 6).cast("int").alias("part"))
     held = held.agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toPandas()
     out = np.zeros(MARKS // 64, "<i8")
     out[held["part"].to_numpy()] = held["bits"]
     return out.tobytes()
 
 
+def _marked(codes: np.ndarray, n: int, marks: np.ndarray) -> list[int]:
+    """Where phrases of ``n`` words with a bit in ``marks`` start, given the hashes of a text's words."""
+    held = codes[: len(codes) - n + 1]
+    for k in range(1, n):
+        held = (held * FACTOR + codes[k : len(held) + k]) % (1 << 32)
+    place = held % (8 * len(marks))
+    return np.flatnonzero(marks[place >> 3] >> (place & 7) & 1).tolist()
+
+
 def phrase_counts(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     """How often each phrase (lower-case words, one blank between) occurs in the texts, if it does. Columns: phrase, n.
 
@@ -150,13 +162,12 @@ def phrase_counts(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_marks(phrases))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        marks = shared.value
+        marks = np.frombuffer(shared.value, np.uint8)
         held = Counter()
 
         @lru_cache(maxsize=1 << 16)
-        def marked(text: str) -> int:
-            place = zlib.crc32(text.encode("utf-8", "surrogatepass")) % MARKS
-            return marks[place >> 3] >> (place & 7) & 1
+        def code(word: str) -> int:
+            return zlib.crc32(word.encode("utf-8", "surrogatepass"))
 
         def counted() -> pd.DataFrame:
             found = pd.DataFrame({"phrase": list(held.keys()), "n": list(held.values())}).astype({"n": "int64"})
@@ -166,9 +177,9 @@ def phrase_counts(docs: DataFrame, phrases: DataFrame) -> DataFrame:
         for batch in batches:
             for text in batch["text"]:
                 words = text.lower().split()
-                last = {word for word in set(words) if marked("\n" + word)}
-                for i in [i for i, word in enumerate(words, 1) if word in last]:
-                    held.update(p for n in range(1, min(i, WORDS) + 1) if marked(p := " ".join(words[i - n : i])))
+                codes = np.fromiter(map(code, words), np.int64, len(words))
+                for n in range(1, min(len(words), WORDS) + 1):
+                    held.update(" ".join(words[i : i + n]) for i in _marked(codes, n, marks))
                 if len(held) > HELD_PHRASES:
                     yield counted()
         if held:
