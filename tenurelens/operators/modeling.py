@@ -122,7 +122,8 @@ ROWS_PER_FIT_PARTITION = 1_000_000
 
 def _fit_counts(counts: DataFrame, features: tuple, name: str, max_iter: int, tol: float) -> LogitFit:
     stats = counts.agg(
-        F.sum(WEIGHT).alias("n"), F.sum(F.col(WEIGHT) * F.col(LABEL)).alias("pos"), F.count(F.lit(1)).alias("k")
+        F.sum(WEIGHT).alias("n"), F.sum(F.col(WEIGHT) * F.col(LABEL)).alias("pos"), F.count(F.lit(1)).alias("k"),
+        F.max(WEIGHT).alias("largest"),
     ).first()
     n, pos = int(stats["n"] or 0), int(stats["pos"] or 0)
     if n == 0 or pos in (0, n):
@@ -132,6 +133,11 @@ def _fit_counts(counts: DataFrame, features: tuple, name: str, max_iter: int, to
     wanted = max(1, math.ceil(int(stats["k"]) / ROWS_PER_FIT_PARTITION))
     if wanted < counts.rdd.getNumPartitions():
         counts = counts.coalesce(wanted)
+    # The solver starts from probabilities that near 0 and 1 as weights grow,
+    # and from there its steps can diverge. Weights of at most 1 have the same
+    # maximum and keep the start moderate, however often lines repeat.
+    scale = float(stats["largest"])
+    counts = counts.withColumn(WEIGHT, F.col(WEIGHT) / F.lit(scale))
     assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(counts)
     glm = GeneralizedLinearRegression(
         family="binomial",
@@ -147,7 +153,7 @@ def _fit_counts(counts: DataFrame, features: tuple, name: str, max_iter: int, to
     model = glm.fit(assembled)
     summary = model.summary
     coefficients = (float(model.intercept),) + tuple(float(b) for b in model.coefficients)
-    errors = list(summary.coefficientStandardErrors)
+    errors = [e / math.sqrt(scale) for e in summary.coefficientStandardErrors]
     std_errors = (float(errors[-1]),) + tuple(float(e) for e in errors[:-1])
     iterations = int(summary.numIterations)
     converged = iterations < max_iter
@@ -164,7 +170,7 @@ def _fit_counts(counts: DataFrame, features: tuple, name: str, max_iter: int, to
         coefficients=coefficients,
         std_errors=std_errors,
         n_obs=n,
-        log_likelihood=-float(summary.deviance) / 2.0,
+        log_likelihood=-float(summary.deviance) * scale / 2.0,
         null_log_likelihood=null_ll,
         iterations=iterations,
         converged=converged,

@@ -83,6 +83,26 @@ def test_separable_data_fails(spark):
         modeling.fit_logit(df, ["tenure_days"])
 
 
+def test_often_repeated_rows_fit(spark):
+    tenure = np.arange(0, 18001, 2000)
+    rows = np.maximum(1, 1000 * np.exp(-tenure / 2000)).astype(int)
+    left = np.round(rows / (1 + np.exp(0.86 + 0.002 * tenure))).astype(int)
+    cells = [(y, int(t), int(n)) for t, a, b in zip(tenure, left, rows - left) for y, n in ((1, a), (0, b)) if n]
+    fit = modeling.fit_logit(spark.createDataFrame(cells, f"{modeling.LABEL} int, tenure_days int, n long"), ["tenure_days"], weight="n")
+    y, t = np.array([(y, t) for y, t, n in cells for _ in range(n)], dtype=float).T
+    beta, se, ll = _newton(np.column_stack([np.ones(len(t)), t]), y)
+    assert fit.n_obs == len(y)
+    np.testing.assert_allclose(fit.coefficients, beta, rtol=1e-6)
+    np.testing.assert_allclose(fit.std_errors, se, rtol=1e-5)
+    assert fit.log_likelihood == pytest.approx(ll, rel=1e-9)
+
+
+def test_often_repeated_separable_rows_fail(spark):
+    df = spark.createDataFrame([(int(d > 9), d, 1000 + d) for d in range(20)], f"{modeling.LABEL} int, tenure_days int, n long")
+    with pytest.raises(Exception):
+        modeling.fit_logit(df, ["tenure_days"], weight="n")
+
+
 def test_risk_bands_at_boundaries(spark):
     df = spark.createDataFrame([(0.0,), (0.3,), (0.7,), (1.0,), (None,), (0.5,)], "turnover_probability double")
     got = df.select(modeling.risk_level().alias("a"), modeling.risk_category().alias("b")).collect()
