@@ -135,6 +135,17 @@ def conform_columns(df: DataFrame, table: str, mapping) -> DataFrame:
     return base.select(cols)
 
 
+def with_date_read(lines: DataFrame, table: str, column: str) -> DataFrame:
+    """Raw lines with one column of date text replaced by its date, for jobs that select lines by it several times.
+
+    Staging takes them like raw lines. Text is parsed once per line here; a
+    condition on a staged date parses it anew for each mention of the date."""
+    kind = schemas.RAW_DATE_COLUMNS[table][column]
+    helper = f"_parsed_{column}"
+    parsed = lines.withColumn(helper, dates.read_text(column, kind))
+    return parsed.withColumn(column, dates.finish_parsed(F.col(column), F.col(helper), kind)).drop(helper)
+
+
 def person_age(df: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, birth: str = "date_of_birth") -> DataFrame:
     """Add ``age``: completed years from the birth date to ``as_of``."""
     return df.withColumn("age", dates.completed_years(F.col(birth), dates.date_literal(as_of)))

@@ -127,8 +127,26 @@ class PastWarehouse(Warehouse):
     Only employees, answers, trainings and applications dated on or before it
     count, and later exits are unknown. Values without a history, such as an
     employee's rating, are today's.
+
+    ``dated`` may hold raw lines by table whose :attr:`EVENT_DATES` column is
+    already read, to be used instead of the exports.
     """
 
+    #: The raw date by which each table's lines count.
+    EVENT_DATES = {
+        schemas.EMPLOYEES: "start_date",
+        schemas.SURVEYS: "survey_date",
+        schemas.TRAINING: "training_date",
+        schemas.APPLICANTS: "application_date",
+    }
+
+    def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date | str, dated: dict[str, DataFrame] | None = None):
+        super().__init__(spark, source_dir, as_of)
+        self.dated = dated or {}
+
+    def raw(self, table: str) -> DataFrame:
+        return self.dated[table] if table in self.dated else super().raw(table)
+
     def _until(self, df: DataFrame, date) -> DataFrame:
         return df.where(date <= dates.date_literal(self.as_of))
 

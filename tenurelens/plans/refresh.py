@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenurelens import DEFAULT_AS_OF, schemas
-from tenurelens.operators import changes, cleaning, masking, quality
+from tenurelens.operators import changes, cleaning, masking, quality, staging
 from tenurelens.plans.datasets import PastWarehouse, Warehouse
 from tenurelens.plans.prediction import store_predictions
 from tenurelens.session import fresh_run_dir
-from tenurelens.sources import raw, sinks
+from tenurelens.sources import paths, raw, sinks
 from tenurelens.sources.versions import latest_version, new_version
 
 log = logging.getLogger(__name__)
@@ -206,20 +206,33 @@ def backfill_marts(
     """
     folder = target_dir or sinks.job_folder(spark, "backfill", source_dir)
     source, found = latest_version(spark, source_dir), None
-    for date in dates:
-        w = PastWarehouse(spark, source, date)
-        with new_version(spark, f"{folder}/as_of={date}") as target:
-            _store_joined(w, target)
-            for name in Warehouse.MARTS:  # the profile first: the cohorts are built from its stored copy
-                sinks.publish_mart(w.dataset(name), target, name)
-                if name == "mrt_employee_360":
-                    w.use_profile(sinks.read_mart(spark, target, name))
-        cohorts = sinks.read_mart(spark, target, "mrt_cohort_analysis")
-        cohorts = cohorts.select(F.lit(date).cast("date").alias("as_of"), *cohorts.columns)
-        found = cohorts if found is None else found.unionByName(cohorts)
+    # Every date selects lines by their own dates: read that text once for all of them.
+    lines_dir = fresh_run_dir(spark, "backfill_lines")
+    try:
+        dated = {table: _store_dated(spark, source, table, lines_dir) for table in PastWarehouse.EVENT_DATES}
+        for date in dates:
+            w = PastWarehouse(spark, source, date, dated)
+            with new_version(spark, f"{folder}/as_of={date}") as target:
+                _store_joined(w, target)
+                for name in Warehouse.MARTS:  # the profile first: the cohorts are built from its stored copy
+                    sinks.publish_mart(w.dataset(name), target, name)
+                    if name == "mrt_employee_360":
+                        w.use_profile(sinks.read_mart(spark, target, name))
+            cohorts = sinks.read_mart(spark, target, "mrt_cohort_analysis")
+            cohorts = cohorts.select(F.lit(date).cast("date").alias("as_of"), *cohorts.columns)
+            found = cohorts if found is None else found.unionByName(cohorts)
+    finally:
+        paths.remove_folder(spark, lines_dir)
     return found
 
 
+def _store_dated(spark: SparkSession, source: str, table: str, target: str) -> DataFrame:
+    """Store a raw table with the date read by which its lines count; returns the stored lines."""
+    lines = staging.with_date_read(raw.read_export(spark, source, table), table, PastWarehouse.EVENT_DATES[table])
+    sinks.publish_mart(lines, target, table)
+    return spark.read.schema(lines.schema).parquet(sinks.table_path(target, table))
+
+
 def apply_employee_changes(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """The employee table brought up to date from the change lines.
 

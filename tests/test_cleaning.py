@@ -133,6 +133,13 @@ def test_past_marts_know_nothing_of_later_events(spark, sf0001, scratch):
     assert len(versions.older_versions(spark, f"{scratch}/a/as_of=2022-01-01")) == 1
 
 
+def test_past_marts_read_event_dates_once(spark, sf0001, scratch, monkeypatch):
+    read, read_text = [], dates.read_text
+    monkeypatch.setattr(dates, "read_text", lambda c, kind: read.append(str(c)) or read_text(c, kind))
+    refresh.backfill_marts(spark, sf0001, scratch, ("2022-01-01", "2023-01-01"))
+    assert [read.count(c) for c in ("start_date", "survey_date", "training_date", "application_date")] == [1, 1, 1, 1]
+
+
 def test_as_known_on_forgets_later_exits(spark):
     staff = staging.stg_employees(raw_frame(spark, schemas.EMPLOYEES, [
         {"emp_id": 1, "start_date": "01-Jan-20", "exit_date": "02-Jan-22"}, {"emp_id": 2, "start_date": "02-Jan-22"},
