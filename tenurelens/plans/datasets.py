@@ -89,6 +89,10 @@ class Warehouse:
     def joined_employees(self) -> DataFrame:
         return marts.joined_employees(self.int_employee_metrics, self.int_engagement_metrics, self.int_training_summary)
 
+    def use_summary(self, name: str, summary: DataFrame) -> None:
+        """Build what depends on one of the :attr:`SUMMARIES` from a stored copy of it from now on."""
+        self.__dict__[name] = summary
+
     def use_joined(self, joined: DataFrame) -> None:
         """Build the employee marts from a stored copy of :attr:`joined_employees` from now on."""
         self.use_profile(marts.employee_profile(joined))
@@ -113,6 +117,8 @@ class Warehouse:
 
     STAGED = ("stg_employees", "stg_engagement", "stg_training", "stg_recruitment")
     INTERMEDIATE = ("int_employee_metrics", "int_engagement_metrics", "int_training_summary")
+    #: Intermediate datasets with a row per employee id, from all of their answers or trainings.
+    SUMMARIES = ("int_engagement_metrics", "int_training_summary")
     MARTS = ("mrt_employee_360", "mrt_turnover_analysis", "mrt_recruitment_funnel", "mrt_cohort_analysis")
 
     def dataset(self, name: str) -> DataFrame:

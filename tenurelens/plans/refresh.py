@@ -122,18 +122,24 @@ def _build(spark: SparkSession, source_dir: str, target: str, as_of: dt.date | s
         log.warning("%s: %d lines set aside for unparsable dates", table, sinks.publish_mart(unreadable, f"{target}/set_aside", table))
 
     w = Warehouse(spark, raw_dir, as_of, without_unreadable=faulty)
-    views = {name: sinks.publish_view(w.dataset(name), name) for name in Warehouse.STAGED + Warehouse.INTERMEDIATE}
+    # Staging keeps a row per readable line, and the load has counted those.
+    rows = {name: n["rows"] - n["unreadable"] for name, n in zip(Warehouse.STAGED, loaded.values(), strict=True)}
+    rows["int_employee_metrics"] = rows["stg_employees"]
+    # The views and the marts read the stored summaries, instead of summing up all answers and trainings again.
+    for name in Warehouse.SUMMARIES:
+        rows[name] = sinks.publish_mart(w.dataset(name), target, name)
+        w.use_summary(name, sinks.read_mart(spark, target, name))
+    for name in Warehouse.STAGED + Warehouse.INTERMEDIATE:
+        sinks.publish_view(w.dataset(name), name)
+        counts.append((name, rows[name]))
     # The marts read the stored join, the cohorts and the model the stored profile, instead of computing them again.
     _store_joined(w, target)
     profile_rows = sinks.publish_mart(w.mrt_employee_360, target, "mrt_employee_360")
     w.use_profile(sinks.read_mart(spark, target, "mrt_employee_360"))
     marts = {name: w.dataset(name) for name in Warehouse.MARTS if name != "mrt_employee_360"}
-    # The other datasets are independent: count the views and write the marts
-    # as concurrent jobs, then report them in the build's order.
+    # The other marts are independent: write them as concurrent jobs, then report them in the build's order.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        view_counts = {name: pool.submit(df.count) for name, df in views.items()}
         mart_counts = {name: pool.submit(sinks.publish_mart, df, target, name) for name, df in marts.items()}
-        counts += [(name, f.result()) for name, f in view_counts.items()]
         counts.append(("mrt_employee_360", profile_rows))
         counts += [(name, f.result()) for name, f in mart_counts.items()]
 

@@ -2,7 +2,9 @@ import os
 
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
 
+from tenurelens import schemas
 from tenurelens.plans import prediction, refresh
+from tenurelens.plans.datasets import Warehouse
 from tenurelens.sources import sinks
 from tenurelens.sources.versions import latest_version
 
@@ -24,6 +26,25 @@ def test_warehouse_refresh_reports_every_dataset(spark, sf0001, scratch):
     spark.catalog.dropTempView("stg_employees")
 
 
+def test_build_sums_up_answers_and_trainings_once(spark, sf0001, scratch, monkeypatch):
+    read, publish = {}, sinks.publish_mart
+
+    def published(df, target, name):
+        read[name] = " ".join(df.inputFiles())
+        return publish(df, target, name)
+
+    monkeypatch.setattr(sinks, "publish_mart", published)
+    counts = dict(refresh.warehouse_refresh(spark, sf0001, scratch).collect())
+    for table, summary in ((schemas.SURVEYS, "int_engagement_metrics"), (schemas.TRAINING, "int_training_summary")):
+        assert [name for name, files in read.items() if f"/raw/{table}" in files and name != "data_quality_report"] == [summary]
+    # The reported numbers are those of the published datasets.
+    w = Warehouse(spark, sf0001)
+    for name in Warehouse.STAGED + Warehouse.INTERMEDIATE:
+        view = spark.table(name)
+        assert counts[name] == view.count() and view.exceptAll(w.dataset(name)).isEmpty()
+        spark.catalog.dropTempView(name)
+
+
 def test_prediction_run_saves_a_reloadable_model(spark, sf0001, scratch):
     stored = prediction.predict_turnover_run(spark, sf0001, scratch)
     assert stored.columns == ["employee_id", "turnover_probability", "risk_level"]
