training_retention_effect: gather each employee's trainings in one shuffle

Symptom: the comparison of trained and untrained employees moved far more data between machines than it read.
Evidence: on 0.05 GB of exports it shuffled 132 MB; every training line was shuffled by employee, month and category to find repeats, then again by employee, and once more for the join. The filter on the date also parsed its text about a dozen times per line.
Fix: a set per employee, partly built before the shuffle, drops repeats, undated trainings, and those too late for any snapshot whose outcome is known.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1380 -> 608 s, shuffle 1.18 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 57 -> 24 s, peak JVM execution memory of a task 302 -> 151 MB; at 6 GB of input CPU 6939 -> 2672 s, shuffle 6.71 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 98 -> 75 s, peak JVM execution memory of a task 403 -> 344 MB; with hot keys, at 1 GB of input CPU 1207 -> 663 s, shuffle 1.01 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 50 -> 28 s, peak JVM execution memory of a task 201 -> 151 MB.

@@ -86,9 +86,13 @@ def training_retention_effect(stg_employees: DataFrame, stg_training: DataFrame,
     Each trained snapshot is compared with the untrained ones of the same
     month, department and completed years of service. Only the numbers per
     such group are needed, so no snapshot is joined with another."""
+    month = month_number(dates.utc_date("training_date"))
+    # Outcomes are known up to the 13th month before the present one: later trainings precede none of them.
+    early = F.col("month") <= month_number(dates.date_literal(as_of)) - 13
+    # An undated training gives NULL, which the set leaves out.
     categories = (
-        _training_months(stg_training).distinct()
-        .groupBy("employee_id").agg(F.collect_list(F.struct("month", "training_category")).alias("trainings"))
+        stg_training.where(F.col("employee_id").isNotNull()).select("employee_id", month.alias("month"), "training_category")
+        .groupBy("employee_id").agg(F.collect_set(F.when(early, F.struct("month", "training_category"))).alias("trainings"))
     )
     staff = stg_employees.select("employee_id", "first_name", "last_name", "start_date", "exit_date", "department_type")
     rows = employed_month_ends(left_join_on_employee(staff, [(categories, ["trainings"])]), as_of).where(F.col(OUTCOME).isNotNull())

@@ -63,6 +63,27 @@ def test_snapshots_forget_what_came_later(spark):
     ]
 
 
+def test_training_effect_gathers_trainings_in_one_shuffle(spark):
+    started = {"start_date": "15-Nov-22", "department_type": "Sales"}
+    staff = staging.stg_employees(raw_frame(spark, schemas.EMPLOYEES, [
+        {"emp_id": 1, "exit_date": "01-Jun-23", **started}, {"emp_id": 2, **started}, {"emp_id": None, **started},
+    ]), "2024-01-01")
+    trainings = staging.stg_training(raw_frame(spark, schemas.TRAINING, [
+        {"employee_id": i, "training_date": d, "training_program_name": name}
+        for i, d, name in (
+            (1, "31-Dec-22", "Technical"), (1, "31-Dec-22", "Technical"), (2, None, "Technical"), (2, "", "Technical"), (None, "01-Dec-22", "Technical"),
+            (2, "01-Jan-23", "Leadership"), (9, "01-Dec-22", None),
+        )
+    ]))
+    found = history.training_retention_effect(staff, trainings, "2024-01-01")
+    assert {tuple(r) for r in found.collect()} == {
+        ("Technical", 1, 0, 1.0, 0.0, 1.0), ("Leadership", 0, 0, None, None, None), ("Other", 0, 0, None, None, None),
+    }
+    # One by employee to gather the trainings, and one for each side of the join.
+    plan = history.training_retention_effect(staff, trainings, "2024-01-01")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(employee_id") == 3
+
+
 def test_early_warning_learns_from_the_past_only(spark, sf0001, scratch):
     found = jobs.turnover_early_warning(spark, sf0001, target_dir=scratch)
     rows = [tuple(r) for r in jobs.employee_month_snapshots(spark, sf0001).select("snapshot_date", "tenure_days", history.OUTCOME).collect()]
