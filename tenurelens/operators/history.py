employee_month_snapshots: parse each training date once

Symptom: the snapshots took far more processor time than their joins and counts need.
Evidence: on 0.06 GB of exports they took 1761 CPU seconds per GB. A filter on the staged date was moved below staging, where the plan held the parse of a training date 19 times, about a dozen of which run for each line; each snapshot also worked out its own month again for every entry of the employee's trainings.
Fix: undated lines are left out while the lists are built, not by a filter, and a snapshot's month is computed once per row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1378 -> 849 s, shuffle 1.15 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 53 -> 28 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7151 -> 3355 s, shuffle 6.92 -> 6.95 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.43 GB, longest task 103 -> 58 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1326 -> 752 s, shuffle 0.99 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 54 -> 23 s, peak JVM execution memory of a task 180 -> 180 MB.

@@ -41,17 +41,13 @@ def employed_month_ends(stg_employees: DataFrame, as_of: dt.date | str) -> DataF
     return rows.withColumns({"tenure_days": F.datediff("snapshot_date", "start_date"), OUTCOME: F.when(known, left)})
 
 
-def _training_months(stg_training: DataFrame) -> DataFrame:
-    day = dates.utc_date("training_date")
-    return stg_training.where(F.col("employee_id").isNotNull() & F.col("training_date").isNotNull()).select(
-        "employee_id", month_number(day).alias("month"), "training_category"
-    )
+def _within_year(month: Column) -> Column:
+    """Whether a month number lies in the twelve months that end with the snapshot's, ``_month``."""
+    return (month > F.col("_month") - 12) & (month <= F.col("_month"))
 
 
-def _within_year(entries: str) -> Column:
-    """The entries of an array of (month, ...) in the twelve months that end with the snapshot's."""
-    now = month_number(F.col("snapshot_date"))
-    return F.filter(entries, lambda e: e["month"].between(now - 11, now))
+def _if_dated(date: str, value: str) -> Column:
+    return F.when(F.col(date).isNotNull(), F.struct(date, value))
 
 
 def month_snapshots(stg_employees: DataFrame, stg_engagement: DataFrame, stg_training: DataFrame, as_of: dt.date | str) -> DataFrame:
@@ -59,20 +55,23 @@ def month_snapshots(stg_employees: DataFrame, stg_engagement: DataFrame, stg_tra
 
     Answers are summed up per day and trainings per month before they meet
     the employees, so an employee with very many of them has a short list."""
-    dated = stg_engagement.where(F.col("employee_id").isNotNull() & F.col("survey_date").isNotNull())
+    # Undated lines give NULL, which the lists leave out: a filter on a staged date would parse its text many times per line.
     answers = (
-        dated.groupBy("employee_id", "survey_date").agg(F.avg("engagement_score").alias("score"))
-        .groupBy("employee_id").agg(F.sort_array(F.collect_list(F.struct("survey_date", "score"))).alias("answers"))
+        stg_engagement.where(F.col("employee_id").isNotNull())
+        .groupBy("employee_id", "survey_date").agg(F.avg("engagement_score").alias("score"))
+        .groupBy("employee_id").agg(F.sort_array(F.collect_list(_if_dated("survey_date", "score"))).alias("answers"))
     )
     trainings = (
-        _training_months(stg_training).groupBy("employee_id", "month").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("employee_id").agg(F.collect_list(F.struct("month", "n")).alias("trainings"))
+        stg_training.where(F.col("employee_id").isNotNull())
+        .select("employee_id", month_number(dates.utc_date("training_date")).alias("month"))
+        .groupBy("employee_id", "month").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("employee_id").agg(F.collect_list(_if_dated("month", "n")).alias("trainings"))
     )
     staff = stg_employees.select("employee_id", "first_name", "last_name", "start_date", "exit_date")
     known = left_join_on_employee(staff, [(answers, ["answers"]), (trainings, ["trainings"])])
-    rows = employed_month_ends(known, as_of)
+    rows = employed_month_ends(known, as_of).withColumn("_month", month_number(F.col("snapshot_date")))
     latest = F.try_element_at(F.filter("answers", lambda a: a["survey_date"] <= F.col("snapshot_date")), F.lit(-1))
-    count = F.aggregate(_within_year("trainings"), F.lit(0).cast("long"), lambda total, e: total + e["n"])
+    count = F.aggregate("trainings", F.lit(0).cast("long"), lambda total, e: F.when(_within_year(e["month"]), total + e["n"]).otherwise(total))
     return rows.withColumn("_latest", latest).select(
         "employee_id", "snapshot_date", "tenure_days",
         F.col("_latest.survey_date").alias("last_survey_date"), F.col("_latest.score").alias("engagement_score"),
@@ -96,7 +95,8 @@ def training_retention_effect(stg_employees: DataFrame, stg_training: DataFrame,
     )
     staff = stg_employees.select("employee_id", "first_name", "last_name", "start_date", "exit_date", "department_type")
     rows = employed_month_ends(left_join_on_employee(staff, [(categories, ["trainings"])]), as_of).where(F.col(OUTCOME).isNotNull())
-    taken = F.array_distinct(F.transform(_within_year("trainings"), lambda e: e["training_category"]))
+    rows = rows.withColumn("_month", month_number(F.col("snapshot_date")))
+    taken = F.array_distinct(F.transform(F.filter("trainings", lambda e: _within_year(e["month"])), lambda e: e["training_category"]))
     alike = ["snapshot_date", "department_type", "years"]
     # Each row counts once for its group (under no category) and once per category taken.
     rows = rows.select(

@@ -63,6 +63,24 @@ def test_snapshots_forget_what_came_later(spark):
     ]
 
 
+def test_snapshots_parse_each_date_once(spark):
+    staff = staging.stg_employees(raw_frame(spark, schemas.EMPLOYEES, [{"emp_id": i, "start_date": "30-Nov-23"} for i in (1, 2, 2)]), "2024-01-01")
+    answers = staging.stg_engagement(raw_frame(spark, schemas.SURVEYS, [
+        {"employee_id": i, "survey_date": d, "engagement_score": 4} for i, d in ((1, None), (1, ""), (2, None), (2, "1-12-2023"))
+    ]))
+    trainings = staging.stg_training(raw_frame(spark, schemas.TRAINING, [
+        {"employee_id": i, "training_date": d} for i, d in ((1, None), (1, ""), (2, None), (2, "01-Dec-22"), (2, "01-Jan-23"), (2, "02-Jan-23"))
+    ]))
+    found = history.month_snapshots(staff, answers, trainings, "2024-01-01")
+    rows = sorted((r["employee_id"], str(r["snapshot_date"]), r["engagement_score"], r["trainings_12m"]) for r in found.collect())
+    assert rows == [
+        (1, "2023-11-30", None, 0), (1, "2023-12-31", None, 0),
+        *[(2, "2023-11-30", None, 3)] * 2, *[(2, "2023-12-31", 4.0, 2)] * 2,
+    ]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"gettimestamp({c}#") for c in ("survey_date", "training_date")] == [1, 1]
+
+
 def test_training_effect_gathers_trainings_in_one_shuffle(spark):
     started = {"start_date": "15-Nov-22", "department_type": "Sales"}
     staff = staging.stg_employees(raw_frame(spark, schemas.EMPLOYEES, [
